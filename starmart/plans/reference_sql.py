@@ -1,4 +1,415 @@
-"""DuckDB SQL stating what some jobs return, over the raw tables registered as
-views under their names. Used by the tests as an independent reference."""
+"""DuckDB SQL stating what jobs return, over the raw tables registered as views
+under their names (raw_orders, raw_order_items, raw_contacts).
 
-QUERIES: dict[str, str] = {}
+It is written independently of the Spark code, as one chain of CTEs per
+warehouse, and the tests compare the jobs with it. Ties are broken exactly as
+the jobs do, NULL order is always explicit, and rounded ratios use whole
+numbers so both engines round the same halves.
+"""
+
+INVALID = "('cancelled', 'returned', 'cancelado', 'devuelto')"
+YMD = "'^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$'"
+NUMBER = r"'^-?[0-9]+(\.[0-9]+)?$'"
+SIGNED_NUMBER = r"'^[+-]?[0-9]+(\.[0-9]+)?$'"
+
+
+def ratio(num: str, den: str, scale: int = 2, times: int = 1, precision: int = 38) -> str:
+    """round_half_up(times * num / den, scale) from whole numbers; NULL when den is 0."""
+    k = 10 ** scale * times
+    n, d = f"CAST({num} AS HUGEINT)", f"CAST({den} AS HUGEINT)"
+    q = f"((abs({n}) * {2 * k} + abs({d})) // (2 * abs({d})))"
+    signed = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END)"
+    value = f"CAST({signed} AS DECIMAL(18,0))" + (f" * {1 / 10 ** scale:.{scale}f}" if scale else "")
+    return f"(CASE WHEN {d} <> 0 THEN CAST({value} AS DECIMAL({precision},{scale})) END)"
+
+
+def money_ratio(amount: str, den: str, scale: int = 2, precision: int = 38) -> str:
+    return ratio(f"({amount}) * 100", f"({den}) * 100", scale, precision=precision)
+
+
+def _sentence(c: str) -> str:
+    return f"upper(left(trim({c}), 1)) || lower(substring(trim({c}), 2))"
+
+
+def _desc(cols) -> str:
+    return ", ".join(f"{c} DESC NULLS LAST" for c in cols)
+
+
+ORDER_FIELDS = ("order_id", "customer_id", "first_name", "last_name", "email", "city", "country",
+                "signup_date", "segment", "order_date", "status", "discount_pct")
+ITEM_FIELDS = ("order_item_id", "order_id", "product_id", "product_name", "category", "quantity", "unit_price")
+CONTACT_FIELDS = ("age", "job", "marital", "education", "default_credito", "housing", "loan", "contact", "month",
+                  "day_of_week", "duration", "campaign", "pdays", "previous", "poutcome", "emp_var_rate",
+                  "cons_price_idx", "cons_conf_idx", "euribor3m", "nr_employed", "y")
+
+_DISCOUNT = "replace(replace(trim(discount_pct), '%', ''), ',', '.')"
+
+SALES_CTES = f"""
+o_ranked AS (
+  SELECT *, trim(order_id) AS k,
+         row_number() OVER (PARTITION BY trim(order_id) ORDER BY loaded_at DESC, {_desc(ORDER_FIELDS)}) AS rn
+  FROM raw_orders WHERE order_id IS NOT NULL AND trim(order_id) <> ''
+),
+clean_orders AS (
+  SELECT k AS order_id, trim(customer_id) AS customer_id,
+         {_sentence('first_name')} AS first_name, {_sentence('last_name')} AS last_name,
+         CASE WHEN email IS NULL OR trim(email) = '' THEN 'cliente_' || trim(customer_id) || '@sindatos.com'
+              ELSE lower(trim(email)) END AS email,
+         {_sentence('city')} AS city, upper(trim(country)) AS country,
+         CASE WHEN regexp_matches(signup_date, {YMD}) THEN CAST(try_strptime(signup_date, '%Y-%m-%d') AS DATE) END
+           AS signup_date,
+         coalesce(nullif(trim(segment), ''), 'sin segmento') AS segment,
+         CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) AS order_date,
+         coalesce(nullif(lower(trim(status)), ''), 'desconocido') AS status,
+         CAST(CASE WHEN regexp_matches({_DISCOUNT}, {NUMBER})
+                   THEN coalesce(try_cast({_DISCOUNT} AS DECIMAL(5,2)), 0) ELSE 0 END AS DECIMAL(5,2)) AS discount_pct
+  FROM o_ranked
+  WHERE rn = 1 AND regexp_matches(order_date, {YMD}) AND try_strptime(order_date, '%Y-%m-%d') IS NOT NULL
+),
+i_ranked AS (
+  SELECT *, trim(order_item_id) AS k,
+         row_number() OVER (PARTITION BY trim(order_item_id) ORDER BY loaded_at DESC, {_desc(ITEM_FIELDS)}) AS rn
+  FROM raw_order_items WHERE order_item_id IS NOT NULL AND trim(order_item_id) <> ''
+),
+i_typed AS (
+  SELECT k AS order_item_id, trim(order_id) AS order_id, trim(product_id) AS product_id,
+         trim(product_name) AS product_name, coalesce(nullif(trim(category), ''), 'sin categoría') AS category,
+         CASE WHEN regexp_matches(trim(quantity), '^[+-]?[0-9]+$')
+              THEN coalesce(try_cast(trim(quantity) AS INTEGER), 0) ELSE 0 END AS quantity,
+         CAST(CASE WHEN regexp_matches(trim(unit_price), {NUMBER})
+                   THEN coalesce(try_cast(trim(unit_price) AS DECIMAL(10,2)), 0) ELSE 0 END AS DECIMAL(10,2))
+           AS unit_price
+  FROM i_ranked WHERE rn = 1 AND order_id IS NOT NULL AND trim(order_id) <> ''
+),
+clean_order_items AS (SELECT * FROM i_typed WHERE quantity > 0),
+fact_sales AS (
+  SELECT i.order_item_id, i.order_id, o.customer_id, i.product_id, o.order_date,
+         CAST(strftime(o.order_date, '%Y%m%d') AS INTEGER) AS date_id, i.quantity, i.unit_price, o.discount_pct,
+         CAST(round(i.quantity * i.unit_price, 2) AS DECIMAL(12,2)) AS gross_revenue,
+         CAST(round(i.quantity * i.unit_price * o.discount_pct * 0.01, 2) AS DECIMAL(12,2)) AS discount_amount,
+         CAST(round(i.quantity * i.unit_price - i.quantity * i.unit_price * o.discount_pct * 0.01, 2)
+              AS DECIMAL(12,2)) AS net_revenue,
+         o.status
+  FROM clean_order_items i JOIN clean_orders o ON i.order_id = o.order_id
+),
+dim_customers AS (
+  SELECT customer_id, first_name, last_name, email, city, country, signup_date, segment FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date DESC, order_id DESC) AS rn
+    FROM clean_orders) WHERE rn = 1
+),
+dim_products AS (
+  SELECT product_id, product_name, category, unit_price FROM (
+    SELECT i.*, row_number() OVER (PARTITION BY i.product_id
+                                   ORDER BY o.order_date DESC, i.order_id DESC, i.order_item_id DESC) AS rn
+    FROM clean_order_items i JOIN clean_orders o ON i.order_id = o.order_id) WHERE rn = 1
+),
+dim_date AS (
+  SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, d AS full_date, CAST(year(d) AS INTEGER) AS year,
+         CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month,
+         strftime(d, '%B') AS month_name, CAST(day(d) AS INTEGER) AS day, strftime(d, '%A') AS day_of_week_name
+  FROM (SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE) AS d
+        FROM clean_orders HAVING count(*) > 0)
+),
+vw_sales_analysis AS (
+  SELECT f.order_item_id, f.order_id, f.order_date, d.year, d.quarter, d.month, d.month_name, d.day_of_week_name,
+         f.customer_id, c.first_name, c.last_name, c.email, c.city, c.country, c.segment, f.product_id,
+         p.product_name, p.category, f.quantity, f.unit_price, f.discount_pct, f.gross_revenue, f.discount_amount,
+         f.net_revenue, f.status, CASE WHEN f.status IN {INVALID} THEN 0 ELSE 1 END AS is_valid_sale
+  FROM fact_sales f JOIN dim_customers c ON f.customer_id = c.customer_id
+       JOIN dim_products p ON f.product_id = p.product_id JOIN dim_date d ON f.date_id = d.date_id
+),
+valid_lines AS (SELECT * FROM fact_sales WHERE status NOT IN {INVALID}),
+monthly AS (
+  SELECT strftime(order_date, '%Y-%m') AS sales_month, CAST(sum(net_revenue) AS DECIMAL(18,2)) AS monthly_net_revenue
+  FROM valid_lines GROUP BY 1
+)"""
+
+
+def _sales(select: str) -> str:
+    return f"WITH {SALES_CTES}\n{select}"
+
+
+_CUSTOMER_KPIS = f"""
+SELECT c.customer_id, c.first_name, c.last_name, c.segment, c.country,
+       CAST(coalesce(a.total_orders, 0) AS BIGINT) AS total_orders, a.first_order_date, a.last_order_date,
+       CAST(a.last_order_date - a.first_order_date AS INTEGER) AS customer_lifespan_days,
+       CAST(coalesce(v.ltv, 0) AS DECIMAL(12,2)) AS lifetime_value,
+       {money_ratio('v.ltv', 'v.n', 2, 12)} AS avg_order_value,
+       {ratio('a.total_orders * 30', '(a.last_order_date - a.first_order_date)', 2, precision=12)}
+         AS purchase_frequency_monthly
+FROM dim_customers c
+LEFT JOIN (SELECT customer_id, count(*) AS total_orders, min(order_date) AS first_order_date,
+                  max(order_date) AS last_order_date FROM clean_orders GROUP BY 1) a ON c.customer_id = a.customer_id
+LEFT JOIN (SELECT customer_id, sum(net) AS ltv, count(*) AS n FROM (
+             SELECT customer_id, order_id, sum(net_revenue) AS net FROM valid_lines GROUP BY 1, 2) GROUP BY 1) v
+  ON c.customer_id = v.customer_id"""
+
+_GROWTH = f"""
+SELECT sales_month, monthly_net_revenue, cumulative_net_revenue, previous_month_revenue,
+       {ratio('(monthly_net_revenue - previous_month_revenue) * 100', 'previous_month_revenue * 100', 2, 100, 12)}
+         AS mom_growth_pct
+FROM (SELECT sales_month, monthly_net_revenue,
+             CAST(sum(monthly_net_revenue) OVER (ORDER BY sales_month ROWS UNBOUNDED PRECEDING) AS DECIMAL(18,2))
+               AS cumulative_net_revenue,
+             lag(monthly_net_revenue) OVER (ORDER BY sales_month) AS previous_month_revenue
+      FROM monthly)"""
+
+_TOTALS = """SELECT product_id, CAST(sum(quantity) AS BIGINT) AS total_units_sold,
+                   CAST(sum(net_revenue) AS DECIMAL(18,2)) AS total_net_revenue FROM valid_lines GROUP BY 1"""
+
+SALES_QUERIES = {
+    "clean_orders": "SELECT * FROM clean_orders",
+    "clean_order_items": "SELECT * FROM clean_order_items",
+    "fact_sales": "SELECT * FROM fact_sales",
+    "dim_customers": "SELECT * FROM dim_customers",
+    "dim_products": "SELECT * FROM dim_products",
+    "dim_date": "SELECT * FROM dim_date",
+    "sales_analysis_view": "SELECT * FROM vw_sales_analysis",
+    "customer_kpis": _CUSTOMER_KPIS,
+    "revenue_summary": f"""
+SELECT CAST(coalesce(sum(gross_revenue), 0) AS DECIMAL(18,2)) AS total_gross_revenue,
+       CAST(coalesce(sum(discount_amount), 0) AS DECIMAL(18,2)) AS total_discount_amount,
+       CAST(coalesce(sum(net_revenue), 0) AS DECIMAL(18,2)) AS total_net_revenue,
+       CAST(coalesce(sum(net_revenue) FILTER (WHERE status NOT IN {INVALID}), 0) AS DECIMAL(18,2))
+         AS net_revenue_valid_orders
+FROM fact_sales""",
+    "average_order_value": f"""
+SELECT {money_ratio('sum(net)', 'count(*)', 2, 18)} AS average_order_value
+FROM (SELECT order_id, sum(net_revenue) AS net FROM valid_lines GROUP BY 1)""",
+    "sales_volume": """
+SELECT CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_units_sold,
+       CAST(count(DISTINCT product_id) AS BIGINT) AS total_distinct_products_sold FROM valid_lines""",
+    "cancellation_rate": f"""
+SELECT CAST(count(*) AS BIGINT) AS total_orders, CAST(count(*) FILTER (WHERE status IN {INVALID}) AS BIGINT)
+         AS cancelled_or_returned_orders,
+       {ratio(f'count(*) FILTER (WHERE status IN {INVALID})', 'count(*)', 2, 100, 5)} AS cancellation_rate_pct
+FROM (SELECT DISTINCT order_id, status FROM fact_sales)""",
+    "top_products": f"""
+SELECT CAST(r AS INTEGER) AS sales_rank, t.product_id, p.product_name, p.category, t.total_units_sold,
+       t.total_net_revenue
+FROM (SELECT *, dense_rank() OVER (ORDER BY total_units_sold DESC) AS r FROM ({_TOTALS})) t
+JOIN dim_products p ON t.product_id = p.product_id WHERE r <= 5""",
+    "top_products_by_category": f"""
+SELECT category, CAST(r AS INTEGER) AS sales_rank, product_id, product_name, total_units_sold, total_net_revenue
+FROM (SELECT t.*, p.product_name, p.category,
+             dense_rank() OVER (PARTITION BY p.category ORDER BY t.total_units_sold DESC) AS r
+      FROM ({_TOTALS}) t JOIN dim_products p ON t.product_id = p.product_id) WHERE r <= 5""",
+    "monthly_revenue": "SELECT * FROM monthly",
+    "running_total_revenue": f"SELECT sales_month, monthly_net_revenue, cumulative_net_revenue FROM ({_GROWTH})",
+    "monthly_growth": _GROWTH,
+    "status_mix_by_month": f"""
+SELECT s.sales_month, s.status, s.orders, s.net_revenue,
+       {ratio('m.bad', 'm.total', 2, 100, 5)} AS month_cancellation_pct
+FROM (SELECT strftime(order_date, '%Y-%m') AS sales_month, status, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+             CAST(sum(net_revenue) AS DECIMAL(18,2)) AS net_revenue FROM fact_sales GROUP BY 1, 2) s
+JOIN (SELECT strftime(order_date, '%Y-%m') AS sales_month, count(DISTINCT order_id) AS total,
+             count(DISTINCT order_id) FILTER (WHERE status IN {INVALID}) AS bad FROM fact_sales GROUP BY 1) m
+  ON s.sales_month = m.sales_month""",
+    "revenue_by_segment": """
+SELECT segment, CAST(sum(net_revenue) AS DECIMAL(18,2)) AS net_revenue FROM vw_sales_analysis GROUP BY 1""",
+    "revenue_by_location": """
+SELECT country, city, CAST(sum(net_revenue) AS DECIMAL(18,2)) AS net_revenue FROM vw_sales_analysis GROUP BY 1, 2""",
+    "imputed_email_count": """
+SELECT CAST(count(*) FILTER (WHERE suffix(email, '@sindatos.com')) AS BIGINT) AS emails_imputados FROM clean_orders""",
+}
+
+QUERIES: dict[str, str] = {name: _sales(select) for name, select in SALES_QUERIES.items()}
+
+
+def _asc(cols) -> str:
+    return ", ".join(f"{c} ASC NULLS FIRST" for c in cols)
+
+
+def _whole(c: str, typ: str = "INTEGER", low=None, high=None) -> str:
+    cast = f"try_cast({c} AS {typ})"
+    cond = f"regexp_matches({c}, '^[0-9]+$')"
+    if low is not None:
+        cond += f" AND {cast} BETWEEN {low} AND {high}"
+    return f"CASE WHEN {cond} THEN {cast} END"
+
+
+def _indicator(c: str, p: int, s: int) -> str:
+    return f"CASE WHEN regexp_matches({c}, {SIGNED_NUMBER}) THEN try_cast({c} AS DECIMAL({p},{s})) END"
+
+
+def _unknown(c: str) -> str:
+    return f"CASE WHEN lower(rtrim({c})) = 'unknown' THEN 'Sin Información' ELSE {c} END"
+
+
+PROFILE = ("edad", "trabajo", "estado_civil", "nivel_educativo", "tiene_credito_default", "tiene_hipoteca",
+           "tiene_prestamo_personal")
+CAMPAIGN = ("tipo_contacto", "mes", "dia_semana", "resultado_campana_anterior")
+CONTEXT = ("tasa_var_empleo", "indice_precios_consumidor", "indice_confianza_consumidor", "tasa_euribor_3m",
+           "numero_empleados")
+_MONTHS = ("(1, 'jan', 'Enero', 1, 'Q1'), (2, 'feb', 'Febrero', 2, 'Q1'), (3, 'mar', 'Marzo', 3, 'Q1'), "
+           "(4, 'apr', 'Abril', 4, 'Q2'), (5, 'may', 'Mayo', 5, 'Q2'), (6, 'jun', 'Junio', 6, 'Q2'), "
+           "(7, 'jul', 'Julio', 7, 'Q3'), (8, 'aug', 'Agosto', 8, 'Q3'), (9, 'sep', 'Septiembre', 9, 'Q3'), "
+           "(10, 'oct', 'Octubre', 10, 'Q4'), (11, 'nov', 'Noviembre', 11, 'Q4'), "
+           "(12, 'dec', 'Diciembre', 12, 'Q4')")
+_HEAD = ("age", "job", "marital")
+
+CAMPAIGN_CTES = f"""
+c_collapsed AS (SELECT {', '.join(CONTACT_FIELDS)}, max(loaded_at) AS loaded_at FROM raw_contacts GROUP BY ALL),
+c_numbered AS (
+  SELECT *, row_number() OVER (ORDER BY {_asc(('loaded_at',) + _HEAD + tuple(c for c in CONTACT_FIELDS if c not in _HEAD))})
+    AS contacto_id FROM c_collapsed
+),
+clean_contacts AS (
+  SELECT CAST(contacto_id AS BIGINT) AS contacto_id, {_whole('age', low=0, high=255)} AS edad,
+         {_unknown('job')} AS trabajo, {_unknown('marital')} AS estado_civil, {_unknown('education')} AS nivel_educativo,
+         {_unknown('default_credito')} AS tiene_credito_default, {_unknown('housing')} AS tiene_hipoteca,
+         {_unknown('loan')} AS tiene_prestamo_personal, contact AS tipo_contacto, month AS mes,
+         day_of_week AS dia_semana, {_whole('duration', 'BIGINT')} AS duracion_segundos,
+         {_whole('campaign')} AS campana_actual_contactos, {_whole('pdays')} AS pdays_original,
+         CASE WHEN ({_whole('pdays')}) = 999 THEN 1 ELSE 0 END AS es_cliente_nuevo,
+         CASE WHEN ({_whole('pdays')}) <> 999 THEN {_whole('pdays')} END AS dias_desde_ultimo_contacto,
+         {_whole('previous')} AS contactos_previos, poutcome AS resultado_campana_anterior,
+         {_indicator('emp_var_rate', 4, 1)} AS tasa_var_empleo,
+         {_indicator('cons_price_idx', 6, 3)} AS indice_precios_consumidor,
+         {_indicator('cons_conf_idx', 5, 1)} AS indice_confianza_consumidor,
+         {_indicator('euribor3m', 6, 3)} AS tasa_euribor_3m, {_indicator('nr_employed', 8, 1)} AS numero_empleados,
+         y AS y_original, CASE WHEN lower(rtrim(y)) = 'yes' THEN 1 ELSE 0 END AS es_conversion
+  FROM c_numbered
+),
+dim_cliente AS (
+  SELECT CAST(row_number() OVER (ORDER BY {_asc(PROFILE)}) AS BIGINT) AS cliente_id, edad,
+         CASE WHEN edad < 30 THEN '18-29' WHEN edad < 40 THEN '30-39' WHEN edad < 50 THEN '40-49'
+              WHEN edad < 60 THEN '50-59' ELSE '60+' END AS grupo_etario, {', '.join(PROFILE[1:])}
+  FROM (SELECT DISTINCT {', '.join(PROFILE)} FROM clean_contacts)
+),
+dim_contexto AS (
+  SELECT CAST(row_number() OVER (ORDER BY {_asc(('tasa_var_empleo', 'tasa_euribor_3m', 'indice_precios_consumidor',
+                                                 'indice_confianza_consumidor', 'numero_empleados'))}) AS BIGINT)
+           AS contexto_id, {', '.join(CONTEXT)}
+  FROM (SELECT DISTINCT {', '.join(CONTEXT)} FROM clean_contacts)
+),
+dim_campana AS (
+  SELECT CAST(row_number() OVER (ORDER BY {_asc(('mes', 'dia_semana', 'tipo_contacto', 'resultado_campana_anterior'))})
+              AS BIGINT) AS campana_id, {', '.join(CAMPAIGN)}
+  FROM (SELECT DISTINCT {', '.join(CAMPAIGN)} FROM clean_contacts)
+),
+dim_fecha AS (SELECT * FROM (VALUES {_MONTHS}) AS t(fecha_id, mes, nombre_mes, numero_mes, trimestre)),
+fact_contactos AS (
+  SELECT k.contacto_id, p.cliente_id, c.campana_id, x.contexto_id, m.fecha_id, k.duracion_segundos,
+         {ratio('k.duracion_segundos', '60', 2, precision=6)} AS duracion_minutos, k.campana_actual_contactos,
+         k.contactos_previos, k.es_cliente_nuevo, k.dias_desde_ultimo_contacto AS dias_ultimo_contacto, k.es_conversion
+  FROM clean_contacts k
+  JOIN dim_cliente p ON {' AND '.join(f'k.{a} = p.{a}' for a in PROFILE)}
+  JOIN dim_campana c ON {' AND '.join(f'k.{a} = c.{a}' for a in CAMPAIGN)}
+  JOIN dim_contexto x ON {' AND '.join(f'k.{a} = x.{a}' for a in CONTEXT)}
+  JOIN dim_fecha m ON lower(rtrim(k.mes)) = m.mes
+),
+vw_analisis AS (
+  SELECT f.contacto_id, p.edad, p.grupo_etario, p.trabajo, p.estado_civil, p.nivel_educativo,
+         p.tiene_credito_default, p.tiene_hipoteca, p.tiene_prestamo_personal, c.tipo_contacto, c.mes, c.dia_semana,
+         c.resultado_campana_anterior, m.nombre_mes, m.numero_mes, m.trimestre, {', '.join('x.' + a for a in CONTEXT)},
+         f.duracion_segundos, f.duracion_minutos, f.campana_actual_contactos, f.contactos_previos,
+         f.es_cliente_nuevo, f.dias_ultimo_contacto, f.es_conversion,
+         CASE WHEN f.es_conversion = 1 THEN 'Conversión' ELSE 'Sin conversión' END AS es_campana_exitosa,
+         CASE WHEN f.duracion_segundos < 60 THEN '< 1 min' WHEN f.duracion_segundos < 180 THEN '1-3 min'
+              WHEN f.duracion_segundos < 300 THEN '3-5 min' WHEN f.duracion_segundos < 600 THEN '5-10 min'
+              ELSE '10+ min' END AS categoria_duracion_llamada
+  FROM fact_contactos f JOIN dim_cliente p ON f.cliente_id = p.cliente_id
+       JOIN dim_campana c ON f.campana_id = c.campana_id JOIN dim_fecha m ON f.fecha_id = m.fecha_id
+       JOIN dim_contexto x ON f.contexto_id = x.contexto_id
+),
+vw_kpis_clientes AS (
+  SELECT trabajo, nivel_educativo, grupo_etario, estado_civil, CAST(count(*) AS BIGINT) AS total_contactos,
+         CAST(sum(es_conversion) AS BIGINT) AS total_conversiones,
+         {ratio('sum(es_conversion)', 'count(*)', 2, 100, 5)} AS tasa_conversion_pct,
+         {money_ratio('sum(duracion_minutos)', 'count(duracion_minutos)', 2, 10)} AS duracion_media_minutos,
+         {ratio('sum(campana_actual_contactos)', 'count(campana_actual_contactos)', 2, precision=10)}
+           AS promedio_contactos_por_cliente
+  FROM vw_analisis GROUP BY 1, 2, 3, 4
+)"""
+
+
+def _campaign(select: str) -> str:
+    return f"WITH {CAMPAIGN_CTES}\n{select}"
+
+
+def _triple(rate_name: str = "tasa_conversion_pct") -> str:
+    return (f"CAST(count(*) AS BIGINT) AS total_contactos, CAST(coalesce(sum(es_conversion), 0) AS BIGINT) AS "
+            f"total_conversiones, {ratio('coalesce(sum(es_conversion), 0)', 'count(*)', 2, 100, 5)} AS {rate_name}")
+
+
+def _by(*cols: str) -> str:
+    return f"SELECT {', '.join(cols)}, {_triple()} FROM vw_analisis GROUP BY ALL"
+
+
+def _quartile(value: str, tile: str, lo: str, hi: str, scale: int) -> str:
+    return f"""
+SELECT CAST(t AS INTEGER) AS {tile}, CAST(round(min({value}), {scale}) AS DECIMAL(8,{scale})) AS {lo},
+       CAST(round(max({value}), {scale}) AS DECIMAL(8,{scale})) AS {hi}, {_triple()}
+FROM (SELECT *, ntile(4) OVER (ORDER BY {value} ASC NULLS FIRST, contacto_id ASC) AS t FROM vw_analisis)
+GROUP BY t"""
+
+
+def _rate(num: str = "sum(es_conversion)", den: str = "count(*)") -> str:
+    return f"coalesce(CAST({num} AS DOUBLE) / nullif({den}, 0), 0)"
+
+
+_SEGMENT_ORDER = ("tasa_conversion_pct DESC, trabajo ASC NULLS FIRST, nivel_educativo ASC NULLS FIRST, "
+                  "grupo_etario ASC NULLS FIRST, estado_civil ASC NULLS FIRST")
+
+CAMPAIGN_QUERIES = {
+    "clean_contacts": "SELECT * FROM clean_contacts",
+    "dim_profile": "SELECT * FROM dim_cliente",
+    "dim_context": "SELECT * FROM dim_contexto",
+    "dim_campaign": "SELECT * FROM dim_campana",
+    "fact_contacts": "SELECT * FROM fact_contactos",
+    "campaign_analysis_view": "SELECT * FROM vw_analisis",
+    "segment_kpis": "SELECT * FROM vw_kpis_clientes",
+    "conversion_overall": f"SELECT {_triple('tasa_conversion_global_pct')} FROM vw_analisis",
+    "conversion_by_channel": _by("tipo_contacto"),
+    "conversion_by_previous_outcome": _by("resultado_campana_anterior"),
+    "conversion_by_weekday": _by("dia_semana"),
+    "conversion_by_age_band_channel": _by("grupo_etario", "tipo_contacto"),
+    "conversion_by_euribor_quartile": _quartile("tasa_euribor_3m", "cuartil_euribor", "euribor_min", "euribor_max", 3),
+    "conversion_by_confidence_quartile": _quartile("indice_confianza_consumidor", "cuartil_confianza",
+                                                   "confianza_min", "confianza_max", 1),
+    "top_segments": f"""
+SELECT CAST(row_number() OVER (ORDER BY {_SEGMENT_ORDER}) AS INTEGER) AS segment_rank, trabajo, nivel_educativo,
+       grupo_etario, estado_civil, total_contactos, total_conversiones, tasa_conversion_pct
+FROM vw_kpis_clientes WHERE total_contactos >= 30 ORDER BY segment_rank LIMIT 5""",
+    "segment_table": f"""
+SELECT CAST(row_number() OVER (ORDER BY {_SEGMENT_ORDER}) AS BIGINT) AS segment_rank, trabajo, nivel_educativo,
+       grupo_etario, estado_civil, total_contactos, total_conversiones, tasa_conversion_pct FROM vw_kpis_clientes""",
+    "duration_by_outcome": f"""
+SELECT es_campana_exitosa, CAST(count(*) AS BIGINT) AS total_contactos,
+       {money_ratio('sum(duracion_minutos)', 'count(duracion_minutos)', 2, 10)} AS duracion_media_minutos,
+       {ratio('sum(duracion_segundos)', 'count(duracion_segundos)', 0, precision=10)} AS duracion_media_segundos
+FROM vw_analisis GROUP BY 1""",
+    "campaign_cards": f"""
+SELECT CAST(count(*) AS BIGINT) AS contact_count, CAST(coalesce(sum(es_conversion), 0) AS BIGINT) AS conversion_count,
+       {_rate()} AS conversion_rate, CAST(avg(duracion_minutos) AS DOUBLE) AS avg_call_minutes,
+       {_rate("sum(es_conversion) FILTER (WHERE lower(rtrim(resultado_campana_anterior)) = 'success')",
+              "count(*) FILTER (WHERE lower(rtrim(resultado_campana_anterior)) = 'success')")} AS prior_success_rate
+FROM vw_analisis""",
+    "campaign_monthly_trend": f"""
+SELECT numero_mes, nombre_mes, CAST(count(*) AS BIGINT) AS contact_count, {_rate()} AS conversion_rate
+FROM vw_analisis GROUP BY 1, 2""",
+    "conversion_by_job": f"SELECT trabajo, CAST(count(*) AS BIGINT) AS contact_count, {_rate()} AS conversion_rate "
+                         "FROM vw_analisis GROUP BY 1",
+    "conversion_by_education": f"SELECT nivel_educativo, CAST(count(*) AS BIGINT) AS contact_count, {_rate()} AS "
+                               "conversion_rate FROM vw_analisis GROUP BY 1",
+    "contact_effort": f"SELECT campana_actual_contactos, categoria_duracion_llamada, CAST(count(*) AS BIGINT) AS "
+                      f"contact_count, {_rate()} AS conversion_rate FROM vw_analisis GROUP BY 1, 2",
+    "weekday_channel_conversion": f"SELECT dia_semana, tipo_contacto, CAST(count(*) AS BIGINT) AS contact_count, "
+                                  f"{_rate()} AS conversion_rate FROM vw_analisis GROUP BY 1, 2",
+    "macro_monthly_trend": f"""
+SELECT numero_mes, nombre_mes, CAST(count(*) AS BIGINT) AS contact_count, {_rate()} AS conversion_rate,
+       CAST(avg(tasa_euribor_3m) AS DOUBLE) AS avg_euribor, CAST(avg(indice_confianza_consumidor) AS DOUBLE)
+         AS avg_confidence
+FROM vw_analisis GROUP BY 1, 2""",
+    "unknown_audit": """
+SELECT trabajo, CAST(count(*) AS BIGINT) AS total FROM clean_contacts WHERE trabajo = 'Sin Información' GROUP BY 1""",
+    "sentinel_audit": """
+SELECT es_cliente_nuevo, CAST(count(*) AS BIGINT) AS total, min(pdays_original) AS min_pdays,
+       max(pdays_original) AS max_pdays FROM clean_contacts GROUP BY 1""",
+    "target_audit": """
+SELECT y_original, es_conversion, CAST(count(*) AS BIGINT) AS total FROM clean_contacts GROUP BY 1, 2""",
+}
+
+QUERIES.update({name: _campaign(select) for name, select in CAMPAIGN_QUERIES.items()})

@@ -206,8 +206,8 @@ def average_order_value(fact: DataFrame) -> DataFrame:
 
 def sales_volume(fact: DataFrame) -> DataFrame:
     v = _valid(fact)
-    orders = v.select("order_id").distinct().agg(F.count(F.lit(1)).alias("total_orders"))
-    products = v.select("product_id").distinct().agg(F.count(F.lit(1)).alias("total_distinct_products_sold"))
+    orders = v.select("order_id").distinct().agg(F.count("order_id").alias("total_orders"))
+    products = v.select("product_id").distinct().agg(F.count("product_id").alias("total_distinct_products_sold"))
     units = v.agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total_units_sold"))
     return orders.crossJoin(units).crossJoin(products).select(
         "total_orders", "total_units_sold", "total_distinct_products_sold")
