@@ -413,3 +413,183 @@ SELECT y_original, es_conversion, CAST(count(*) AS BIGINT) AS total FROM clean_c
 }
 
 QUERIES.update({name: _campaign(select) for name, select in CAMPAIGN_QUERIES.items()})
+
+
+def _both(select: str) -> str:
+    return f"WITH {SALES_CTES},\n{CAMPAIGN_CTES}\n{select}"
+
+
+def _count(table: str, label: str, column: str = "row_count", label_col: str = "table_name") -> str:
+    return f"SELECT '{label}' AS {label_col}, CAST(count(*) AS BIGINT) AS {column} FROM {table}"
+
+
+def _union(parts) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _pk(table: str, label: str, key: str) -> str:
+    return f"""SELECT '{label}' AS table_name, '{key}' AS key_column,
+       CAST(coalesce(sum(n) FILTER (WHERE {key} IS NULL), 0) AS BIGINT) AS null_keys,
+       CAST(coalesce(sum(n) FILTER (WHERE {key} IS NOT NULL AND n > 1), 0) AS BIGINT) AS duplicate_key_rows
+FROM (SELECT {key}, count(*) AS n FROM {table} GROUP BY 1)"""
+
+
+def _fk(fact: str, fact_label: str, key: str, dim: str, dim_label: str) -> str:
+    return f"""SELECT '{fact_label}' AS fact_table, '{key}' AS key_column, '{dim_label}' AS dim_table,
+       CAST(count(*) AS BIGINT) AS orphan_rows
+FROM {fact} f WHERE f.{key} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{key} = f.{key})"""
+
+
+def _checks(table: str, label: str, checks) -> str:
+    return _union(f"SELECT '{label}' AS table_name, '{col}' AS column_name, '{name}' AS check_name, "
+                  f"CAST(count(*) FILTER (WHERE {pred}) AS BIGINT) AS violations FROM {table}"
+                  for col, name, pred in checks)
+
+
+_ORDER_LENGTHS = (("order_id", 20), ("customer_id", 20), ("first_name", 100), ("last_name", 100), ("email", 150),
+                  ("city", 100), ("country", 100), ("segment", 50), ("status", 30))
+_ITEM_LENGTHS = (("order_item_id", 20), ("order_id", 20), ("product_id", 20), ("product_name", 150),
+                 ("category", 100))
+_RANGES = (("edad", 0, 255), ("campana_actual_contactos", 0, 65535), ("pdays_original", 0, 65535),
+           ("contactos_previos", 0, 65535), ("duracion_segundos", 0, 4294967295))
+
+_SALES_LAYERS = (("clean_orders", "clean_orders"), ("clean_order_items", "clean_order_items"),
+                 ("dim_customers", "dim_customers"), ("dim_products", "dim_products"), ("dim_date", "dim_date"),
+                 ("fact_sales", "fact_sales"), ("vw_sales_analysis", "vw_sales_analysis"))
+_CAMPAIGN_LAYERS = (("clean_campanas_banco", "clean_contacts"), ("dim_cliente", "dim_cliente"),
+                    ("dim_contexto_socioeconomico", "dim_contexto"), ("dim_campana", "dim_campana"),
+                    ("dim_fecha", "dim_fecha"), ("fact_contactos_campana", "fact_contactos"),
+                    ("vw_analisis_campanas", "vw_analisis"), ("vw_kpis_clientes", "vw_kpis_clientes"))
+
+_SALES_MEASURES = """CAST(coalesce(sum(net_revenue), 0) AS DECIMAL(18,2)) AS net_revenue,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS order_count,
+       CAST(sum(net_revenue) AS DOUBLE) / nullif(count(DISTINCT order_id), 0) AS avg_order_value,
+       CAST(count(DISTINCT order_id) FILTER (WHERE is_valid_sale = 0) AS DOUBLE)
+         / nullif(count(DISTINCT order_id), 0) AS cancellation_share"""
+
+_SUCCESS = "lower(rtrim(resultado_campana_anterior)) = 'success'"
+
+MORE_SALES = {
+    "sales_cards": f"SELECT {_SALES_MEASURES} FROM vw_sales_analysis",
+    "revenue_trend": """
+SELECT CASE WHEN grouping(quarter) = 1 THEN 'year' WHEN grouping(month) = 1 THEN 'quarter'
+            WHEN grouping(order_date) = 1 THEN 'month' ELSE 'day' END AS level,
+       year, quarter, month, order_date, CAST(sum(net_revenue) AS DECIMAL(18,2)) AS net_revenue
+FROM vw_sales_analysis
+GROUP BY GROUPING SETS ((year), (year, quarter), (year, quarter, month), (year, quarter, month, order_date))""",
+    "category_month_matrix": "SELECT category, " + ", ".join(
+        f"CAST(sum(net_revenue) FILTER (WHERE month = {m}) AS DECIMAL(18,2)) AS m{m:02d}" for m in range(1, 13))
+    + " FROM vw_sales_analysis GROUP BY 1",
+    "product_units": """
+SELECT product_id, product_name, units, CAST(dense_rank() OVER (ORDER BY units DESC) AS INTEGER) AS units_rank
+FROM (SELECT product_id, product_name, CAST(sum(quantity) AS BIGINT) AS units FROM vw_sales_analysis GROUP BY 1, 2)""",
+    "frequency_vs_value": f"SELECT customer_id, purchase_frequency_monthly, lifetime_value FROM ({_CUSTOMER_KPIS})",
+    "customer_table": f"""SELECT customer_id, first_name, last_name, segment, lifetime_value, avg_order_value
+FROM ({_CUSTOMER_KPIS})""",
+    "sales_measures_by_slicer": f"""
+SELECT CAST(grouping(segment) + 2 * grouping(country) + 4 * grouping(category) + 8 * grouping(year)
+            + 16 * grouping(status) AS INTEGER) AS grouping_mask,
+       segment, country, category, year, status, {_SALES_MEASURES}
+FROM vw_sales_analysis GROUP BY CUBE (segment, country, category, year, status)""",
+    "monthly_growth_by_category": f"""
+SELECT category, sales_month, monthly_net_revenue, cumulative_net_revenue, previous_month_revenue,
+       {ratio('(monthly_net_revenue - previous_month_revenue) * 100', 'previous_month_revenue * 100', 2, 100, 12)}
+         AS mom_growth_pct
+FROM (SELECT category, sales_month, monthly_net_revenue,
+             CAST(sum(monthly_net_revenue) OVER (PARTITION BY category ORDER BY sales_month ROWS UNBOUNDED PRECEDING)
+                  AS DECIMAL(18,2)) AS cumulative_net_revenue,
+             lag(monthly_net_revenue) OVER (PARTITION BY category ORDER BY sales_month) AS previous_month_revenue
+      FROM (SELECT category, strftime(order_date, '%Y-%m') AS sales_month,
+                   CAST(sum(net_revenue) AS DECIMAL(18,2)) AS monthly_net_revenue
+            FROM vw_sales_analysis WHERE is_valid_sale = 1 GROUP BY 1, 2))""",
+    "orders_delivery_merge": "SELECT * FROM clean_orders",
+    "orders_stream_latest": "SELECT * FROM clean_orders",
+    "order_lines_delivery_merge": "SELECT * FROM clean_order_items",
+    "monthly_revenue_stream": "SELECT * FROM monthly",
+    "sales_staging_load": _union([_count("raw_orders", "stg_orders", "rows_loaded"),
+                                  _count("raw_order_items", "stg_order_items", "rows_loaded")]),
+    "sales_rebuild": _union([_count("raw_orders", "stg_orders"), _count("raw_order_items", "stg_order_items")]
+                            + [_count(t, label) for label, t in _SALES_LAYERS]
+                            + [_count("dim_customers", "vw_customer_kpis")]),
+}
+
+MORE_CAMPAIGN = {
+    "contact_effort_matrix": "SELECT campana_actual_contactos, " + ", ".join(
+        f"CAST(sum(es_conversion) FILTER (WHERE categoria_duracion_llamada = '{band}') AS DOUBLE) / "
+        f"nullif(count(*) FILTER (WHERE categoria_duracion_llamada = '{band}'), 0) AS {name}"
+        for name, band in (("lt_1_min", "< 1 min"), ("min_1_3", "1-3 min"), ("min_3_5", "3-5 min"),
+                           ("min_5_10", "5-10 min"), ("min_10_plus", "10+ min")))
+    + " FROM vw_analisis GROUP BY 1",
+    "loan_heatmap": "SELECT tiene_hipoteca, " + ", ".join(
+        f"CAST(sum(es_conversion) FILTER (WHERE tiene_prestamo_personal = '{v}') AS DOUBLE) / "
+        f"nullif(count(*) FILTER (WHERE tiene_prestamo_personal = '{v}'), 0) AS {name}"
+        for name, v in (("loan_no", "no"), ("loan_yes", "yes"), ("loan_sin_informacion", "Sin Información")))
+    + " FROM vw_analisis GROUP BY 1",
+    "campaign_measures_by_slicer": f"""
+SELECT m.grouping_mask, m.numero_mes, m.resultado_campana_anterior, m.tipo_contacto, m.estado_civil,
+       m.contact_count, m.conversion_count, m.conversion_rate, m.avg_call_minutes,
+       coalesce(p.prior_success_rate, 0) AS prior_success_rate
+FROM (SELECT CAST(grouping(numero_mes) + 2 * grouping(resultado_campana_anterior) + 4 * grouping(tipo_contacto)
+                  + 8 * grouping(estado_civil) AS INTEGER) AS grouping_mask,
+             numero_mes, resultado_campana_anterior, tipo_contacto, estado_civil,
+             CAST(count(*) AS BIGINT) AS contact_count, CAST(sum(es_conversion) AS BIGINT) AS conversion_count,
+             {_rate()} AS conversion_rate, CAST(avg(duracion_minutos) AS DOUBLE) AS avg_call_minutes
+      FROM vw_analisis GROUP BY CUBE (numero_mes, resultado_campana_anterior, tipo_contacto, estado_civil)) m
+LEFT JOIN (SELECT CAST(grouping(numero_mes) + 4 * grouping(tipo_contacto) + 8 * grouping(estado_civil) AS INTEGER)
+                    AS mask, numero_mes, tipo_contacto, estado_civil,
+                  {_rate(f"sum(es_conversion) FILTER (WHERE {_SUCCESS})", f"count(*) FILTER (WHERE {_SUCCESS})")}
+                    AS prior_success_rate
+           FROM vw_analisis GROUP BY CUBE (numero_mes, tipo_contacto, estado_civil)) p
+  ON (m.grouping_mask & ~2) = p.mask AND m.numero_mes IS NOT DISTINCT FROM p.numero_mes
+     AND m.tipo_contacto IS NOT DISTINCT FROM p.tipo_contacto AND m.estado_civil IS NOT DISTINCT FROM p.estado_civil""",
+    "conversion_by_channel_stream": _by("tipo_contacto"),
+    "campaign_staging_load": _count("raw_contacts", "stg_campanas_banco", "rows_loaded"),
+    "campaign_rebuild": _union([_count("raw_contacts", "stg_campanas_banco")]
+                               + [_count(t, label) for label, t in _CAMPAIGN_LAYERS]),
+}
+
+BOTH = {
+    "staging_counts": _union([_count("raw_orders", "stg_orders", "rows_loaded"),
+                              _count("raw_order_items", "stg_order_items", "rows_loaded"),
+                              _count("raw_contacts", "stg_campanas_banco", "rows_loaded")]),
+    "cleaning_counts": _union(
+        f"SELECT '{e}' AS entity, CAST((SELECT count(*) FROM {raw}) AS BIGINT) AS staging_rows, "
+        f"CAST((SELECT count(*) FROM {clean}) AS BIGINT) AS clean_rows, "
+        f"CAST((SELECT count(*) FROM {raw}) - (SELECT count(*) FROM {clean}) AS BIGINT) AS removed_rows"
+        for e, raw, clean in (("orders", "raw_orders", "clean_orders"),
+                              ("order_items", "raw_order_items", "clean_order_items"),
+                              ("contacts", "raw_contacts", "clean_contacts"))),
+    "model_counts": _union(_count(t, label) for label, t in (
+        ("dim_customers", "dim_customers"), ("dim_products", "dim_products"), ("dim_date", "dim_date"),
+        ("fact_sales", "fact_sales"), ("clean_campanas_banco", "clean_contacts"), ("dim_cliente", "dim_cliente"),
+        ("dim_contexto_socioeconomico", "dim_contexto"), ("dim_campana", "dim_campana"), ("dim_fecha", "dim_fecha"),
+        ("fact_contactos_campana", "fact_contactos"))),
+    "primary_key_check": _union(_pk(t, label, k) for label, t, k in (
+        ("clean_orders", "clean_orders", "order_id"), ("clean_order_items", "clean_order_items", "order_item_id"),
+        ("dim_customers", "dim_customers", "customer_id"), ("dim_products", "dim_products", "product_id"),
+        ("dim_date", "dim_date", "date_id"), ("fact_sales", "fact_sales", "order_item_id"),
+        ("clean_campanas_banco", "clean_contacts", "contacto_id"), ("dim_cliente", "dim_cliente", "cliente_id"),
+        ("dim_contexto_socioeconomico", "dim_contexto", "contexto_id"),
+        ("dim_campana", "dim_campana", "campana_id"), ("dim_fecha", "dim_fecha", "fecha_id"),
+        ("fact_contactos_campana", "fact_contactos", "contacto_id"))),
+    "foreign_key_check": _union([
+        _fk("fact_sales", "fact_sales", "customer_id", "dim_customers", "dim_customers"),
+        _fk("fact_sales", "fact_sales", "product_id", "dim_products", "dim_products"),
+        _fk("fact_sales", "fact_sales", "date_id", "dim_date", "dim_date"),
+        _fk("fact_contactos", "fact_contactos_campana", "cliente_id", "dim_cliente", "dim_cliente"),
+        _fk("fact_contactos", "fact_contactos_campana", "campana_id", "dim_campana", "dim_campana"),
+        _fk("fact_contactos", "fact_contactos_campana", "contexto_id", "dim_contexto", "dim_contexto_socioeconomico"),
+        _fk("fact_contactos", "fact_contactos_campana", "fecha_id", "dim_fecha", "dim_fecha")]),
+    "column_contract_check": _union([
+        _checks("clean_orders", "clean_orders", [(c, "max_length", f"length({c}) > {n}") for c, n in _ORDER_LENGTHS]
+                + [("order_id", "not_null", "order_id IS NULL"), ("order_date", "not_null", "order_date IS NULL")]),
+        _checks("clean_order_items", "clean_order_items",
+                [(c, "max_length", f"length({c}) > {n}") for c, n in _ITEM_LENGTHS]
+                + [("order_item_id", "not_null", "order_item_id IS NULL"), ("order_id", "not_null", "order_id IS NULL")]),
+        _checks("clean_contacts", "clean_campanas_banco",
+                [(c, "range", f"{c} < {lo} OR {c} > {hi}") for c, lo, hi in _RANGES])]),
+}
+
+QUERIES.update({name: _sales(select) for name, select in MORE_SALES.items()})
+QUERIES.update({name: _campaign(select) for name, select in MORE_CAMPAIGN.items()})
+QUERIES.update({name: _both(select) for name, select in BOTH.items()})
