@@ -95,13 +95,14 @@ fact_sales AS (
 dim_customers AS (
   SELECT customer_id, first_name, last_name, email, city, country, signup_date, segment FROM (
     SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date DESC, order_id DESC) AS rn
-    FROM clean_orders) WHERE rn = 1
+    FROM clean_orders WHERE customer_id IS NOT NULL) WHERE rn = 1
 ),
 dim_products AS (
   SELECT product_id, product_name, category, unit_price FROM (
     SELECT i.*, row_number() OVER (PARTITION BY i.product_id
                                    ORDER BY o.order_date DESC, i.order_id DESC, i.order_item_id DESC) AS rn
-    FROM clean_order_items i JOIN clean_orders o ON i.order_id = o.order_id) WHERE rn = 1
+    FROM clean_order_items i JOIN clean_orders o ON i.order_id = o.order_id WHERE i.product_id IS NOT NULL)
+  WHERE rn = 1
 ),
 dim_date AS (
   SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, d AS full_date, CAST(year(d) AS INTEGER) AS year,

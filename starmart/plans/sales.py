@@ -85,16 +85,18 @@ CUSTOMER_ATTRS = ("first_name", "last_name", "email", "city", "country", "signup
 
 def dim_customers(orders: DataFrame) -> DataFrame:
     """One row per customer with the attributes of the latest order (any status);
-    ties on order_date go to the greatest order_id as text."""
-    latest = orders.groupBy("customer_id").agg(
+    ties on order_date go to the greatest order_id as text. The key is never
+    NULL: orders without a customer id add no row."""
+    latest = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.max(F.struct("order_date", "order_id", *CUSTOMER_ATTRS)).alias("_w"))
     return latest.select("customer_id", *[F.col(f"_w.{a}").alias(a) for a in CUSTOMER_ATTRS])
 
 
 def dim_products(items: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per product sold on a known order: name, category and price from
-    the line of its latest order (ties: greatest order_id, then order_item_id)."""
-    lines = items.join(orders.select("order_id", "order_date"), "order_id", "inner")
+    the line of its latest order (ties: greatest order_id, then order_item_id).
+    The key is never NULL: lines without a product id add no row."""
+    lines = items.where(F.col("product_id").isNotNull()).join(orders.select("order_id", "order_date"), "order_id", "inner")
     latest = lines.groupBy("product_id").agg(
         F.max(F.struct("order_date", "order_id", "order_item_id", "product_name", "category",
                        "unit_price")).alias("_w"))
