@@ -35,14 +35,18 @@ class LatestRowStore:
         self.key_field = key_field
         self.fields = list(fields)
         self.clean = clean
+        self._log_rows: list | None = None
 
     def _log(self) -> list:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log").collect()
-        except Exception as err:  # no log yet: nothing applied
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
+        """Applied versions (one small row each), read once and kept until the next apply."""
+        if self._log_rows is None:
+            try:
+                self._log_rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log").collect()
+            except Exception as err:  # no log yet: nothing applied
+                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                    raise
+                self._log_rows = []
+        return self._log_rows
 
     def version(self) -> int:
         return max((r.version for r in self._log()), default=0)
@@ -68,10 +72,11 @@ class LatestRowStore:
     def key(self) -> Column:
         return F.trim(F.col(self.key_field))
 
-    def apply(self, rows: DataFrame, version: int | None = None) -> bool:
+    def apply(self, rows: DataFrame, version: int | None = None, through: datetime | None = None) -> bool:
         """Merge ``rows`` (raw fields and loaded_at) as the given (or next) version.
 
-        Returns False, doing nothing, when that version was already applied.
+        ``through`` is the last load time the rows cover (computed when not
+        given). Returns False, doing nothing, when that version was already applied.
         """
         current = self.version()
         target = current + 1 if version is None else version
@@ -82,8 +87,10 @@ class LatestRowStore:
         merged = batch if prev is None else prev.unionByName(batch)
         latest = latest_per_key(merged, self.key(), "_key", [LOADED_AT, *self.fields]).drop("_key")
         latest.write.mode("overwrite").parquet(f"{self.path}/v={target}")
-        through = rows.agg(F.max(LOADED_AT)).first()[0]
+        if through is None:
+            through = rows.agg(F.max(LOADED_AT)).first()[0]
         self.spark.createDataFrame([(target, through)], LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/_log")
+        self._log_rows = None
         return True
 
 
@@ -107,5 +114,5 @@ def merge_loads(store: LatestRowStore, raw: DataFrame, groups: int = 4) -> DataF
     """Apply every load of ``raw`` newer than the store's last applied load, in
     ascending order of load time, then return the stored clean table."""
     for lo, hi in pending_load_groups(raw, store.applied_through(), groups):
-        store.apply(raw.where((F.col(LOADED_AT) >= F.lit(lo)) & (F.col(LOADED_AT) <= F.lit(hi))))
+        store.apply(raw.where((F.col(LOADED_AT) >= F.lit(lo)) & (F.col(LOADED_AT) <= F.lit(hi))), through=hi)
     return store.current()
