@@ -15,6 +15,7 @@ from ..functions.bands import age_band, duration_band, outcome_label
 from ..functions.numeric import half_up_ratio, money_ratio, safe_fraction
 from ..functions.parsing import parse_decimal, parse_whole
 from ..functions.text import binary_flag, relabel_token, token_equals
+from ..operators.cleaning import seconds_to_minutes, split_sentinel
 from ..operators.dedup import collapse_identical
 from ..operators.numbering import dense_number, tile_of
 from ..sources.tables import CONTACT_FIELDS, LOADED_AT
@@ -57,6 +58,7 @@ def type_contacts(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Recode and type the 21 raw contact fields (no trimming, no row dropped)."""
     c = F.col
     pdays = parse_whole(c("pdays"), trim=False)
+    new_client, days_since = split_sentinel(pdays, labels.NEVER_CONTACTED)
     return raw.select(
         *[c(k) for k in keep],
         parse_whole(c("age"), trim=False, low=0, high=255).alias("edad"),
@@ -67,8 +69,8 @@ def type_contacts(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         parse_whole(c("duration"), long=True, trim=False).alias("duracion_segundos"),
         parse_whole(c("campaign"), trim=False).alias("campana_actual_contactos"),
         pdays.alias("pdays_original"),
-        F.when(pdays == labels.NEVER_CONTACTED, 1).otherwise(0).alias("es_cliente_nuevo"),
-        F.when(pdays != labels.NEVER_CONTACTED, pdays).alias("dias_desde_ultimo_contacto"),
+        new_client.alias("es_cliente_nuevo"),
+        days_since.alias("dias_desde_ultimo_contacto"),
         parse_whole(c("previous"), trim=False).alias("contactos_previos"),
         c("poutcome").alias("resultado_campana_anterior"),
         *[parse_decimal(c(r), p, s, signed=True, trim=False).alias(name) for r, name, p, s in INDICATORS],
@@ -130,7 +132,7 @@ def fact_contacts(contacts: DataFrame, profiles: DataFrame, campaigns: DataFrame
               .join(months.alias("m"), F.lower(F.rtrim(F.col("k.mes"))) == F.col("m.mes"), "inner"))
     return joined.select(
         "k.contacto_id", "p.cliente_id", "c.campana_id", "x.contexto_id", "m.fecha_id", "k.duracion_segundos",
-        half_up_ratio(F.col("k.duracion_segundos"), F.lit(60), 2, precision=6).alias("duracion_minutos"),
+        seconds_to_minutes(F.col("k.duracion_segundos")).alias("duracion_minutos"),
         "k.campana_actual_contactos", "k.contactos_previos", "k.es_cliente_nuevo",
         F.col("k.dias_desde_ultimo_contacto").alias("dias_ultimo_contacto"), "k.es_conversion")
 

@@ -217,3 +217,95 @@ def campaign_measures_by_slicer(view: DataFrame) -> DataFrame:
     return joined.select("grouping_mask", *CAMPAIGN_SLICERS, "contact_count", "conversion_count",
                          "conversion_rate", "avg_call_minutes",
                          F.coalesce("prior_success_rate", F.lit(0.0)).alias("prior_success_rate"))
+
+
+# ---------------------------------------------------------------- measures under slicers
+
+class Measure:
+    """An aggregate Column plus the slicer columns whose filters it replaces
+    (its own condition on that column wins, like a report measure that fixes
+    a filter)."""
+
+    def __init__(self, expr: Column, overrides: tuple[str, ...] = ()):
+        self.expr = expr
+        self.overrides = tuple(overrides)
+
+
+def order_count() -> Column:
+    """Distinct orders among the rows."""
+    return F.countDistinct("order_id")
+
+
+def report_aov() -> Column:
+    """Net revenue of all statuses per distinct order, unrounded; NULL without orders."""
+    return safe_fraction(F.sum("net_revenue"), F.countDistinct("order_id"))
+
+
+def cancellation_share() -> Column:
+    """Distinct invalid orders over distinct orders; 0 when none is invalid."""
+    invalid = F.countDistinct(F.when(F.col("is_valid_sale") == 0, F.col("order_id")))
+    return safe_fraction(invalid, F.countDistinct("order_id"))
+
+
+def contact_count() -> Column:
+    return F.count(F.lit(1))
+
+
+def conversion_count() -> Column:
+    return F.coalesce(F.sum("es_conversion"), F.lit(0))
+
+
+def conversion_rate() -> Column:
+    return rate(conversion_count(), contact_count())
+
+
+def avg_call_minutes() -> Column:
+    return _avg_minutes()
+
+
+def prior_success_rate() -> Measure:
+    """Conversion rate among contacts whose previous outcome was a success; it
+    replaces any filter on the previous outcome."""
+    return Measure(_prior_success_rate(), overrides=("resultado_campana_anterior",))
+
+
+SALES_MEASURES = {"net_revenue": net_revenue, "order_count": order_count, "avg_order_value": report_aov,
+                  "cancellation_share": cancellation_share}
+CAMPAIGN_MEASURES = {"contact_count": contact_count, "conversion_count": conversion_count,
+                     "conversion_rate": conversion_rate, "avg_call_minutes": avg_call_minutes,
+                     "prior_success_rate": prior_success_rate}
+
+
+def _filtered(view: DataFrame, filters: dict[str, list], skip: tuple[str, ...] = ()) -> DataFrame:
+    for col, values in filters.items():
+        if col not in skip:
+            view = view.where(F.col(col).isin(list(values)))
+    return view
+
+
+def evaluate(view: DataFrame, measures: dict, by: tuple[str, ...] | list[str] = (),
+             filters: dict[str, list] | None = None) -> DataFrame:
+    """Recompute ``measures`` (name -> Column or Measure) per ``by`` group under
+    slicer ``filters`` (column -> allowed values).
+
+    Every measure is computed from the rows of its group; a Measure that
+    overrides a slicer is computed without that filter and without grouping
+    on that column, then joined back to its groups.
+    """
+    filters = filters or {}
+    by = list(by)
+    plain = {n: m for n, m in measures.items() if not isinstance(m, Measure)}
+    special = {n: m for n, m in measures.items() if isinstance(m, Measure)}
+    base = _filtered(view, filters)
+    out = base.groupBy(*by).agg(*[m.alias(n) for n, m in plain.items()]) if plain else base.select(*by).distinct()
+    for name, m in special.items():
+        keys = [c for c in by if c not in m.overrides]
+        part = _filtered(view, filters, m.overrides).groupBy(*keys).agg(m.expr.alias(name))
+        if keys:
+            cond = [out[k].eqNullSafe(part[k]) for k in keys]
+            out = out.join(part, cond, "left").select(out["*"], part[name])
+        else:
+            out = out.crossJoin(part)
+        if m.overrides == ("resultado_campana_anterior",):
+            out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0.0)))
+    return out.select(*by, *measures.keys())

@@ -14,7 +14,8 @@ from ..functions.bands import is_valid_sale
 from ..functions.calendar import date_key, english_month_name, english_weekday_name, year_month
 from ..functions.numeric import half_up_ratio, money_ratio
 from ..functions.parsing import parse_decimal, parse_percent, parse_whole, parse_ymd_date
-from ..functions.text import fill_blank, impute_email, is_blank, lower_trim, sentence_case, upper_trim
+from ..functions.text import fill_blank, impute_email, lower_trim, sentence_case, upper_trim
+from ..operators.cleaning import keep_positive, require_keys
 from ..operators.dedup import latest_per_key
 from ..operators.ranking import dense_rank_top, dense_rank_top_per_group, running_growth
 from ..sources.tables import ITEM_FIELDS, LOADED_AT, ORDER_FIELDS
@@ -35,8 +36,7 @@ def clean_orders(stg: DataFrame) -> DataFrame:
     Deduplication comes first: if the winning copy of an order has no valid
     order_date the order is dropped, even when an older copy had one.
     """
-    latest = latest_per_key(stg.where(~is_blank(F.col("order_id"))), F.trim("order_id"), "_key",
-                            [LOADED_AT, *ORDER_FIELDS])
+    latest = latest_per_key(require_keys(stg, ["order_id"]), F.trim("order_id"), "_key", [LOADED_AT, *ORDER_FIELDS])
     dated = latest.withColumn("_order_date", parse_ymd_date(F.col("order_date"))).where(
         F.col("_order_date").isNotNull())
     c = F.col
@@ -63,10 +63,10 @@ def clean_order_items(stg: DataFrame) -> DataFrame:
     positive whole number, are dropped. Bad prices become 0.00 and the line is
     kept. Lines of unknown orders stay until the fact join.
     """
-    latest = latest_per_key(stg.where(~is_blank(F.col("order_item_id"))), F.trim("order_item_id"), "_key",
+    latest = latest_per_key(require_keys(stg, ["order_item_id"]), F.trim("order_item_id"), "_key",
                             [LOADED_AT, *ITEM_FIELDS])
     c = F.col
-    typed = latest.where(~is_blank(c("order_id"))).select(
+    typed = require_keys(latest, ["order_id"]).select(
         c("_key").alias("order_item_id"),
         F.trim("order_id").alias("order_id"),
         F.trim("product_id").alias("product_id"),
@@ -75,7 +75,7 @@ def clean_order_items(stg: DataFrame) -> DataFrame:
         parse_whole(c("quantity"), signed=True, default=0).alias("quantity"),
         parse_decimal(c("unit_price"), 10, 2, default="0.00").alias("unit_price"),
     )
-    return typed.where(c("quantity") > 0)
+    return keep_positive(typed, "quantity")
 
 
 # ---------------------------------------------------------------- dimensions

@@ -42,3 +42,8 @@ def read_csv_text(spark: SparkSession, path: str, columns) -> DataFrame:
             .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8")
             .csv(path))
+
+
+def preview(df: DataFrame, n: int = 10, order_by=None) -> DataFrame:
+    """The first ``n`` rows; give ``order_by`` for rows that repeat from run to run."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

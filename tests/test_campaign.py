@@ -87,3 +87,19 @@ def test_empty_matrix_cells_are_null(spark):
     _, _, view = build(spark, [contact(duration="30", y="yes"), contact(duration="30", y="no")])
     row = reports.contact_effort_matrix(view).first()
     assert row.lt_1_min == 0.5 and row.min_10_plus is None
+
+
+def test_evaluate_measures_under_slicers(spark):
+    rows = [contact(poutcome="success", y="yes", marital="single"), contact(poutcome="success", y="no", marital="married"),
+            contact(poutcome="failure", y="yes", marital="single"), contact(poutcome="nonexistent", y="no", marital="single")]
+    _, _, view = build(spark, rows)
+    measures = {name: make() for name, make in reports.CAMPAIGN_MEASURES.items()}
+    got = reports.evaluate(view, measures, by=["estado_civil"],
+                           filters={"resultado_campana_anterior": ["failure", "nonexistent"]})
+    single = got.where("estado_civil = 'single'").first()
+    assert (single.contact_count, single.conversion_count, single.conversion_rate) == (2, 1, 0.5)
+    # the prior-success rate ignores the previous-outcome slicer
+    assert single.prior_success_rate == 1.0
+    assert got.where("estado_civil = 'married'").count() == 0
+    empty = reports.evaluate(view, {"conversion_rate": reports.conversion_rate()}, filters={"mes": ["dec"]})
+    assert empty.count() == 1 and empty.first().conversion_rate == 0.0

@@ -83,3 +83,28 @@ def test_customer_kpis_export(spark, data_root):
     back = job("export_customer_kpis_csv")(spark, d)
     fmt = sorted(tuple(None if v is None or str(v) == "" else str(v) for v in r) for r in src.collect())
     assert sorted(tuple(r) for r in back.collect()) == fmt
+
+
+def test_csv_files_load_by_position(spark, scratch):
+    # made-up delivered files: CRLF endings, quoted fields, dotted header names, empty fields
+    import os
+    from starmart.sources.csv_files import load_campaign_csv, load_orders_csv
+    os.makedirs(f"{scratch}/files")
+    with open(f"{scratch}/files/orders_0001.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write(",".join(["order_id", "customer_id", "first_name", "last_name", "email", "city", "country",
+                           "signup_date", "segment", "order_date", "status", "discount_pct"]) + "\r\n")
+        fh.write('1, 7,"Ana, Maria",O\'Neil,,Lima,Peru,2024-01-01,"",2024-01-02,completed,15%\r\n')
+    rows = load_orders_csv(spark, f"{scratch}/files/orders_0001.csv").collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.customer_id, r.first_name, r.last_name, r.email, r.segment, r.discount_pct) == (
+        " 7", "Ana, Maria", "O'Neil", "", "", "15%")
+    header = "age;job;marital;education;default;housing;loan;contact;month;day_of_week;duration;campaign;pdays;" \
+             "previous;poutcome;emp.var.rate;cons.price.idx;cons.conf.idx;euribor3m;nr.employed;y"
+    with open(f"{scratch}/files/contacts_0001.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write(header + "\r\n")
+        fh.write('56;"housemaid";"married";"basic.4y";"no";"no";"no";"telephone";"may";"mon";261;1;999;0;'
+                 '"nonexistent";1.1;93.994;-36.4;4.857;5191;"no"\r\n')
+    c = load_campaign_csv(spark, f"{scratch}/files/contacts_0001.csv").first()
+    assert (c.age, c.job, c.default_credito, c.emp_var_rate, c.nr_employed, c.y) == (
+        "56", "housemaid", "no", "1.1", "5191", "no")

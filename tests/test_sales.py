@@ -142,3 +142,22 @@ def test_slicer_measures_are_recomputed(spark):
     home = rows[(27, "Home")]
     assert (home.order_count, home.net_revenue, home.avg_order_value) == (2, Decimal("40.00"), 20.0)
     assert len(reports.sales_measures_by_slicer(view).select("grouping_mask").distinct().collect()) == 32
+
+
+def test_evaluate_sales_measures(spark):
+    orders, items = frames(spark, [order("1", status="cancelled", segment="Basic"), order("2", segment="Basic"),
+                                   order("3", customer_id="2", segment="Premium")],
+                           [item("a", "1"), item("b", "2", price="30.00"), item("c", "2", price="20.00"),
+                            item("d", "3", price="5.00")])
+    _, _, _, _, view = _warehouse(spark, orders, items)
+    measures = {name: make() for name, make in reports.SALES_MEASURES.items()}
+    got = {r.segment: r for r in reports.evaluate(view, measures, by=["segment"]).collect()}
+    assert set(got) == {"Basic", "Premium"}
+    # customer 1's latest segment is Basic; customer 2 is Premium
+    assert (got["Basic"].order_count, got["Basic"].net_revenue, got["Basic"].cancellation_share) == (
+        2, Decimal("60.00"), 0.5)
+    assert got["Basic"].avg_order_value == 30.0
+    completed = reports.evaluate(view, measures, filters={"status": ["completed"]}).first()
+    assert (completed.order_count, completed.cancellation_share) == (2, 0.0)
+    nothing = reports.evaluate(view, measures, filters={"status": ["returned"]}).first()
+    assert nothing.order_count == 0 and nothing.avg_order_value is None
