@@ -83,3 +83,8 @@ def top_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duration_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaign.duration_by_outcome(_view(spark, tables_dir))
+
+
+def contact_fatigue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversion per number of campaign contacts, with cumulative totals."""
+    return campaign.contact_fatigue(_view(spark, tables_dir))

@@ -87,3 +87,13 @@ def monthly_growth_by_category(spark: SparkSession, tables_dir: str) -> DataFram
 
 def status_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.status_mix_by_month(sales_warehouse(spark, tables_dir).fact_sales())
+
+
+def repeat_purchase_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per first-order month who ordered again within 30, 60 and 90 days."""
+    return sales.repeat_purchase_by_cohort(sales_warehouse(spark, tables_dir).clean_orders())
+
+
+def product_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and latest delivered unit price per product, and the change."""
+    return sales.product_price_drift(sales_warehouse(spark, tables_dir).fact_sales())

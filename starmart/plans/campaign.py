@@ -225,3 +225,19 @@ def rate(conversions: Column, contacts: Column) -> Column:
 
 def is_prior_success(c: Column) -> Column:
     return token_equals(c, "success")
+
+
+def contact_fatigue(view: DataFrame) -> DataFrame:
+    """Conversion per number of contacts in the campaign, with the cumulative
+    contacts, conversions and rate of all contacts reached at most that many
+    times. Contact counts are few, so the running sums use a plain window."""
+    per = view.where(F.col("campana_actual_contactos").isNotNull()).groupBy("campana_actual_contactos").agg(
+        *conversion_triple())
+    running = Window.orderBy("campana_actual_contactos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum_contacts = F.sum("total_contactos").over(running)
+    cum_conversions = F.sum("total_conversiones").over(running)
+    return per.select(
+        "campana_actual_contactos", "total_contactos", "total_conversiones", "tasa_conversion_pct",
+        cum_contacts.cast("long").alias("cumulative_contactos"),
+        cum_conversions.cast("long").alias("cumulative_conversiones"),
+        half_up_ratio(cum_conversions, cum_contacts, 2, times=100, precision=5).alias("cumulative_tasa_pct"))

@@ -594,3 +594,45 @@ BOTH = {
 QUERIES.update({name: _sales(select) for name, select in MORE_SALES.items()})
 QUERIES.update({name: _campaign(select) for name, select in MORE_CAMPAIGN.items()})
 QUERIES.update({name: _both(select) for name, select in BOTH.items()})
+
+
+ADDED_SALES = {
+    "repeat_purchase_by_cohort": f"""
+SELECT strftime(f.first_order_date, '%Y-%m') AS cohort_month, CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE n.next_order_date - f.first_order_date <= 30) AS BIGINT) AS repeat_30d,
+       CAST(count(*) FILTER (WHERE n.next_order_date - f.first_order_date <= 60) AS BIGINT) AS repeat_60d,
+       CAST(count(*) FILTER (WHERE n.next_order_date - f.first_order_date <= 90) AS BIGINT) AS repeat_90d,
+       {ratio("count(*) FILTER (WHERE n.next_order_date - f.first_order_date <= 90)", "count(*)", 2, 100, 5)}
+         AS repeat_90d_pct
+FROM (SELECT customer_id, min(order_date) AS first_order_date FROM clean_orders
+      WHERE status NOT IN {INVALID} AND customer_id IS NOT NULL GROUP BY 1) f
+LEFT JOIN (SELECT o.customer_id, min(o.order_date) AS next_order_date
+           FROM clean_orders o JOIN (SELECT customer_id, min(order_date) AS d FROM clean_orders
+                                     WHERE status NOT IN {INVALID} GROUP BY 1) m
+             ON o.customer_id = m.customer_id AND o.order_date > m.d
+           WHERE o.status NOT IN {INVALID} GROUP BY 1) n ON f.customer_id = n.customer_id
+GROUP BY 1""",
+    "product_price_drift": f"""
+SELECT product_id, lines, first_order_date, first_price, latest_order_date, latest_price,
+       CAST(latest_price - first_price AS DECIMAL(11,2)) AS price_change,
+       {ratio("(latest_price - first_price) * 100", "first_price * 100", 2, 100, 12)} AS price_change_pct
+FROM (SELECT product_id, CAST(count(*) AS BIGINT) AS lines,
+             arg_min(order_date, (order_date, order_id, order_item_id)) AS first_order_date,
+             arg_min(unit_price, (order_date, order_id, order_item_id)) AS first_price,
+             arg_max(order_date, (order_date, order_id, order_item_id)) AS latest_order_date,
+             arg_max(unit_price, (order_date, order_id, order_item_id)) AS latest_price
+      FROM fact_sales WHERE product_id IS NOT NULL GROUP BY 1)""",
+}
+
+ADDED_CAMPAIGN = {
+    "contact_fatigue": f"""
+SELECT campana_actual_contactos, total_contactos, total_conversiones, tasa_conversion_pct,
+       CAST(cc AS BIGINT) AS cumulative_contactos, CAST(cv AS BIGINT) AS cumulative_conversiones,
+       {ratio("cv", "cc", 2, 100, 5)} AS cumulative_tasa_pct
+FROM (SELECT *, sum(total_contactos) OVER (ORDER BY campana_actual_contactos ROWS UNBOUNDED PRECEDING) AS cc,
+             sum(total_conversiones) OVER (ORDER BY campana_actual_contactos ROWS UNBOUNDED PRECEDING) AS cv
+      FROM ({_by("campana_actual_contactos")} HAVING campana_actual_contactos IS NOT NULL))""",
+}
+
+QUERIES.update({name: _sales(select) for name, select in ADDED_SALES.items()})
+QUERIES.update({name: _campaign(select) for name, select in ADDED_CAMPAIGN.items()})

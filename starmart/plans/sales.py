@@ -12,7 +12,7 @@ from pyspark.sql.types import DecimalType
 from ..functions import labels
 from ..functions.bands import is_valid_sale
 from ..functions.calendar import date_key, english_month_name, english_weekday_name, year_month
-from ..functions.numeric import half_up_ratio, money_ratio
+from ..functions.numeric import cents, half_up_ratio, money_ratio
 from ..functions.parsing import parse_decimal, parse_percent, parse_whole, parse_ymd_date
 from ..functions.text import fill_blank, impute_email, lower_trim, sentence_case, upper_trim
 from ..operators.cleaning import keep_positive, require_keys
@@ -285,3 +285,41 @@ def status_mix_by_month(fact: DataFrame) -> DataFrame:
     return per_status.join(per_month, "sales_month").select(
         "sales_month", "status", "orders", "net_revenue",
         half_up_ratio(F.col("_bad"), F.col("_all"), 2, times=100, precision=5).alias("month_cancellation_pct"))
+
+
+# ---------------------------------------------------------------- retention and pricing
+
+def repeat_purchase_by_cohort(orders: DataFrame, windows: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
+    """Per month of a customer's first valid order: customers, and how many placed
+    another valid order on a later day within each window of days.
+
+    Both steps are per-customer aggregates (map-side partial); the second joins
+    the valid orders with each customer's first date on the customer key.
+    """
+    valid = _valid(orders).where(F.col("customer_id").isNotNull()).select("customer_id", "order_date")
+    first = valid.groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
+    later = (valid.join(first, "customer_id").where(F.col("order_date") > F.col("first_order_date"))
+             .groupBy("customer_id").agg(F.min("order_date").alias("next_order_date")))
+    gap = F.datediff("next_order_date", "first_order_date")
+    per = first.join(later, "customer_id", "left").withColumn("_gap", gap)
+    counts = [F.count(F.when(F.col("_gap") <= w, F.lit(1))).cast("long").alias(f"repeat_{w}d") for w in windows]
+    out = per.groupBy(year_month(F.col("first_order_date")).alias("cohort_month")).agg(
+        F.count(F.lit(1)).cast("long").alias("customers"), *counts)
+    last = windows[-1]
+    return out.withColumn(f"repeat_{last}d_pct",
+                          half_up_ratio(F.col(f"repeat_{last}d"), F.col("customers"), 2, times=100, precision=5))
+
+
+def product_price_drift(fact: DataFrame) -> DataFrame:
+    """Per product: unit price on its first and on its latest order line (by
+    order date, then order id and line id), the change and the change in
+    percent of the first price (half up to 2 places, NULL when it was 0)."""
+    line = F.struct("order_date", "order_id", "order_item_id", "unit_price")
+    per = fact.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.count(F.lit(1)).cast("long").alias("lines"), F.min(line).alias("_first"), F.max(line).alias("_last"))
+    first, last = F.col("_first.unit_price"), F.col("_last.unit_price")
+    return per.select(
+        "product_id", "lines", F.col("_first.order_date").alias("first_order_date"), first.alias("first_price"),
+        F.col("_last.order_date").alias("latest_order_date"), last.alias("latest_price"),
+        (last - first).cast("decimal(11,2)").alias("price_change"),
+        half_up_ratio(cents(last - first), cents(first), 2, times=100, precision=12).alias("price_change_pct"))
