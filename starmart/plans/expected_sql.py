@@ -1,5 +1,6 @@
-"""DuckDB SQL stating what jobs return, over the raw tables registered as views
-under their names (raw_orders, raw_order_items, raw_contacts).
+"""DuckDB SQL stating the expected result of jobs, over the raw tables
+registered as views under their names (raw_orders, raw_order_items,
+raw_contacts).
 
 It is written independently of the Spark code, as one chain of CTEs per
 warehouse, and the tests compare the jobs with it. Ties are broken exactly as

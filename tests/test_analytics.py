@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from jobs_by_name import job
-from starmart.plans import reference_sql as R
+from starmart.plans import expected_sql as R
 
 
 @pytest.fixture(scope="module")

@@ -85,7 +85,7 @@ def test_split_fields_odd_lines(spark):
     assert got[6] == (True, [""])
 
 
-def test_key_and_reference_checks(spark):
+def test_key_and_foreign_key_checks(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "k string")
     row = key_violations(df, "t", "k").first()
     assert (row.null_keys, row.duplicate_key_rows) == (1, 2)
