@@ -1,13 +1,14 @@
 """Incremental upserts: apply loads to a stored table, latest load winning.
 
 The store keeps, per key, the winning raw row (greatest load time, then the
-raw fields as binary text) in numbered versions, plus a log of applied
-versions with the last load time they cover. Applying loads merges them with
-the stored winners and writes the next version; the clean table is derived
-from the winners, so a key whose newest copy fails validation disappears, and
-an older copy can never replace a newer one. Applying the same version twice,
-or resuming after a stop, changes nothing: a version is only logged after its
-data is written, and logged versions are skipped.
+raw fields as binary text), hash-bucketed by key. Applying a batch reads only
+the buckets its keys fall in, merges, and replaces just those buckets with a
+dynamic partition overwrite, so the work follows the batch, not the whole
+table. The clean table is derived from the winners: a key whose newest copy
+fails validation disappears, and an older copy can never replace a newer one.
+A log records each applied version with the last load time it covers; logged
+versions are skipped, and replaying a half-applied batch is harmless because
+keeping the greatest row is idempotent.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from ..operators.dedup import latest_per_key
 from ..functions.text import is_blank
+from ..operators.dedup import latest_per_key
 from ..sources.tables import LOADED_AT
 
 LOG_SCHEMA = StructType([StructField("version", LongType(), False),
@@ -29,12 +30,13 @@ class LatestRowStore:
     """A stored latest-row-per-key table under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, key_field: str, fields: Sequence[str],
-                 clean: Callable[[DataFrame], DataFrame]):
+                 clean: Callable[[DataFrame], DataFrame], buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key_field = key_field
         self.fields = list(fields)
         self.clean = clean
+        self.buckets = buckets
         self._log_rows: list | None = None
 
     def _log(self) -> list:
@@ -55,9 +57,19 @@ class LatestRowStore:
         marks = [r.applied_through for r in self._log() if r.applied_through is not None]
         return max(marks, default=None)
 
+    def _data(self) -> DataFrame | None:
+        if not self.version():
+            return None
+        try:
+            return self.spark.read.parquet(f"{self.path}/data")
+        except Exception as err:  # versions so far held no rows
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            return None
+
     def winners(self) -> DataFrame | None:
-        v = self.version()
-        return self.spark.read.parquet(f"{self.path}/v={v}") if v else None
+        data = self._data()
+        return None if data is None else data.drop("bucket")
 
     def current(self) -> DataFrame:
         """The clean table of the latest version (empty before the first load)."""
@@ -72,6 +84,9 @@ class LatestRowStore:
     def key(self) -> Column:
         return F.trim(F.col(self.key_field))
 
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key()), F.lit(self.buckets)).cast("int")
+
     def apply(self, rows: DataFrame, version: int | None = None, through: datetime | None = None) -> bool:
         """Merge ``rows`` (raw fields and loaded_at) as the given (or next) version.
 
@@ -82,11 +97,19 @@ class LatestRowStore:
         target = current + 1 if version is None else version
         if target <= current:
             return False
-        batch = rows.select(*self.fields, LOADED_AT).where(~is_blank(F.col(self.key_field)))
-        prev = self.winners()
-        merged = batch if prev is None else prev.unionByName(batch)
-        latest = latest_per_key(merged, self.key(), "_key", [LOADED_AT, *self.fields]).drop("_key")
-        latest.write.mode("overwrite").parquet(f"{self.path}/v={target}")
+        batch = (rows.select(*self.fields, LOADED_AT).where(~is_blank(F.col(self.key_field)))
+                 .withColumn("bucket", self.bucket()))
+        order = [LOADED_AT, *self.fields]
+        batch = latest_per_key(batch, self.key(), "_key", order).drop("_key")
+        touched = [r[0] for r in batch.select("bucket").distinct().collect()]  # at most `buckets` values
+        if touched:
+            data = self._data()
+            merged = batch if data is None else data.where(F.col("bucket").isin(touched)).unionByName(batch)
+            latest = latest_per_key(merged, self.key(), "_key", order).drop("_key")
+            staging = f"{self.path}/staging/v={target}"
+            latest.write.mode("overwrite").parquet(staging)
+            (self.spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket").parquet(f"{self.path}/data"))
         if through is None:
             through = rows.agg(F.max(LOADED_AT)).first()[0]
         self.spark.createDataFrame([(target, through)], LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/_log")
