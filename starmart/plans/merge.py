@@ -1,7 +1,7 @@
 """Incremental upserts: apply loads to a stored table, latest load winning.
 
 The store keeps, per key, the winning raw row (greatest load time, then the
-raw fields as binary text), hash-bucketed by key. Applying a batch reads only
+raw fields as binary text), hash-bucketed by key (one file per bucket). Applying a batch reads only
 the buckets its keys fall in, merges, and replaces just those buckets with a
 dynamic partition overwrite, so the work follows the batch, not the whole
 table. The clean table is derived from the winners: a key whose newest copy
@@ -30,13 +30,14 @@ class LatestRowStore:
     """A stored latest-row-per-key table under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, key_field: str, fields: Sequence[str],
-                 clean: Callable[[DataFrame], DataFrame], buckets: int = 64):
+                 clean: Callable[[DataFrame], DataFrame], buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key_field = key_field
         self.fields = list(fields)
         self.clean = clean
-        self.buckets = buckets
+        # one bucket per shuffle partition unless told otherwise: sized with the cluster
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._log_rows: list | None = None
 
     def _log(self) -> list:
@@ -99,17 +100,16 @@ class LatestRowStore:
             return False
         batch = (rows.select(*self.fields, LOADED_AT).where(~is_blank(F.col(self.key_field)))
                  .withColumn("bucket", self.bucket()))
-        order = [LOADED_AT, *self.fields]
-        batch = latest_per_key(batch, self.key(), "_key", order).drop("_key")
         touched = [r[0] for r in batch.select("bucket").distinct().collect()]  # at most `buckets` values
+        order = [LOADED_AT, *self.fields]
         if touched:
             data = self._data()
             merged = batch if data is None else data.where(F.col("bucket").isin(touched)).unionByName(batch)
             latest = latest_per_key(merged, self.key(), "_key", order).drop("_key")
             staging = f"{self.path}/staging/v={target}"
             latest.write.mode("overwrite").parquet(staging)
-            (self.spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(f"{self.path}/data"))
+            (self.spark.read.parquet(staging).repartition("bucket").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{self.path}/data"))
         if through is None:
             through = rows.agg(F.max(LOADED_AT)).first()[0]
         self.spark.createDataFrame([(target, through)], LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/_log")
@@ -133,7 +133,7 @@ def pending_load_groups(raw: DataFrame, after: datetime | None, groups: int) ->
     return [(chunk[0], chunk[-1]) for chunk in chunks]
 
 
-def merge_loads(store: LatestRowStore, raw: DataFrame, groups: int = 4) -> DataFrame:
+def merge_loads(store: LatestRowStore, raw: DataFrame, groups: int = 2) -> DataFrame:
     """Apply every load of ``raw`` newer than the store's last applied load, in
     ascending order of load time, then return the stored clean table."""
     for lo, hi in pending_load_groups(raw, store.applied_through(), groups):
