@@ -135,7 +135,22 @@ def pending_load_groups(raw: DataFrame, after: datetime | None, groups: int) ->
 
 def merge_loads(store: LatestRowStore, raw: DataFrame, groups: int = 2) -> DataFrame:
     """Apply every load of ``raw`` newer than the store's last applied load, in
-    ascending order of load time, then return the stored clean table."""
-    for lo, hi in pending_load_groups(raw, store.applied_through(), groups):
+    ascending order of load time, and write the clean table of the result
+    (``<store>/clean``); returns that stored table."""
+    pending = pending_load_groups(raw, store.applied_through(), groups)
+    for lo, hi in pending:
         store.apply(raw.where((F.col(LOADED_AT) >= F.lit(lo)) & (F.col(LOADED_AT) <= F.lit(hi))), through=hi)
-    return store.current()
+    clean_path = f"{store.path}/clean"
+    if pending or not _exists(store.spark, clean_path):
+        store.current().write.mode("overwrite").parquet(clean_path)
+    return store.spark.read.parquet(clean_path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return False
+        raise
