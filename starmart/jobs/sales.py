@@ -97,3 +97,8 @@ def repeat_purchase_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame
 def product_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and latest delivered unit price per product, and the change."""
     return sales.product_price_drift(sales_warehouse(spark, tables_dir).fact_sales())
+
+
+def customer_segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per pair of first-order and latest-order segment."""
+    return sales.customer_segment_migration(sales_warehouse(spark, tables_dir).clean_orders())

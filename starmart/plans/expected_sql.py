@@ -625,6 +625,14 @@ FROM (SELECT product_id, CAST(count(*) AS BIGINT) AS lines,
       FROM fact_sales WHERE product_id IS NOT NULL GROUP BY 1)""",
 }
 
+ADDED_SALES["customer_segment_migration"] = """
+SELECT first_segment, latest_segment, CAST(count(*) AS BIGINT) AS customers,
+       CASE WHEN first_segment = latest_segment THEN 0 ELSE 1 END AS changed
+FROM (SELECT customer_id, arg_min(segment, (order_date, order_id)) AS first_segment,
+             arg_max(segment, (order_date, order_id)) AS latest_segment
+      FROM clean_orders WHERE customer_id IS NOT NULL GROUP BY 1)
+GROUP BY 1, 2"""
+
 ADDED_CAMPAIGN = {
     "contact_fatigue": f"""
 SELECT campana_actual_contactos, total_contactos, total_conversiones, tasa_conversion_pct,

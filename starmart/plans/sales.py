@@ -323,3 +323,16 @@ def product_price_drift(fact: DataFrame) -> DataFrame:
         F.col("_last.order_date").alias("latest_order_date"), last.alias("latest_price"),
         (last - first).cast("decimal(11,2)").alias("price_change"),
         half_up_ratio(cents(last - first), cents(first), 2, times=100, precision=12).alias("price_change_pct"))
+
+
+def customer_segment_migration(orders: DataFrame) -> DataFrame:
+    """Customers per (segment on their first order, segment on their latest order),
+    over all clean orders. First: earliest order date, ties smallest order id;
+    latest: as in the customer dimension. ``changed`` is 1 when they differ."""
+    line = F.struct("order_date", "order_id", "segment")
+    per = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.min(line).alias("_first"), F.max(line).alias("_last"))
+    pairs = per.groupBy(F.col("_first.segment").alias("first_segment"),
+                        F.col("_last.segment").alias("latest_segment")).agg(
+        F.count(F.lit(1)).cast("long").alias("customers"))
+    return pairs.withColumn("changed", F.when(F.col("first_segment") == F.col("latest_segment"), 0).otherwise(1))
