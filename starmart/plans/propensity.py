@@ -38,7 +38,7 @@ def propensity_pipeline() -> Pipeline:
               OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
               Imputer(inputCols=list(NUMERIC), outputCols=num, strategy="median"),
               VectorAssembler(inputCols=vec + num, outputCol="features", handleInvalid="keep"),
-              LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001,
+              LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001,
                                  standardization=True)]
     return Pipeline(stages=stages)
 
