@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import pipeline, sales
-from ..plans.merge import LatestRowStore, merge_loads
+from ..plans import pipeline
+from ..plans.merge import merge_loads, order_lines_store, orders_store
 from ..plans.warehouse import campaign_warehouse, sales_warehouse
 from ..sources import tables
 
@@ -40,14 +40,6 @@ def contact_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.load_delivered_files(tables.feed_lines(spark, tables_dir), "contacts", base, pipeline.run_start())
 
 
-def orders_store(spark: SparkSession, path: str) -> LatestRowStore:
-    return LatestRowStore(spark, path, "order_id", tables.ORDER_FIELDS, sales.clean_orders)
-
-
-def order_lines_store(spark: SparkSession, path: str) -> LatestRowStore:
-    return LatestRowStore(spark, path, "order_item_id", tables.ITEM_FIELDS, sales.clean_order_items)
-
-
 def orders_delivery_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply order loads in ascending load time to the stored clean order table."""
     store = orders_store(spark, sales_warehouse(spark, tables_dir).path("merged_clean_orders"))

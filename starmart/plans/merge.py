@@ -20,7 +20,8 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from ..functions.text import is_blank
 from ..operators.dedup import latest_per_key
-from ..sources.tables import LOADED_AT
+from ..sources.tables import ITEM_FIELDS, LOADED_AT, ORDER_FIELDS
+from . import sales
 
 LOG_SCHEMA = StructType([StructField("version", LongType(), False),
                          StructField("applied_through", TimestampType(), True)])
@@ -154,3 +155,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return False
         raise
+
+
+def orders_store(spark: SparkSession, path: str) -> LatestRowStore:
+    """The stored clean order table: latest order row per trimmed order_id."""
+    return LatestRowStore(spark, path, "order_id", ORDER_FIELDS, sales.clean_orders)
+
+
+def order_lines_store(spark: SparkSession, path: str) -> LatestRowStore:
+    """The stored clean order-line table: latest line row per trimmed order_item_id."""
+    return LatestRowStore(spark, path, "order_item_id", ITEM_FIELDS, sales.clean_order_items)

@@ -140,3 +140,12 @@ def export_and_read_back(df: DataFrame, path: str) -> DataFrame:
     """Export ``df`` as comma-separated files with a header and read the files back as text."""
     export_csv(df, path)
     return read_csv_text(df.sparkSession, path, df.columns)
+
+
+def rebuild(spark: SparkSession, pipeline: str, tables_dir: str, root: str) -> DataFrame:
+    """Rebuild the 'sales' or 'campaign' warehouse from the raw tables in
+    ``tables_dir`` into the folder ``root``; returns row counts per table."""
+    runs = {"sales": sales_rebuild, "campaign": campaign_rebuild}
+    if pipeline not in runs:
+        raise ValueError(f"unknown pipeline {pipeline!r}; choose from {sorted(runs)}")
+    return runs[pipeline](spark, tables_dir, root)

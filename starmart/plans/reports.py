@@ -52,9 +52,14 @@ def sales_cards(view: DataFrame) -> DataFrame:
     return _per_order(view).agg(*_order_measures())
 
 
-def revenue_trend(view: DataFrame) -> DataFrame:
-    """Net revenue per year, quarter, month and day, all four levels at once."""
-    sets = [["year"], ["year", "quarter"], ["year", "quarter", "month"], ["year", "quarter", "month", "order_date"]]
+TREND_LEVELS = {"year": ["year"], "quarter": ["year", "quarter"], "month": ["year", "quarter", "month"],
+                "day": ["year", "quarter", "month", "order_date"]}
+
+
+def revenue_trend(view: DataFrame, grain: str | None = None) -> DataFrame:
+    """Net revenue along the date hierarchy: one ``grain`` ('year', 'quarter',
+    'month' or 'day'), or all four levels at once (one pass with grouping sets)."""
+    sets = [TREND_LEVELS[grain]] if grain else list(TREND_LEVELS.values())
     g = view.groupingSets(sets, "year", "quarter", "month", "order_date").agg(
         net_revenue().alias("net_revenue"), F.grouping("quarter").alias("_gq"), F.grouping("month").alias("_gm"),
         F.grouping("order_date").alias("_gd"))

@@ -8,9 +8,8 @@ import pyarrow.parquet as pq
 
 from compare import canonical
 from rows import ITEM_SCHEMA, ORDER_SCHEMA, item, order
-from starmart.jobs.pipeline import order_lines_store, orders_store
 from starmart.plans import sales
-from starmart.plans.merge import merge_loads
+from starmart.plans.merge import merge_loads, order_lines_store, orders_store
 from starmart.sources.tables import ITEM_FIELDS, ORDER_FIELDS
 from starmart.streaming import jobs as live
 
