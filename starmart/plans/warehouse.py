@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import shared_root
 from ..sources import tables
-from ..sources.store import write_table
+from ..sources.store import publish_views, write_table
 from . import campaign, sales
 
 _REGISTRY: dict = {}
@@ -82,13 +82,13 @@ class SalesWarehouse(Layers):
     def sales_analysis(self) -> DataFrame:
         view = self.layer("vw_sales_analysis", lambda: sales.sales_analysis(
             self.fact_sales(), self.dim_customers(), self.dim_products(), self.dim_date()))
-        view.createOrReplaceTempView("vw_sales_analysis")
+        publish_views({"vw_sales_analysis": view})
         return view
 
     def customer_kpis(self) -> DataFrame:
         view = self.layer("vw_customer_kpis", lambda: sales.customer_kpis(
             self.dim_customers(), self.clean_orders(), self.fact_sales()))
-        view.createOrReplaceTempView("vw_customer_kpis")
+        publish_views({"vw_customer_kpis": view})
         return view
 
 
@@ -122,12 +122,12 @@ class CampaignWarehouse(Layers):
     def campaign_analysis(self) -> DataFrame:
         view = self.layer("vw_analisis_campanas", lambda: campaign.campaign_analysis(
             self.fact_contacts(), self.dim_profile(), self.dim_campaign(), self.dim_context(), self.dim_month()))
-        view.createOrReplaceTempView("vw_analisis_campanas")
+        publish_views({"vw_analisis_campanas": view})
         return view
 
     def segment_kpis(self) -> DataFrame:
         view = self.layer("vw_kpis_clientes", lambda: campaign.segment_kpis(self.campaign_analysis()))
-        view.createOrReplaceTempView("vw_kpis_clientes")
+        publish_views({"vw_kpis_clientes": view})
         return view
 
 

@@ -13,6 +13,18 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_staging(df: DataFrame, target: str, mode: str = "overwrite") -> None:
+    """Write staging rows: ``overwrite`` empties and reloads (repeatable), ``append``
+    adds a delivery to what is there (repeated appends are why cleaning dedups)."""
+    df.write.mode(mode).parquet(target)
+
+
+def publish_views(views: dict[str, DataFrame]) -> None:
+    """Create or replace named views for SQL users and report tools."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing it) and return the stored table."""
     write_table(df, path)
