@@ -18,8 +18,16 @@ SIGNED_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 def parse_ymd_date(c: Column) -> Column:
     """A real calendar date written year-month-day with '-'; month and day may lack
-    leading zeros ('2024-2-9'). Anything else, including '2024-02-30', is NULL."""
-    return F.when(c.rlike(YMD_PATTERN), F.try_to_date(c, "yyyy-M-d"))
+    leading zeros ('2024-2-9'). Anything else, including '2024-02-30', is NULL.
+
+    The parsed date must give back the written year, month and day, so the
+    result does not depend on how lenient the session's date parser is.
+    """
+    d = F.try_to_date(c, "yyyy-M-d")
+    parts = F.split(c, "-")
+    same = ((F.year(d) == parts.getItem(0).try_cast("int")) & (F.month(d) == parts.getItem(1).try_cast("int"))
+            & (F.dayofmonth(d) == parts.getItem(2).try_cast("int")))
+    return F.when(c.rlike(YMD_PATTERN) & same, d)
 
 
 def parse_percent(c: Column, precision: int = 5, scale: int = 2, default: str = "0.00") -> Column:
