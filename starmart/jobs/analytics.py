@@ -26,7 +26,7 @@ def conversion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = campaign_warehouse(spark, tables_dir)
     training, holdout = propensity.held_out(wh.campaign_analysis())
     model = propensity.train(training)
-    model.write().overwrite().save(wh.path("models/conversion_propensity"))
+    propensity.save_model(model, wh.path("models/conversion_propensity"))
     return propensity.score(model, holdout)
 
 

@@ -53,6 +53,15 @@ def score(model: PipelineModel, view: DataFrame) -> DataFrame:
     return scored.select("contacto_id", vector_to_array("probability")[1].alias("propensity"))
 
 
+def save_model(model: PipelineModel, path: str) -> None:
+    """Keep the fitted pipeline (encoders, imputer and regression) for later deliveries."""
+    model.write().overwrite().save(path)
+
+
+def load_model(path: str) -> PipelineModel:
+    return PipelineModel.load(path)
+
+
 def held_out(view: DataFrame, folds: int = 5) -> tuple[DataFrame, DataFrame]:
     """(training rows, held-out rows): every ``folds``-th contact number is held out."""
     hold = (F.col("contacto_id") % folds) == 0

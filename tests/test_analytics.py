@@ -66,3 +66,17 @@ def test_propensity_beats_prior_outcome_rule(spark, tables):
     model_auc = auc(j.propensity, j.es_conversion)
     rule_auc = auc((j.resultado_campana_anterior == "success").astype(float), j.es_conversion)
     assert model_auc >= 0.64 and model_auc >= rule_auc + 0.05
+
+
+def test_saved_model_scores_later_deliveries(spark, tables, scratch):
+    from starmart.plans import propensity
+    from starmart.plans.warehouse import campaign_warehouse
+    d, _ = tables
+    view = campaign_warehouse(spark, d).campaign_analysis()
+    training, holdout = propensity.held_out(view)
+    model = propensity.train(training.limit(2000))
+    propensity.save_model(model, f"{scratch}/model")
+    again = propensity.load_model(f"{scratch}/model")
+    a = {r.contacto_id: r.propensity for r in propensity.score(model, holdout).collect()}
+    b = {r.contacto_id: r.propensity for r in propensity.score(again, holdout).collect()}
+    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-12 for k in a)
