@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from ..functions import labels
 from ..functions.numeric import half_up_ratio
 from ..plans import campaign, sales
+from ..plans.live_revenue import MonthlyRevenueState
 from ..plans.merge import LatestRowStore
 from ..sources import tables
 from ..sources.store import write_table
@@ -46,31 +47,25 @@ def monthly_revenue_live(orders: DataFrame, lines: DataFrame, base: str) -> Data
     """Keep valid monthly net revenue current as order and line rows stream in.
 
     Both streams are unioned into one, so a single writer applies each batch
-    to the latest-order and latest-line stores and then rewrites the monthly
-    table from them: a later copy of an order that changes its status or
-    discount moves revenue between months, and late lines count when they come.
+    (see ``plans.live_revenue``): a later copy of an order that changes its
+    status or discount moves revenue between months, late lines count when they
+    come, and each batch only touches the orders it can affect.
     """
     spark = orders.sparkSession
-    order_store = LatestRowStore(spark, f"{base}/orders", "order_id", tables.ORDER_FIELDS, sales.clean_orders)
-    line_store = LatestRowStore(spark, f"{base}/lines", "order_item_id", tables.ITEM_FIELDS,
-                                sales.clean_order_items)
+    state = MonthlyRevenueState(spark, base)
     order_struct = StructType([StructField(f, StringType(), True) for f in tables.ORDER_FIELDS])
     item_struct = StructType([StructField(f, StringType(), True) for f in tables.ITEM_FIELDS])
     o = orders.select(F.lit("order").alias("kind"), F.struct(*tables.ORDER_FIELDS).alias("o"),
                       F.lit(None).cast(item_struct).alias("i"), tables.LOADED_AT)
     i = lines.select(F.lit("line").alias("kind"), F.lit(None).cast(order_struct).alias("o"),
                      F.struct(*tables.ITEM_FIELDS).alias("i"), tables.LOADED_AT)
-    monthly_path = f"{base}/monthly_revenue"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        order_store.apply(batch.where(F.col("kind") == "order").select("o.*", tables.LOADED_AT), version)
-        line_store.apply(batch.where(F.col("kind") == "line").select("i.*", tables.LOADED_AT), version)
-        write_table(sales.monthly_revenue(sales.fact_sales(line_store.current(), order_store.current())),
-                    monthly_path)
+        state.apply(batch.where(F.col("kind") == "order").select("o.*", tables.LOADED_AT),
+                    batch.where(F.col("kind") == "line").select("i.*", tables.LOADED_AT), batch_id + 1)
 
     _run(o.unionByName(i), apply, f"{base}/_checkpoint")
-    return spark.read.parquet(monthly_path)
+    return state.monthly_revenue()
 
 
 def reaches_fact(contacts: DataFrame) -> DataFrame:

@@ -73,3 +73,25 @@ def test_monthly_revenue_stream(spark, scratch):
                                     live.read_stream(spark, folder, "raw_order_items", ITEM_FIELDS),
                                     f"{scratch}/state")
     assert canonical(got.collect()) == expected
+
+
+def test_monthly_state_small_batches_with_moves_and_replays(spark, scratch):
+    from starmart.plans.live_revenue import MonthlyRevenueState
+    orders = ORDERS + [order("7", order_date="2024-05-05", loaded=3), order("7", status="cancelled", loaded=9)]
+    # line "m" first belongs to order 1, then moves to order 7, then back to order 5
+    items = ITEMS + [item("m", "1", price="11.00", loaded=2), item("m", "7", price="12.00", loaded=4),
+                     item("m", "5", price="13.00", loaded=10)]
+    o_all = spark.createDataFrame(orders, ORDER_SCHEMA)
+    i_all = spark.createDataFrame(items, ITEM_SCHEMA)
+    expected = canonical(sales.monthly_revenue(sales.fact_sales(sales.clean_order_items(i_all),
+                                                                sales.clean_orders(o_all))).collect())
+    state = MonthlyRevenueState(spark, f"{scratch}/state")
+    empty_o = spark.createDataFrame([], ORDER_SCHEMA)
+    empty_i = spark.createDataFrame([], ITEM_SCHEMA)
+    batches = [(spark.createDataFrame(orders[k:k + 2], ORDER_SCHEMA), empty_i) for k in range(0, len(orders), 2)] + \
+              [(empty_o, spark.createDataFrame(items[k:k + 2], ITEM_SCHEMA)) for k in range(0, len(items), 2)]
+    for version, (o, i) in enumerate(batches, start=1):
+        state.apply(o, i, version)
+        if version == 5:
+            state.apply(o, i, version)  # a replayed batch changes nothing
+    assert canonical(state.monthly_revenue().collect()) == expected
