@@ -88,24 +88,40 @@ def product_units(view: DataFrame) -> DataFrame:
 SALES_SLICERS = ("segment", "country", "category", "year", "status")
 
 
+def _combination_measures() -> list[Column]:
+    """Measures over pre-aggregated combination rows (_orders, _net, _invalid)."""
+    orders = F.sum("_orders")
+    net = F.coalesce(F.sum("_net"), F.lit(0)).cast(TOTAL)
+    return [net.alias("net_revenue"), orders.cast("long").alias("order_count"),
+            safe_fraction(net, orders).alias("avg_order_value"),
+            safe_fraction(F.sum("_invalid"), orders).alias("cancellation_share")]
+
+
 def sales_measures_by_slicer(view: DataFrame) -> DataFrame:
     """The four sales measures for all 32 subsets of the five slicers.
 
     grouping_mask has bit i set when slicer i (segment 1, country 2,
     category 4, year 8, status 16) is not grouped. Segment, country, year and
-    status belong to the order, category to the line. So lines are first
-    collapsed to one row per (order, category) for the subsets that group by
-    category, and to one row per order for the others; in both, each order
-    appears once per group and counts need no DISTINCT.
+    status belong to the order, category to the line, so each order falls in
+    exactly one (segment, country, year, status) combination and, per
+    category, in one (..., category) combination. Lines are collapsed to
+    orders (or order x category), then to those combinations, counting
+    orders; every measure is additive over combinations, so the grouping sets
+    run over combination rows -- few, whatever the number of orders -- and no
+    DISTINCT is needed.
     """
     order_level = ("segment", "country", "year", "status")
     others = [list(c) for r in range(len(order_level) + 1) for c in combinations(order_level, r)]
-    by_category = _per_order(view, *order_level, "category")
-    by_order = _per_order(view, *order_level)
-    with_cat = by_category.groupingSets([s + ["category"] for s in others], *order_level, "category").agg(
-        *_order_measures(), *[F.grouping(c).alias(f"_g_{c}") for c in order_level])
-    without_cat = by_order.groupingSets(others, *order_level).agg(
-        *_order_measures(), *[F.grouping(c).alias(f"_g_{c}") for c in order_level])
+
+    def combos(*keys: str) -> DataFrame:
+        return _per_order(view, *keys).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_orders"), F.sum("net_revenue").alias("_net"),
+            F.sum(1 - F.col("is_valid_sale")).alias("_invalid"))
+
+    flags = [F.grouping(c).alias(f"_g_{c}") for c in order_level]
+    with_cat = combos(*order_level, "category").groupingSets(
+        [s + ["category"] for s in others], *order_level, "category").agg(*_combination_measures(), *flags)
+    without_cat = combos(*order_level).groupingSets(others, *order_level).agg(*_combination_measures(), *flags)
     without_cat = without_cat.withColumn("category", F.lit(None).cast("string"))
     mask = (F.col("_g_segment") + F.col("_g_country") * 2 + F.col("_g_year") * 8 + F.col("_g_status") * 16)
     cols = ["segment", "country", "category", "year", "status", "net_revenue", "order_count",
@@ -198,22 +214,30 @@ def campaign_measures_by_slicer(view: DataFrame) -> DataFrame:
     """Campaign measures for all 16 subsets of the four report slicers.
 
     grouping_mask has bit set for each ungrouped slicer (month 1, previous
-    outcome 2, channel 4, marital 8). The prior-success rate ignores the
-    previous-outcome slicer: it is computed per month, channel and marital
-    subset and joined back on those (NULL-safe).
+    outcome 2, channel 4, marital 8). Contacts are first summed per slicer
+    combination (counts and sums are additive), and the cube runs over those
+    few rows. The prior-success rate ignores the previous-outcome slicer: it is
+    computed per month, channel and marital subset and joined back on those
+    (NULL-safe).
     """
     month, outcome, channel, marital = CAMPAIGN_SLICERS
-    main = view.cube(*CAMPAIGN_SLICERS).agg(
-        _contacts().cast("long").alias("contact_count"), _conversions().cast("long").alias("conversion_count"),
-        rate(_conversions(), _contacts()).alias("conversion_rate"), _avg_minutes().alias("avg_call_minutes"),
+    success = is_prior_success(F.col(outcome))
+    minutes = F.col("duracion_minutos")
+    combos = view.groupBy(*CAMPAIGN_SLICERS).agg(
+        _contacts().alias("_n"), _conversions().alias("_conv"), F.sum(minutes).alias("_min"),
+        F.count(minutes).alias("_min_n"), F.count(F.when(success, F.lit(1))).alias("_s_n"),
+        F.coalesce(F.sum(F.when(success, F.col("es_conversion"))), F.lit(0)).alias("_s_conv"))
+    main = combos.cube(*CAMPAIGN_SLICERS).agg(
+        F.sum("_n").cast("long").alias("contact_count"), F.sum("_conv").cast("long").alias("conversion_count"),
+        rate(F.sum("_conv"), F.sum("_n")).alias("conversion_rate"),
+        safe_fraction(F.sum("_min"), F.sum("_min_n")).alias("avg_call_minutes"),
         (F.grouping(month) + F.grouping(outcome) * 2 + F.grouping(channel) * 4 + F.grouping(marital) * 8)
         .cast("int").alias("grouping_mask"))
-    prior = view.cube(month, channel, marital).agg(
-        _prior_success_rate().alias("prior_success_rate"),
+    prior = combos.cube(month, channel, marital).agg(
+        rate(F.sum("_s_conv"), F.sum("_s_n")).alias("prior_success_rate"),
         (F.grouping(month) + F.grouping(channel) * 4 + F.grouping(marital) * 8).cast("int").alias("_mask3"))
-    prior = prior.select(
-        "_mask3",
-        F.col(month).alias("_m"), F.col(channel).alias("_c"), F.col(marital).alias("_s"), "prior_success_rate")
+    prior = prior.select("_mask3", F.col(month).alias("_m"), F.col(channel).alias("_c"), F.col(marital).alias("_s"),
+                         "prior_success_rate")
     joined = main.join(
         prior,
         (F.col("grouping_mask").bitwiseAND(F.lit(~2)) == F.col("_mask3"))
