@@ -58,9 +58,11 @@ TREND_LEVELS = {"year": ["year"], "quarter": ["year", "quarter"], "month": ["yea
 
 def revenue_trend(view: DataFrame, grain: str | None = None) -> DataFrame:
     """Net revenue along the date hierarchy: one ``grain`` ('year', 'quarter',
-    'month' or 'day'), or all four levels at once (one pass with grouping sets)."""
+    'month' or 'day'), or all four levels at once. Lines are summed per day
+    first; the grouping sets then run over day rows."""
     sets = [TREND_LEVELS[grain]] if grain else list(TREND_LEVELS.values())
-    g = view.groupingSets(sets, "year", "quarter", "month", "order_date").agg(
+    days = view.groupBy("year", "quarter", "month", "order_date").agg(F.sum("net_revenue").alias("net_revenue"))
+    g = days.groupingSets(sets, "year", "quarter", "month", "order_date").agg(
         net_revenue().alias("net_revenue"), F.grouping("quarter").alias("_gq"), F.grouping("month").alias("_gm"),
         F.grouping("order_date").alias("_gd"))
     level = (F.when(F.col("_gq") == 1, "year").when(F.col("_gm") == 1, "quarter")
