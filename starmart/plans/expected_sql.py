@@ -442,7 +442,7 @@ def _fk(fact: str, fact_label: str, key: str, dim: str, dim_label: str) -> str:
 FROM {fact} f WHERE f.{key} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{key} = f.{key})"""
 
 
-def _checks(table: str, label: str, checks) -> str:
+def _column_checks(table: str, label: str, checks) -> str:
     return _union(f"SELECT '{label}' AS table_name, '{col}' AS column_name, '{name}' AS check_name, "
                   f"CAST(count(*) FILTER (WHERE {pred}) AS BIGINT) AS violations FROM {table}"
                   for col, name, pred in checks)
@@ -583,12 +583,12 @@ BOTH = {
         _fk("fact_contactos", "fact_contactos_campana", "contexto_id", "dim_contexto", "dim_contexto_socioeconomico"),
         _fk("fact_contactos", "fact_contactos_campana", "fecha_id", "dim_fecha", "dim_fecha")]),
     "column_contract_check": _union([
-        _checks("clean_orders", "clean_orders", [(c, "max_length", f"length({c}) > {n}") for c, n in _ORDER_LENGTHS]
+        _column_checks("clean_orders", "clean_orders", [(c, "max_length", f"length({c}) > {n}") for c, n in _ORDER_LENGTHS]
                 + [("order_id", "not_null", "order_id IS NULL"), ("order_date", "not_null", "order_date IS NULL")]),
-        _checks("clean_order_items", "clean_order_items",
+        _column_checks("clean_order_items", "clean_order_items",
                 [(c, "max_length", f"length({c}) > {n}") for c, n in _ITEM_LENGTHS]
                 + [("order_item_id", "not_null", "order_item_id IS NULL"), ("order_id", "not_null", "order_id IS NULL")]),
-        _checks("clean_contacts", "clean_campanas_banco",
+        _column_checks("clean_contacts", "clean_campanas_banco",
                 [(c, "range", f"{c} < {lo} OR {c} > {hi}") for c, lo, hi in _RANGES])]),
 }
 
