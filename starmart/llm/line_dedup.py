@@ -7,11 +7,13 @@ such substrings among the segments of lines as long as they are or a little shor
 and pairs found that way are verified by bit-parallel edit distance within a band.
 
 A segment that many lines share is looked up together with letter counts: letters
-fall into groups, and as an edit changes at most two groups, the counts of one group
-more than that must agree. Lines in which only words differ thus stay apart.
+fall into groups, an edit changes the counts of two groups at most, and there are three
+groups more than all edits can change, so the counts of some three groups must agree.
+Lines in which only words differ thus stay apart.
 """
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +28,14 @@ from .scratch import Scratch
 MAX_EDITS = 2
 MIN_BYTES = 40  # shorter lines, such as greetings, may repeat
 MANY = 32  # lines with a segment in common, from which on letter counts are looked up too
-_COUNT_BITS = 12
+_AGREE = 3  # groups of letters whose counts must agree
 
 
 def _letter_groups(max_edits: int) -> list[np.ndarray]:
     """Codes of the 256 byte values for each group, 0 outside it; summed over a line they stand
     for its letter counts. Bytes of non-ASCII characters form one group, so that an edit of one
     byte changes two groups at most."""
-    groups = 2 * max_edits + 1
+    groups = 2 * max_edits + _AGREE
     code = np.random.default_rng(7).integers(1, 1 << 62, 256, dtype=np.uint64)
     group = np.where(np.arange(256) < 128, 1 + np.arange(256) % (groups - 1), 0)
     return [np.where(group == g, code, np.uint64(0)) for g in range(groups)]
@@ -66,24 +68,40 @@ def _segments(size: np.ndarray, count: int) -> list[tuple[np.ndarray, np.ndarray
     return [(k * short + np.maximum(0, k - (count - longer)), short + (k >= count - longer)) for k in range(count)]
 
 
-def _keys(hasher: tb.SpanHasher, spans: tb.Spans, max_edits: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Segment keys of lines, and the keys under which they look for others."""
+def _segment_key(hasher: tb.SpanHasher, start: np.ndarray, length: np.ndarray, number: int, size: np.ndarray, parts: int) -> np.ndarray:
+    return tb.mix(hasher(start, start + length) + (size * parts + number).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _own_keys(hasher: tb.SpanHasher, spans: tb.Spans, max_edits: int) -> list[np.ndarray]:
     size, parts = spans.end - spans.start, max_edits + 1
-    key = lambda start, length, k, total: tb.mix(hasher(start, start + length) + (total * parts + k).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    own = [key(spans.start + at, length, k, size) for k, (at, length) in enumerate(_segments(size, parts))]
-    sought = []
-    for less in range(max_edits + 1):  # the other line is so much shorter
+    return [_segment_key(hasher, spans.start + at, length, k, size, parts) for k, (at, length) in enumerate(_segments(size, parts))]
+
+
+def _sought_keys(hasher: tb.SpanHasher, spans: tb.Spans, max_edits: int) -> list[np.ndarray]:
+    """Keys under which a match would stand that is as long as the line or a little shorter."""
+    size, parts = spans.end - spans.start, max_edits + 1
+    keys = []
+    for less in range(parts):
         for k, (at, length) in enumerate(_segments(size - less, parts)):
-            # Of the edits, at most k lie before segment k if an earlier one doesn't match, and the rest behind.
+            # Segment k may count on k edits at most before it, and on the rest behind it.
             low, high = max(-k, less - (max_edits - k)), min(k, less + (max_edits - k))
-            sought += [key(spans.start + at + shift, length, k, size - less) for shift in range(low, high + 1)]
-    return own, sought
+            keys += [_segment_key(hasher, spans.start + at + shift, length, k, size - less, parts) for shift in range(low, high + 1)]
+    return keys
 
 
-def line_keys(docs: DataFrame, max_edits: int, min_bytes: int) -> DataFrame:
-    """For each line of a task once: ``line``, packed letter ``counts``, ``own`` and ``sought`` keys."""
+def _letter_counts(block: tb.Block, spans: tb.Spans, max_edits: int) -> np.ndarray:
+    """Hashes of the letter counts of each group, packed into one number."""
     groups = _letter_groups(max_edits)
+    bits = np.uint64(63 // len(groups))
+    out = np.zeros(len(spans.start), np.uint64)
+    for code in groups:
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(code[block.data], dtype=np.uint64)])
+        out = out << bits | tb.mix(sums[spans.end] - sums[spans.start]) >> (np.uint64(64) - bits)
+    return out
+
 
+def line_keys(docs: DataFrame, max_edits: int, min_bytes: int, sought: bool) -> DataFrame:
+    """``key`` and ``line``, once for each line of a block; of ``own`` keys also the letter ``counts``."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in tb.blocks(batch.column(0)):
@@ -91,16 +109,14 @@ def line_keys(docs: DataFrame, max_edits: int, min_bytes: int) -> DataFrame:
                 hasher = tb.SpanHasher(block.data)
                 line, first = np.unique(hasher(spans.start, spans.end), return_index=True)
                 spans = tb.Spans(*(x[first] for x in spans))
-                counts = np.zeros(len(line), np.uint64)
-                for code in groups:
-                    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(code[block.data], dtype=np.uint64)])
-                    counts = counts << np.uint64(_COUNT_BITS) | tb.mix(sums[spans.end] - sums[spans.start]) >> np.uint64(64 - _COUNT_BITS)
-                lists = [pa.ListArray.from_arrays(pa.array(np.arange(len(line) + 1, dtype=np.int32) * len(k)),
-                                                  pa.array(np.stack(k, axis=1).reshape(-1).view(np.int64)))
-                         for k in _keys(hasher, spans, max_edits)]
-                yield pa.record_batch([pa.array(line.view(np.int64)), pa.array(counts.view(np.int64)), *lists], ["line", "counts", "own", "sought"])
+                found = (_sought_keys if sought else _own_keys)(hasher, spans, max_edits)
+                columns = {"key": np.concatenate(found), "line": np.tile(line, len(found))}
+                if not sought:
+                    columns["counts"] = np.tile(_letter_counts(block, spans, max_edits), len(found))
+                yield pa.record_batch([pa.array(c.view(np.int64)) for c in columns.values()], list(columns))
 
-    return docs.select("text").mapInArrow(keys, "line long, counts long, own array<long>, sought array<long>")
+    # Dealt by key at once, equal rows meet and the joins below need no other shuffle.
+    return docs.select("text").mapInArrow(keys, "key long, line long" + ("" if sought else ", counts long")).repartition("key").distinct()
 
 
 def within_edits(a: list[bytes], b: list[bytes], max_edits: int) -> np.ndarray:
@@ -145,19 +161,24 @@ def within_edits(a: list[bytes], b: list[bytes], max_edits: int) -> np.ndarray:
 
 def _near_lines(docs: DataFrame, scratch: Scratch, max_edits: int, min_bytes: int) -> DataFrame:
     """Pairs ``a``, ``b`` of different lines that match."""
-    keys = line_keys(docs, max_edits, min_bytes)
-    own = keys.select(F.explode("own").alias("key"), "line", "counts").distinct()
-    sought = keys.select(F.explode("sought").alias("key"), "line", "counts").distinct()
-    crowded = scratch.table(own.groupBy("key").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") > MANY).select("key"), "crowded")
+    own = scratch.table(line_keys(docs, max_edits, min_bytes, sought=False), "own")
+    holders = own.groupBy("key").agg(F.count(F.lit(1)).alias("found"), F.min("line").alias("one"))
+    sought = line_keys(docs, max_edits, min_bytes, sought=True).join(holders, "key").where("found > 1 or one != line").select("key", "line", "found")
+    sought = scratch.table(sought, "sought")
 
     def pairs(own: DataFrame, sought: DataFrame) -> DataFrame:
         found = own.alias("o").join(sought.alias("s"), (F.col("o.key") == F.col("s.key")) & (F.col("o.line") != F.col("s.line")))
         return found.select(F.least("o.line", "s.line").alias("a"), F.greatest("o.line", "s.line").alias("b"))
 
-    groups = 2 * max_edits + 1
-    with_counts = lambda side: side.join(crowded, "key", "left_semi").select(
-        F.explode(F.array(*[F.xxhash64("key", F.lit(g), F.shiftright("counts", g * _COUNT_BITS) % (1 << _COUNT_BITS)) for g in range(groups)])).alias("key"), "line")
-    found = pairs(own.join(crowded, "key", "left_anti"), sought).union(pairs(with_counts(own), with_counts(sought)))
+    groups = 2 * max_edits + _AGREE
+    bits = 63 // groups
+    count_of = lambda g: F.shiftright("counts", g * bits).bitwiseAND(F.lit((1 << bits) - 1))
+    with_counts = lambda side: side.select(F.explode(F.array(*[
+        F.xxhash64("key", F.lit(n), *map(count_of, some)) for n, some in enumerate(combinations(range(groups), _AGREE))])).alias("key"), "line")
+    crowded = sought.where(F.col("found") > MANY)
+    counts = own.select("line", "counts").join(crowded.select("line").distinct(), "line", "left_semi").distinct()
+    found = (pairs(own, sought.where(F.col("found") <= MANY))
+             .union(pairs(with_counts(own.join(crowded.select("key").distinct(), "key", "left_semi")), with_counts(crowded.join(counts, "line")))))
     candidates = scratch.table(found.distinct(), "candidates")
     wanted = scratch.table(candidates.select(F.col("a").alias("line")).union(candidates.select("b")).distinct(), "wanted")
     places = line_places(docs, min_bytes).join(wanted, "line", "left_semi").groupBy("line").agg(F.min(F.struct("id", "place")).alias("at"))
@@ -191,7 +212,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_bytes: int =
     first = scratch.table(first.select("line", "first"), "first")
     again = lines.join(first, "line").where(F.struct("id", "place") != F.col("first"))
     result = scratch.table(again.groupBy("id").agg(F.array_sort(F.collect_set("place")).alias("repeated")).withColumnRenamed("id", id_col), "repeated")
-    scratch.drop("crowded", "candidates", "wanted", "spots", "texts", "links", "edges", "near", "first")
+    scratch.drop("own", "sought", "candidates", "wanted", "spots", "texts", "links", "edges", "near", "first")
     return result
 
 
