@@ -104,8 +104,10 @@ def _word_scores(block: tb.Block, model: LanguageModel) -> tuple[np.ndarray, tb.
 
 
 def _needs_switch(scores: np.ndarray, row: np.ndarray, best: np.ndarray, rows: int, penalty: float) -> np.ndarray:
-    """Rows where some run of words gains more than the penalty in another language than
-    the row's best one. In all others the best language alone is the Viterbi path."""
+    """Rows where some run of words gains more than half the penalty in another language than
+    the row's best one. In all others the best language alone is the Viterbi path: one of k
+    other runs has k - 1 changes at least, and k changes if k is 1, as no language is better
+    over the whole row."""
     out = np.zeros(rows, bool)
     begin = np.flatnonzero(np.r_[True, np.diff(row) != 0])
     for lang in scores:
@@ -115,7 +117,7 @@ def _needs_switch(scores: np.ndarray, row: np.ndarray, best: np.ndarray, rows: i
         # Shifted far down from row to row, the running minimum starts afresh in each.
         shift = row * (np.abs(total).max(initial=0.0) * 2 + 1)
         low = np.minimum.accumulate(before - shift) + shift
-        out[row[begin]] |= np.maximum.reduceat(total - low, begin) > penalty
+        out[row[begin]] |= np.maximum.reduceat(total - low, begin) > penalty / 2
     return out
 
 
