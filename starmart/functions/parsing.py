@@ -9,11 +9,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType
 
-YMD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-DIGITS = r"^[0-9]+$"
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
-SIGNED_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# \z is the very end; $ would also match before a final line break.
+YMD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+DIGITS = r"^[0-9]+\z"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+SIGNED_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_ymd_date(c: Column) -> Column:

@@ -4,7 +4,7 @@ folder of raw delivery tables."""
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import approx, propensity
-from ..plans.warehouse import campaign_warehouse, sales_warehouse
+from ..plans.warehouse import campaign_warehouse, lasting_path, sales_warehouse
 from ..sources import tables
 from ..streaming import jobs as live
 
@@ -26,19 +26,19 @@ def conversion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = campaign_warehouse(spark, tables_dir)
     training, holdout = propensity.held_out(wh.campaign_analysis())
     model = propensity.train(training)
-    propensity.save_model(model, wh.path("models/conversion_propensity"))
+    propensity.save_model(model, lasting_path(spark, tables_dir, "models/conversion_propensity"))
     return propensity.score(model, holdout)
 
 
 def orders_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean orders maintained from a stream of raw order rows."""
-    base = sales_warehouse(spark, tables_dir).path("streams/orders_latest")
+    base = lasting_path(spark, tables_dir, "streams/orders_latest")
     return live.orders_latest(live.read_stream(spark, tables_dir, tables.RAW_ORDERS, tables.ORDER_FIELDS), base)
 
 
 def monthly_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid monthly net revenue maintained from streams of orders and lines."""
-    base = sales_warehouse(spark, tables_dir).path("streams/monthly_revenue")
+    base = lasting_path(spark, tables_dir, "streams/monthly_revenue")
     orders = live.read_stream(spark, tables_dir, tables.RAW_ORDERS, tables.ORDER_FIELDS)
     lines = live.read_stream(spark, tables_dir, tables.RAW_ORDER_ITEMS, tables.ITEM_FIELDS)
     return live.monthly_revenue_live(orders, lines, base)
@@ -46,6 +46,6 @@ def monthly_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conversion_by_channel_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversion per channel maintained from a stream of campaign contacts."""
-    base = campaign_warehouse(spark, tables_dir).path("streams/conversion_by_channel")
+    base = lasting_path(spark, tables_dir, "streams/conversion_by_channel")
     stream = live.read_stream(spark, tables_dir, tables.RAW_CONTACTS, tables.CONTACT_FIELDS)
     return live.conversion_by_channel_live(stream, base)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import pipeline
 from ..plans.merge import merge_loads, order_lines_store, orders_store
-from ..plans.warehouse import campaign_warehouse, sales_warehouse
+from ..plans.warehouse import campaign_warehouse, lasting_path, sales_warehouse
 from ..sources import tables
 
 
@@ -41,14 +41,14 @@ def contact_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders_delivery_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply order loads in ascending load time to the stored clean order table."""
-    store = orders_store(spark, sales_warehouse(spark, tables_dir).path("merged_clean_orders"))
+    """Apply new and changed order loads to the stored clean order table."""
+    store = orders_store(spark, lasting_path(spark, tables_dir, "merged_clean_orders"))
     return merge_loads(store, tables.raw_orders(spark, tables_dir))
 
 
 def order_lines_delivery_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply order-line loads in ascending load time to the stored clean line table."""
-    store = order_lines_store(spark, sales_warehouse(spark, tables_dir).path("merged_clean_order_items"))
+    """Apply new and changed order-line loads to the stored clean line table."""
+    store = order_lines_store(spark, lasting_path(spark, tables_dir, "merged_clean_order_items"))
     return merge_loads(store, tables.raw_order_items(spark, tables_dir))
 
 

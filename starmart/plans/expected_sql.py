@@ -188,10 +188,9 @@ SELECT CAST(count(*) AS BIGINT) AS total_orders, CAST(count(*) FILTER (WHERE sta
        {ratio(f'count(*) FILTER (WHERE status IN {INVALID})', 'count(*)', 2, 100, 5)} AS cancellation_rate_pct
 FROM (SELECT DISTINCT order_id, status FROM fact_sales)""",
     "top_products": f"""
-SELECT CAST(r AS INTEGER) AS sales_rank, t.product_id, p.product_name, p.category, t.total_units_sold,
-       t.total_net_revenue
-FROM (SELECT *, dense_rank() OVER (ORDER BY total_units_sold DESC) AS r FROM ({_TOTALS})) t
-JOIN dim_products p ON t.product_id = p.product_id WHERE r <= 5""",
+SELECT CAST(r AS INTEGER) AS sales_rank, product_id, product_name, category, total_units_sold, total_net_revenue
+FROM (SELECT t.*, p.product_name, p.category, dense_rank() OVER (ORDER BY t.total_units_sold DESC) AS r
+      FROM ({_TOTALS}) t JOIN dim_products p ON t.product_id = p.product_id) WHERE r <= 5""",
     "top_products_by_category": f"""
 SELECT category, CAST(r AS INTEGER) AS sales_rank, product_id, product_name, total_units_sold, total_net_revenue
 FROM (SELECT t.*, p.product_name, p.category,

@@ -27,18 +27,12 @@ from ..functions import labels
 from ..functions.calendar import year_month
 from ..functions.text import is_blank
 from . import sales
-from .merge import LatestRowStore, order_lines_store, orders_store
+from .merge import LatestRowStore, order_lines_store, orders_store, read_stored
 
 TOTAL = DecimalType(18, 2)
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+CONTRIBUTION = "order_id string, sales_month string, net decimal(18,2), n long"
 
 
 class MonthlyRevenueState:
@@ -60,37 +54,40 @@ class MonthlyRevenueState:
         return [r[0] for r in keys.select(self._order_bucket(col).alias("b")).distinct().collect()]
 
     def _subset(self, path: str, bucket_col: str, buckets: list[int]) -> DataFrame | None:
-        data = _read(self.spark, path)
+        data = read_stored(self.spark, path)
         return None if data is None or not buckets else data.where(F.col(bucket_col).isin(buckets))
 
     def _replace_buckets(self, path: str, rows: DataFrame, bucket_col: str, version: int, name: str) -> None:
         staging = f"{self.base}/staging/{name}/v={version}"
         rows.write.mode("overwrite").parquet(staging)
-        (self.spark.read.parquet(staging).repartition(bucket_col).write.mode("overwrite")
+        (self.spark.read.parquet(staging).hint("rebalance", bucket_col).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(bucket_col).parquet(path))
 
     def done_through(self) -> int:
-        log = _read(self.spark, f"{self.base}/monthly_log")
+        log = read_stored(self.spark, f"{self.base}/monthly_log")
         return 0 if log is None else (log.agg(F.max("version")).first()[0] or 0)
 
     def _contributions(self, affected: DataFrame, buckets: list[int]) -> DataFrame:
-        """Per affected order: month, valid net revenue and valid line count, from current state."""
+        """Per affected order: month, valid net revenue and valid line count, from current state.
+
+        An order without valid lines has a row without a month, which replaces what it gave before."""
         pairs = self._subset(f"{self.base}/line_index", "obucket", buckets)
-        winners = self.orders.winners()
-        if pairs is None or winners is None:
-            return self.spark.createDataFrame([], "order_id string, sales_month string, net decimal(18,2), n long")
-        pairs = pairs.join(affected, "order_id", "left_semi")
-        line_winners = self.lines.winners()
-        if line_winners is None:
-            return self.spark.createDataFrame([], "order_id string, sales_month string, net decimal(18,2), n long")
-        current_lines = (line_winners.withColumn("_item", F.trim("order_item_id"))
-                         .join(pairs.select(F.col("order_item_id").alias("_item")), "_item", "left_semi"))
-        lines = sales.clean_order_items(current_lines.drop("_item"))
-        orders = sales.clean_orders(winners.join(affected.select(F.col("order_id").alias("_o")),
-                                                 F.trim("order_id") == F.col("_o"), "left_semi"))
-        fact = sales.fact_sales(lines, orders).where(~F.col("status").isin(list(labels.INVALID_STATUSES)))
-        return fact.groupBy("order_id", year_month(F.col("order_date")).alias("sales_month")).agg(
-            F.sum("net_revenue").cast(TOTAL).alias("net"), F.count(F.lit(1)).alias("n"))
+        winners = self.orders.winners(buckets)  # orders lie in the same buckets as their contributions
+        found = self.spark.createDataFrame([], CONTRIBUTION)
+        if pairs is not None and winners is not None:
+            pairs = pairs.join(affected, "order_id", "left_semi")
+            line_winners = self.lines.winners(self.lines.buckets_of(pairs, "order_item_id"))
+            if line_winners is not None:
+                current_lines = (line_winners.withColumn("_item", F.trim("order_item_id"))
+                                 .join(pairs.select(F.col("order_item_id").alias("_item")), "_item", "left_semi"))
+                lines = sales.clean_order_items(current_lines.drop("_item"))
+                orders = sales.clean_orders(winners.join(affected.select(F.col("order_id").alias("_o")),
+                                                         F.trim("order_id") == F.col("_o"), "left_semi"))
+                fact = sales.fact_sales(lines, orders).where(~F.col("status").isin(list(labels.INVALID_STATUSES)))
+                found = fact.groupBy("order_id", year_month(F.col("order_date")).alias("sales_month")).agg(
+                    F.sum("net_revenue").cast(TOTAL).alias("net"), F.count(F.lit(1)).alias("n"))
+        return affected.join(found, "order_id", "left").select(
+            "order_id", "sales_month", F.coalesce("net", F.lit(0)).cast(TOTAL).alias("net"), F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
     # ------------------------------------------------------------ one batch
 
@@ -99,12 +96,12 @@ class MonthlyRevenueState:
         if version <= done:
             return
         record = f"{self.base}/affected/v={version}"
-        if _read(self.spark, f"{record}/orders") is None:
+        if read_stored(self.spark, f"{record}/orders") is None:
             o_keys = order_rows.where(~is_blank(F.col("order_id"))).select(F.trim("order_id").alias("order_id"))
             l_orders = line_rows.where(~is_blank(F.col("order_id"))).select(F.trim("order_id").alias("order_id"))
             items = line_rows.where(~is_blank(F.col("order_item_id"))).select(
                 F.trim("order_item_id").alias("_item")).distinct()
-            prev = self.lines.winners()
+            prev = self.lines.winners(self.lines.buckets_of(items, "_item"))
             moved = (prev.withColumn("_item", F.trim("order_item_id")).join(items, "_item", "left_semi")
                      .where(~is_blank(F.col("order_id"))).select(F.trim("order_id").alias("order_id"))
                      if prev is not None else None)
@@ -114,7 +111,7 @@ class MonthlyRevenueState:
             affected = self.spark.read.parquet(f"{record}/orders")
             old = self._subset(f"{self.base}/contrib", "obucket", self._buckets_of(affected)) if done else None
             old = (old.join(affected, "order_id", "left_semi").drop("obucket") if old is not None else
-                   self.spark.createDataFrame([], "order_id string, sales_month string, net decimal(18,2), n long"))
+                   self.spark.createDataFrame([], CONTRIBUTION))
             old.write.mode("overwrite").parquet(f"{record}/old")
         affected = self.spark.read.parquet(f"{record}/orders")
         old = self.spark.read.parquet(f"{record}/old")
@@ -132,7 +129,8 @@ class MonthlyRevenueState:
             self._replace_buckets(f"{self.base}/line_index", merged, "obucket", version, "line_index")
 
         buckets = self._buckets_of(affected)
-        new = self._contributions(affected, buckets)
+        self._contributions(affected, buckets).write.mode("overwrite").parquet(f"{record}/new")
+        new = self.spark.read.schema(CONTRIBUTION).parquet(f"{record}/new")
         if buckets:
             kept = self._subset(f"{self.base}/contrib", "obucket", buckets)
             kept = kept.join(affected, "order_id", "left_anti") if kept is not None else None
@@ -141,8 +139,9 @@ class MonthlyRevenueState:
             self._replace_buckets(f"{self.base}/contrib", rows, "obucket", version, "contrib")
 
         delta = (new.select("sales_month", "net", "n")
-                 .unionByName(old.select("sales_month", (-F.col("net")).alias("net"), (-F.col("n")).alias("n"))))
-        previous = _read(self.spark, f"{self.base}/monthly/v={done}") if done else None
+                 .unionByName(old.select("sales_month", (-F.col("net")).alias("net"), (-F.col("n")).alias("n")))
+                 .where(F.col("sales_month").isNotNull()))
+        previous = read_stored(self.spark, f"{self.base}/monthly/v={done}") if done else None
         base = previous.select("sales_month", "net", "n") if previous is not None else None
         combined = delta if base is None else base.unionByName(delta)
         monthly = combined.groupBy("sales_month").agg(F.sum("net").cast(TOTAL).alias("net"),

@@ -6,25 +6,35 @@ the buckets its keys fall in, merges, and replaces just those buckets with a
 dynamic partition overwrite, so the work follows the batch, not the whole
 table. The clean table is derived from the winners: a key whose newest copy
 fails validation disappears, and an older copy can never replace a newer one.
-A log records each applied version with the last load time it covers; logged
-versions are skipped, and replaying a half-applied batch is harmless because
-keeping the greatest row is idempotent.
+A log records each applied version; logged versions are skipped, and replaying a
+half-applied batch is harmless because keeping the greatest row is idempotent.
+Deliveries are tracked by load: a load counts as applied with its number of rows
+and a sum of their hashes, so a load that comes late, or gets more rows, is found.
 """
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.text import is_blank
 from ..operators.dedup import latest_per_key
 from ..sources.tables import ITEM_FIELDS, LOADED_AT, ORDER_FIELDS
 from . import sales
 
-LOG_SCHEMA = StructType([StructField("version", LongType(), False),
-                         StructField("applied_through", TimestampType(), True)])
+LOG_SCHEMA = StructType([StructField("version", LongType(), False)])
+LOADS_SCHEMA = f"{LOADED_AT} timestamp, rows long, digest decimal(38,0)"
+
+
+def read_stored(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame | None:
+    """The table at ``path``, or None when nothing has been written there yet."""
+    try:
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    except Exception as err:
+        if any(code in str(err) for code in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
+            return None
+        raise
 
 
 class LatestRowStore:
@@ -37,40 +47,33 @@ class LatestRowStore:
         self.key_field = key_field
         self.fields = list(fields)
         self.clean = clean
-        # one bucket per shuffle partition unless told otherwise: sized with the cluster
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # The layout is fixed when the store is made: one bucket per shuffle partition unless told otherwise.
+        layout = read_stored(spark, f"{self.path}/_layout", "buckets int")
+        stored = layout.first() if layout is not None else None
+        self.buckets = stored.buckets if stored else buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if not stored:
+            spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(f"{self.path}/_layout")
         self._log_rows: list | None = None
 
     def _log(self) -> list:
         """Applied versions (one small row each), read once and kept until the next apply."""
         if self._log_rows is None:
-            try:
-                self._log_rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log").collect()
-            except Exception as err:  # no log yet: nothing applied
-                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                    raise
-                self._log_rows = []
+            log = read_stored(self.spark, f"{self.path}/_log", LOG_SCHEMA)
+            self._log_rows = log.collect() if log is not None else []
         return self._log_rows
 
     def version(self) -> int:
         return max((r.version for r in self._log()), default=0)
 
-    def applied_through(self) -> datetime | None:
-        marks = [r.applied_through for r in self._log() if r.applied_through is not None]
-        return max(marks, default=None)
-
     def _data(self) -> DataFrame | None:
-        if not self.version():
-            return None
-        try:
-            return self.spark.read.parquet(f"{self.path}/data")
-        except Exception as err:  # versions so far held no rows
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            return None
+        """Stored rows; None as long as no version held any."""
+        return read_stored(self.spark, f"{self.path}/data") if self.version() else None
 
-    def winners(self) -> DataFrame | None:
+    def winners(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """The latest row of every key, or of the keys in some buckets."""
         data = self._data()
+        if data is not None and buckets is not None:
+            data = data.where(F.col("bucket").isin(buckets))
         return None if data is None else data.drop("bucket")
 
     def current(self) -> DataFrame:
@@ -89,11 +92,14 @@ class LatestRowStore:
     def bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key()), F.lit(self.buckets)).cast("int")
 
-    def apply(self, rows: DataFrame, version: int | None = None, through: datetime | None = None) -> bool:
+    def buckets_of(self, keys: DataFrame, name: str) -> list[int]:
+        """Buckets that hold the trimmed keys in column ``name``: at most as many as there are."""
+        return [r[0] for r in keys.select(F.pmod(F.xxhash64(name), F.lit(self.buckets)).cast("int")).distinct().collect()]
+
+    def apply(self, rows: DataFrame, version: int | None = None) -> bool:
         """Merge ``rows`` (raw fields and loaded_at) as the given (or next) version.
 
-        ``through`` is the last load time the rows cover (computed when not
-        given). Returns False, doing nothing, when that version was already applied.
+        Returns False, doing nothing, when that version was already applied.
         """
         current = self.version()
         target = current + 1 if version is None else version
@@ -109,52 +115,40 @@ class LatestRowStore:
             latest = latest_per_key(merged, self.key(), "_key", order).drop("_key")
             staging = f"{self.path}/staging/v={target}"
             latest.write.mode("overwrite").parquet(staging)
-            (self.spark.read.parquet(staging).repartition("bucket").write.mode("overwrite")
+            # rebalance: a small bucket is one file, a large one is written by several tasks
+            (self.spark.read.parquet(staging).hint("rebalance", "bucket").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{self.path}/data"))
-        if through is None:
-            through = rows.agg(F.max(LOADED_AT)).first()[0]
-        self.spark.createDataFrame([(target, through)], LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/_log")
+        self.spark.createDataFrame([(target,)], LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/_log")
         self._log_rows = None
         return True
 
 
-def pending_load_groups(raw: DataFrame, after: datetime | None, groups: int) -> list[tuple]:
-    """Split the load times after ``after`` into up to ``groups`` consecutive ranges.
+def merge_loads(store: LatestRowStore, raw: DataFrame) -> DataFrame:
+    """Apply every load of ``raw`` that the store doesn't have as it is now, and write the
+    clean table of the result (``<store>/clean``); returns that stored table.
 
-    Only the distinct load times reach the driver (one per nightly load).
+    All such loads are merged at once: the latest row of a key wins in whatever order
+    loads are applied. Loads are logged after their rows are stored, so a run that stops
+    in between only repeats itself.
     """
-    loads = raw.select(LOADED_AT).distinct()
-    if after is not None:
-        loads = loads.where(F.col(LOADED_AT) > F.lit(after))
-    times = sorted(r[0] for r in loads.collect())
-    if not times:
-        return []
-    size = -(-len(times) // groups)
-    chunks = [times[i:i + size] for i in range(0, len(times), size)]
-    return [(chunk[0], chunk[-1]) for chunk in chunks]
-
-
-def merge_loads(store: LatestRowStore, raw: DataFrame, groups: int = 2) -> DataFrame:
-    """Apply every load of ``raw`` newer than the store's last applied load, in
-    ascending order of load time, and write the clean table of the result
-    (``<store>/clean``); returns that stored table."""
-    pending = pending_load_groups(raw, store.applied_through(), groups)
-    for lo, hi in pending:
-        store.apply(raw.where((F.col(LOADED_AT) >= F.lit(lo)) & (F.col(LOADED_AT) <= F.lit(hi))), through=hi)
-    clean_path = f"{store.path}/clean"
-    if pending or not _exists(store.spark, clean_path):
+    spark, clean_path = store.spark, f"{store.path}/clean"
+    raw = raw.select(*store.fields, LOADED_AT)
+    loads = raw.groupBy(LOADED_AT).agg(F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*store.fields).cast("decimal(38,0)")).alias("digest"))
+    applied = read_stored(spark, f"{store.path}/_loads", LOADS_SCHEMA)
+    if applied is not None:
+        same = [F.col(f"l.{c}").eqNullSafe(F.col(f"a.{c}")) for c in (LOADED_AT, "rows", "digest")]
+        loads = loads.alias("l").join(applied.alias("a"), same, "left_anti")
+    pending_path = f"{store.path}/_pending"
+    loads.write.mode("overwrite").parquet(pending_path)
+    pending = spark.read.schema(LOADS_SCHEMA).parquet(pending_path)
+    changed = not pending.isEmpty()
+    if changed:
+        times = pending.select(F.col(LOADED_AT).alias("_time"))
+        store.apply(raw.join(times, F.col(LOADED_AT).eqNullSafe(F.col("_time")), "left_semi"))
+        pending.write.mode("append").parquet(f"{store.path}/_loads")
+    if changed or read_stored(spark, clean_path) is None:
         store.current().write.mode("overwrite").parquet(clean_path)
-    return store.spark.read.parquet(clean_path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
+    return spark.read.parquet(clean_path)
 
 
 def orders_store(spark: SparkSession, path: str) -> LatestRowStore:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators.checks import key_violations, row_count, union_all
 from ..sources import files, tables
 from ..sources.store import export_csv, read_csv_text, write_table
-from . import quality
+from . import quality, sales
 from .warehouse import CampaignWarehouse, SalesWarehouse, _namespace
 
 
@@ -90,6 +90,7 @@ def sales_rebuild(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
     _require_zero(keys.withColumn("_bad", F.col("null_keys") + F.col("duplicate_key_rows")), "_bad",
                   "primary-key check")
     _require_zero(union_all(quality.sales_foreign_keys(wh)), "orphan_rows", "foreign-key check")
+    write_table(sales.oversized_lines(wh.fact_sales()), wh.path("oversized_lines"))
     return union_all([row_count(df, "table_name", name) for name, df in layers])
 
 

@@ -123,12 +123,13 @@ def line_revenue(quantity, unit_price, discount_pct):
     """(gross, discount, net), each computed exactly and rounded half up to 2 places.
 
     net is gross minus the unrounded discount, so gross - discount may differ
-    from net by 0.01.
+    from net by 0.01. An amount too large for its column is NULL, so it counts in
+    no sum; ``oversized_lines`` lists such lines.
     """
     gross = quantity.cast(DecimalType(10, 0)) * unit_price
     discount = gross * discount_pct * F.lit(0.01).cast(DecimalType(2, 2))
     net = gross - discount
-    return (F.round(gross, 2).cast(MONEY), F.round(discount, 2).cast(MONEY), F.round(net, 2).cast(MONEY))
+    return (F.round(gross, 2).try_cast(MONEY), F.round(discount, 2).try_cast(MONEY), F.round(net, 2).try_cast(MONEY))
 
 
 def fact_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -143,6 +144,11 @@ def fact_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
         "status")
 
 
+def oversized_lines(fact: DataFrame) -> DataFrame:
+    """Fact lines without a revenue because an amount exceeds the money columns."""
+    return fact.where(F.col("gross_revenue").isNull() | F.col("discount_amount").isNull() | F.col("net_revenue").isNull())
+
+
 # ---------------------------------------------------------------- views
 
 def sales_analysis(fact: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -177,7 +183,7 @@ def customer_kpis(customers: DataFrame, orders: DataFrame, fact: DataFrame) -> D
     joined = (customers.select("customer_id", "first_name", "last_name", "segment", "country")
               .join(activity, "customer_id", "left").join(value, "customer_id", "left"))
     days = F.datediff("last_order_date", "first_order_date")
-    ltv = F.coalesce(F.col("_ltv"), F.lit(0)).cast(MONEY)
+    ltv = F.coalesce(F.col("_ltv"), F.lit(0)).try_cast(MONEY)
     return joined.select(
         "customer_id", "first_name", "last_name", "segment", "country",
         F.coalesce("total_orders", F.lit(0)).cast("long").alias("total_orders"),
@@ -232,9 +238,11 @@ def _product_totals(fact: DataFrame) -> DataFrame:
 
 
 def top_products(fact: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
-    """Products in the top ``n`` distinct valid-unit totals (dense rank, ties kept)."""
-    ranked = dense_rank_top(_product_totals(fact), "total_units_sold", "sales_rank", n)
-    return ranked.join(products.select("product_id", "product_name", "category"), "product_id", "inner").select(
+    """Products in the top ``n`` distinct valid-unit totals (dense rank, ties kept).
+
+    Lines without a known product take no rank."""
+    totals = _product_totals(fact).join(products.select("product_id", "product_name", "category"), "product_id", "inner")
+    return dense_rank_top(totals, "total_units_sold", "sales_rank", n).select(
         "sales_rank", "product_id", "product_name", "category", "total_units_sold", "total_net_revenue")
 
 

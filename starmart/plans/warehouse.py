@@ -3,9 +3,10 @@
 A warehouse binds a folder of raw delivery tables to a namespace under the
 shared root (``spark.checkpoint.dir``). Each layer (clean tables, dimensions,
 facts, imported views) is computed from the layers below it, written as
-Parquet once per process, and every later query reads the stored table. Writes
-replace earlier contents, so rerunning or restarting a run gives identical
-tables. Reading stored tables cuts lineage, survives lost executors, and gives
+Parquet once per process, and every later query reads the stored table, until the
+raw tables change: then each layer is built anew, in a new folder, when it is next
+read. What must outlast a run, such as merged tables, stream progress and models,
+lies in a folder of its own that every application finds again. Reading stored tables cuts lineage, survives lost executors, and gives
 the planner real sizes: small dimensions are broadcast, large ones are joined
 by shuffle.
 """
@@ -24,37 +25,64 @@ from . import campaign, sales
 _REGISTRY: dict = {}
 
 
+def _tag(tables_dir: str) -> str:
+    source = os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir
+    return hashlib.sha1(source.encode()).hexdigest()[:12]
+
+
 def _namespace(spark: SparkSession, tables_dir: str, kind: str) -> str:
     """A namespace per application and input folder: a run never reads tables
     left by another application."""
-    source = os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/starmart/{spark.sparkContext.applicationId}/{kind}-{tag}"
+    return f"{shared_root(spark)}/starmart/{spark.sparkContext.applicationId}/{kind}-{_tag(tables_dir)}"
+
+
+def lasting_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where state of an input folder lies that later applications go on with."""
+    return f"{shared_root(spark)}/starmart/lasting/{_tag(tables_dir)}/{name}"
+
+
+def table_state(spark: SparkSession, path: str) -> str:
+    """Number and size of a table's files and when they last changed."""
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return "none"
+    summary = files.getContentSummary(folder)
+    return f"{summary.getFileCount()}-{summary.getLength()}-{files.getFileStatus(folder).getModificationTime()}"
 
 
 class Layers:
-    """Named tables written under one namespace, each built at most once."""
+    """Named tables written under one namespace, each built once for each state of its inputs."""
+
+    inputs: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, tables_dir: str, base: str):
         self.spark = spark
         self.tables_dir = tables_dir
         self.base = base
-        self._written: dict[str, str] = {}
+        self._written: dict[str, tuple[str, str]] = {}  # path, and the inputs' state it was built from
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
 
     def layer(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if name not in self._written:
-            write_table(build(), self.path(name))
-            self._written[name] = self.path(name)
-        return self.spark.read.parquet(self._written[name])
+        state = "/".join(table_state(self.spark, tables.table_path(self.tables_dir, table)) for table in self.inputs)
+        path, built_from = self._written.get(name, (None, None))
+        if path is None or built_from != state:
+            # Readers of the earlier table keep their files.
+            path = self.path(name) if path is None else self.path(f"{name}-{hashlib.sha1(state.encode()).hexdigest()[:12]}")
+            write_table(build(), path)
+            self._written[name] = (path, state)
+        return self.spark.read.parquet(path)
 
 
 class SalesWarehouse(Layers):
     """Sales star schema: clean_orders, clean_order_items, dim_customers,
     dim_products, dim_date, fact_sales and the two analysis views."""
 
+    inputs = (tables.RAW_ORDERS, tables.RAW_ORDER_ITEMS)
+
     def raw_orders(self) -> DataFrame:
         return tables.raw_orders(self.spark, self.tables_dir)
 
@@ -97,6 +125,8 @@ class CampaignWarehouse(Layers):
     dim_contexto_socioeconomico, dim_campana, dim_fecha, fact_contactos_campana
     and the two analysis views."""
 
+    inputs = (tables.RAW_CONTACTS,)
+
     def raw_contacts(self) -> DataFrame:
         return tables.raw_contacts(self.spark, self.tables_dir)
 

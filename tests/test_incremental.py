@@ -24,18 +24,49 @@ ITEMS = [item("a", "1", loaded=1), item("a", "1", qty="4", loaded=7), item("b",
 def test_merge_equals_full_clean(spark, scratch):
     raw = spark.createDataFrame(ORDERS, ORDER_SCHEMA)
     full = canonical(sales.clean_orders(raw).collect())
-    for groups in (1, 3, 10):
-        store = orders_store(spark, f"{scratch}/orders-{groups}")
-        assert canonical(merge_loads(store, raw, groups).collect()) == full
-        version = store.version()
-        assert canonical(merge_loads(store, raw, groups).collect()) == full
-        assert store.version() == version
+    store = orders_store(spark, f"{scratch}/orders")
+    assert canonical(merge_loads(store, raw).collect()) == full
+    version = store.version()
+    assert canonical(merge_loads(store, raw).collect()) == full
+    assert store.version() == version
+
+
+def test_merge_finds_late_loads_and_added_rows(spark, scratch):
+    # load 5 first, then load 3 and more rows of load 5, with another partition setting
+    steps = [[order("1", loaded=5)], [order("1", loaded=5), order("2", loaded=3)],
+             [order("1", loaded=5), order("2", loaded=3), order("3", loaded=5), order("1", status="cancelled", loaded=5)]]
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for k, rows in enumerate(steps):
+            spark.conf.set("spark.sql.shuffle.partitions", 4 + 3 * k)
+            raw = spark.createDataFrame(rows, ORDER_SCHEMA)
+            got = merge_loads(orders_store(spark, f"{scratch}/orders"), raw)
+            assert canonical(got.collect()) == canonical(sales.clean_orders(raw).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def test_monthly_state_follows_an_order_back_and_forth(spark, scratch):
+    from starmart.plans.live_revenue import MonthlyRevenueState
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    no_lines = spark.createDataFrame([], ITEM_SCHEMA)
+    totals = []
+    try:
+        for version, status in enumerate(["completed", "cancelled", "completed"], start=1):
+            spark.conf.set("spark.sql.shuffle.partitions", 3 + version)
+            state = MonthlyRevenueState(spark, f"{scratch}/state")
+            lines = spark.createDataFrame([item("a", "1", qty="1", price="10.00", loaded=1)], ITEM_SCHEMA) if version == 1 else no_lines
+            state.apply(spark.createDataFrame([order("1", status=status, discount="0", loaded=version)], ORDER_SCHEMA), lines, version)
+            totals.append([str(r.monthly_net_revenue) for r in state.monthly_revenue().collect()])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert totals == [["10.00"], [], ["10.00"]]
 
 
 def test_line_merge_removes_failed_keys(spark, scratch):
     raw = spark.createDataFrame(ITEMS, ITEM_SCHEMA)
     store = order_lines_store(spark, f"{scratch}/lines")
-    got = merge_loads(store, raw, groups=7)
+    got = merge_loads(store, raw)
     assert canonical(got.collect()) == canonical(sales.clean_order_items(raw).collect())
 
 
