@@ -6,10 +6,10 @@ hold unchanged, at a place that the edits before and after it allow. Lines look
 such substrings among the segments of lines as long as they are or a little shorter,
 and pairs found that way are verified by bit-parallel edit distance within a band.
 
-A segment that many lines share is looked up together with letter counts: letters
-fall into groups, an edit changes the counts of two groups at most, and there are three
-groups more than all edits can change, so the counts of some three groups must agree.
-Lines in which only words differ thus stay apart.
+Letters fall into groups, an edit changes the counts of two groups at most, and there are
+three groups more than all edits can change, so the counts of some three groups must
+agree. A segment that many lines share is looked up together with such counts, so lines
+in which only words differ stay apart.
 """
 
 from collections.abc import Iterator
@@ -166,19 +166,23 @@ def _near_lines(docs: DataFrame, scratch: Scratch, max_edits: int, min_bytes: in
     sought = line_keys(docs, max_edits, min_bytes, sought=True).join(holders, "key").where("found > 1 or one != line").select("key", "line", "found")
     sought = scratch.table(sought, "sought")
 
+    counts = own.select("line", "counts").join(sought.select("line").distinct(), "line", "left_semi").distinct()
+    sought = sought.join(counts, "line")
+    groups = 2 * max_edits + _AGREE
+    bits = 63 // groups
+    count_of = lambda name, group: F.shiftright(name, group * bits).bitwiseAND(F.lit((1 << bits) - 1))
+
     def pairs(own: DataFrame, sought: DataFrame) -> DataFrame:
-        found = own.alias("o").join(sought.alias("s"), (F.col("o.key") == F.col("s.key")) & (F.col("o.line") != F.col("s.line")))
+        agree = sum((count_of("o.counts", g) == count_of("s.counts", g)).cast("int") for g in range(groups))
+        found = own.alias("o").join(sought.alias("s"), (F.col("o.key") == F.col("s.key")) & (F.col("o.line") != F.col("s.line")) & (agree >= _AGREE))
         return found.select(F.least("o.line", "s.line").alias("a"), F.greatest("o.line", "s.line").alias("b"))
 
-    groups = 2 * max_edits + _AGREE
-    bits = 63 // groups
-    count_of = lambda g: F.shiftright("counts", g * bits).bitwiseAND(F.lit((1 << bits) - 1))
     with_counts = lambda side: side.select(F.explode(F.array(*[
-        F.xxhash64("key", F.lit(n), *map(count_of, some)) for n, some in enumerate(combinations(range(groups), _AGREE))])).alias("key"), "line")
+        F.xxhash64("key", F.lit(n), *[count_of("counts", g) for g in some]) for n, some in enumerate(combinations(range(groups), _AGREE))])).alias("key"),
+        "line", "counts")
     crowded = sought.where(F.col("found") > MANY)
-    counts = own.select("line", "counts").join(crowded.select("line").distinct(), "line", "left_semi").distinct()
     found = (pairs(own, sought.where(F.col("found") <= MANY))
-             .union(pairs(with_counts(own.join(crowded.select("key").distinct(), "key", "left_semi")), with_counts(crowded.join(counts, "line")))))
+             .union(pairs(with_counts(own.join(crowded.select("key").distinct(), "key", "left_semi")), with_counts(crowded))))
     candidates = scratch.table(found.distinct(), "candidates")
     wanted = scratch.table(candidates.select(F.col("a").alias("line")).union(candidates.select("b")).distinct(), "wanted")
     places = line_places(docs, min_bytes).join(wanted, "line", "left_semi").groupBy("line").agg(F.min(F.struct("id", "place")).alias("at"))
