@@ -40,10 +40,14 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(numbers), np.concatenate(rows)
 
 
-def fit(texts: list[str | None], grades: list[int], rounds: int = 300, rate: float = 0.05, penalty: float = 1e-5) -> SeverityModel:
-    """Fit weights and thresholds by Adam on the mean log-likelihood. Grades start at 0."""
-    grade = np.asarray(grades)
+def fit(texts: list[str | None], grades: list[int], **settings) -> SeverityModel:
+    """Fit on texts and their grades, which start at 0."""
     number, row = features(pa.array(texts, pa.large_string()))
+    return fit_features(number, row, np.asarray(grades), **settings)
+
+
+def fit_features(number: np.ndarray, row: np.ndarray, grade: np.ndarray, rounds: int = 300, rate: float = 0.05, penalty: float = 1e-5) -> SeverityModel:
+    """Fit weights and thresholds by Adam on the mean log-likelihood of each row's grade."""
     count = np.bincount(number, minlength=1 << FEATURE_BITS)
     excess = np.bincount(number, (grade - grade.mean())[row], minlength=1 << FEATURE_BITS) if len(grade) else np.zeros(1 << FEATURE_BITS)
     common = (count >= MIN_TEXTS) & (np.abs(excess) > MIN_SIGNAL * np.sqrt(count * grade.var() if len(grade) else count))
@@ -84,14 +88,25 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, grade_col: str, id_col: st
                   max_examples: int = MAX_EXAMPLES) -> SeverityModel:
     """Fit on at most ``max_examples`` labelled texts, chosen by a hash of their ids.
 
-    Rows without an id, a text or a grade don't count. Without any labelled text
-    the model has no thresholds and finds every text harmless.
+    Rows without an id, a text or a grade don't count, and copies of a text count once,
+    with their highest grade. Without any labelled text the model has no thresholds and
+    finds every text harmless. Only features and grades of the chosen texts are collected.
     """
+    @F.arrow_udf("array<int>")
+    def feature_list(column: pa.Array) -> pa.Array:
+        number, row = features(column)
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(column) + 1)).astype(np.int32)), pa.array(number.astype(np.int32)))
+
     chosen = (labels.select(F.col(id_col).alias("id"), F.col(grade_col).cast("int").alias("grade"))
               .where("id is not null and grade >= 0").orderBy(F.xxhash64("id"), "id", "grade").limit(max_examples))
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-            .join(F.broadcast(chosen), "id").orderBy("id", "grade", "text").toPandas().drop_duplicates("text"))
-    return fit(rows["text"].tolist(), rows["grade"].tolist())
+    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null").join(F.broadcast(chosen), "id")
+            .select("grade", F.xxhash64("text").alias("digest"), feature_list(F.col("text")).alias("features")).toArrow())
+    grade, digest = (rows[name].to_numpy() for name in ("grade", "digest"))
+    order = np.lexsort((-grade, digest))
+    once = order[np.r_[True, np.diff(digest[order]) != 0]] if len(order) else order
+    lists = rows["features"].combine_chunks().take(pa.array(once))
+    size = np.asarray(lists.value_lengths())
+    return fit_features(np.asarray(lists.flatten()), np.repeat(np.arange(len(once)), size), grade[once])
 
 
 def expected_severity(text: Column, model: SeverityModel) -> Column:
