@@ -18,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import textblocks as tb
@@ -172,17 +172,19 @@ def _near_lines(docs: DataFrame, scratch: Scratch, max_edits: int, min_bytes: in
     bits = 63 // groups
     count_of = lambda name, group: F.shiftright(name, group * bits).bitwiseAND(F.lit((1 << bits) - 1))
 
-    def pairs(own: DataFrame, sought: DataFrame) -> DataFrame:
-        agree = sum((count_of("o.counts", g) == count_of("s.counts", g)).cast("int") for g in range(groups))
-        found = own.alias("o").join(sought.alias("s"), (F.col("o.key") == F.col("s.key")) & (F.col("o.line") != F.col("s.line")) & (agree >= _AGREE))
+    def pairs(own: DataFrame, sought: DataFrame, agreed: Column) -> DataFrame:
+        found = own.alias("o").join(sought.alias("s"), (F.col("o.key") == F.col("s.key")) & (F.col("o.line") != F.col("s.line")) & agreed)
         return found.select(F.least("o.line", "s.line").alias("a"), F.greatest("o.line", "s.line").alias("b"))
 
-    with_counts = lambda side: side.select(F.explode(F.array(*[
-        F.xxhash64("key", F.lit(n), *[count_of("counts", g) for g in some]) for n, some in enumerate(combinations(range(groups), _AGREE))])).alias("key"),
-        "line", "counts")
+    same = [count_of("o.counts", g) == count_of("s.counts", g) for g in range(groups)]
+    with_counts = lambda side: side.select(F.inline(F.array(*[
+        F.struct(F.xxhash64("key", F.lit(n), *[count_of("counts", g) for g in some]).alias("key"), F.lit(some[-1]).alias("last"))
+        for n, some in enumerate(combinations(range(groups), _AGREE))])), "line", "counts")
     crowded = sought.where(F.col("found") > MANY)
-    found = (pairs(own, sought.where(F.col("found") <= MANY))
-             .union(pairs(with_counts(own.join(crowded.select("key").distinct(), "key", "left_semi")), with_counts(crowded))))
+    # Lines that agree in more groups meet under several keys, and are paired under the first of them.
+    first = sum((equal & (F.col("o.last") >= g)).cast("int") for g, equal in enumerate(same)) == _AGREE
+    found = (pairs(own, sought.where(F.col("found") <= MANY), sum(equal.cast("int") for equal in same) >= _AGREE)
+             .union(pairs(with_counts(own.join(crowded.select("key").distinct(), "key", "left_semi")), with_counts(crowded), first)))
     candidates = scratch.table(found.distinct(), "candidates")
     wanted = scratch.table(candidates.select(F.col("a").alias("line")).union(candidates.select("b")).distinct(), "wanted")
     places = line_places(docs, min_bytes).join(wanted, "line", "left_semi").groupBy("line").agg(F.min(F.struct("id", "place")).alias("at"))
