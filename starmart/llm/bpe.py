@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-KNOWN_PIECES = 600_000  # pieces a worker remembers before it starts afresh
+KNOWN_PIECES = 400_000  # pieces a worker remembers before it starts afresh
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # The split of byte-level tokenizers: contractions, letters, numbers, other signs, white space.
 WORD_PATTERN = (
