@@ -175,6 +175,13 @@ def _similar_size(percent: int) -> Column:
     return (F.col("x.n") * 100 >= F.col("y.n") * percent) & (F.col("y.n") * 100 >= F.col("x.n") * percent)
 
 
+def _may_overlap(percent: int) -> Column:
+    """Whether sets that share an n-gram can link, given its place in each. As all sets have one
+    order, they share no more before it than the lower place, and no more behind it than the shorter rest."""
+    behind = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    return (F.least("x.place", "y.place") + behind) * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent
+
+
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
@@ -195,7 +202,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     copies = scratch.table(same.where("copies > 1").drop("copies"), "copies")
     copied = profiles.join(copies, ["n", "d1", "d2"]).where("id != first").select("id")
     prefixes = (profiles.where("n > 0 and id is not null").join(copied, "id", "left_anti")
-                .select("id", "n", "shared", F.explode("prefix").alias("gram")))
+                .select("id", "n", "shared", F.posexplode("prefix").alias("place", "gram")))
     often = prefixes.groupBy("gram").agg(F.count(F.lit(1)).alias("found")).where("found > 1")
     prefixes = scratch.table(prefixes.join(often, "gram"), "prefixes")
 
@@ -204,7 +211,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     few = (prefixes.where(F.col("found") <= MANY).join(hubbed, "id", "left")
            .withColumn("shared", F.greatest(F.lit(1), F.col("shared") - F.coalesce("hubbed", F.lit(0)))))
     x, y = few.alias("x"), few.alias("y")
-    pairs = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.id") < F.col("y.id")) & _similar_size(percent))
+    pairs = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.id") < F.col("y.id")) & _similar_size(percent) & _may_overlap(percent))
              .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
              .agg(F.count(F.lit(1)).alias("common"), F.min(F.least("x.shared", "y.shared")).alias("shared"))
              .where("common >= shared").select("a", "b"))
