@@ -81,7 +81,7 @@ def tokenizer_digest(path: str) -> str:
 def cached_counts(docs: DataFrame, tokenizer: str, cache_dir: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_bytes`` and ``n_tokens`` of every row of ``docs``.
 
-    Ids must be unique. A null text counts as an empty one: 0 bytes, 0 tokens.
+    Ids may repeat or be null. A null text counts as an empty one: 0 bytes, 0 tokens.
     ``cache_dir`` is a folder that all executors share. Runs may append to it at
     the same time: equal digests have equal counts, so a repeated row is harmless.
     """
@@ -89,11 +89,12 @@ def cached_counts(docs: DataFrame, tokenizer: str, cache_dir: str, id_col: str =
     path = f"{cache_dir}/{tokenizer_digest(tokenizer)}"
     text = F.coalesce(F.col(text_col), F.lit(""))
     docs = docs.select(F.col(id_col).alias("id"), text.alias("text"))
-    digests = docs.select("id", F.octet_length("text").cast("long").alias("n_bytes"), F.unhex(F.sha2("text", 256)).alias("digest"))
+    digest = F.unhex(F.sha2("text", 256))
+    digests = docs.select("id", F.octet_length("text").cast("long").alias("n_bytes"), digest.alias("digest"))
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(path)  # so that a first run finds a table
     cache = spark.read.schema(CACHE_SCHEMA).parquet(path)
     missing = digests.join(cache, "digest", "left_anti").groupBy("digest").agg(F.min("id").alias("id"))
-    (docs.join(missing, "id")
+    (docs.withColumn("own", digest).join(missing.withColumnRenamed("id", "first"), (F.col("own") == F.col("digest")) & F.col("id").eqNullSafe(F.col("first")))
      .select("digest", count_tokens(F.col("text"), tokenizer).alias("n_tokens"))
      .write.mode("append").parquet(path))
     counts = spark.read.schema(CACHE_SCHEMA).parquet(path).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))

@@ -86,6 +86,14 @@ def test_token_counts_come_from_the_cache(spark, tokenizer, scratch, monkeypatch
     assert {r.doc_id: (r.n_bytes, r.n_tokens) for r in again.collect()} == first and spark.read.parquet(f"{scratch}/*").count() == stored.count()
 
 
+def test_token_counts_of_repeated_and_missing_ids(spark, tokenizer, scratch):
+    rows = [(1, "one"), (1, "one two three four"), (None, "one two"), (None, "five six seven"), (1, "one"), (2, None)]
+    counts = token_counts.cached_counts(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer, scratch).collect()
+    key = lambda row: (row[0] or 0, row[1])
+    assert sorted([(r.doc_id, r.n_bytes, r.n_tokens) for r in counts], key=key) == [
+        (None, 7, 2), (None, 14, 3), (1, 3, 1), (1, 3, 1), (1, 18, 4), (2, 0, 0)]
+
+
 def test_leaks_are_found_in_any_order(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     texts = [None, "", item, f"Before. {item.upper()}, after", "seven eight nine ten eleven twelve x one two three four five six", "one two three four five six only", "none"]
