@@ -85,6 +85,12 @@ def duration_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaign.duration_by_outcome(_view(spark, tables_dir))
 
 
+def campaign_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contacts and conversion per month of loading, compared with the previous such month."""
+    warehouse = campaign_warehouse(spark, tables_dir)
+    return campaign.month_over_month(warehouse.campaign_analysis(), warehouse.raw_contacts())
+
+
 def contact_fatigue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversion per number of campaign contacts, with cumulative totals."""
     return campaign.contact_fatigue(_view(spark, tables_dir))

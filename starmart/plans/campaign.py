@@ -227,6 +227,31 @@ def is_prior_success(c: Column) -> Column:
     return token_equals(c, "success")
 
 
+def month_over_month(view: DataFrame, stg: DataFrame) -> DataFrame:
+    """Contacts and conversion per month of their latest load, against the month before it that has any.
+
+    Contacts are numbered in the order of their loads, so each month holds one range of numbers.
+    There is one row per calendar month: few enough to broadcast and for plain windows.
+    """
+    months = collapse_identical(stg, CONTACT_FIELDS, LOADED_AT).groupBy(
+        F.date_format(LOADED_AT, "yyyy-MM").alias("load_month")).agg(F.count(F.lit(1)).alias("n"))
+    in_order = Window.orderBy(F.col("load_month").asc_nulls_first())
+    ranges = months.withColumn("last", F.sum("n").over(in_order))
+    inside = (F.col("contacto_id") <= F.col("last")) & (F.col("contacto_id") > F.col("last") - F.col("n"))
+    per = view.join(F.broadcast(ranges), inside).groupBy("load_month").agg(*conversion_triple())
+    before = lambda name: F.lag(name).over(in_order)
+    per = per.select("*", before("total_contactos").alias("previous_contactos"),
+                     before("total_conversiones").alias("_conversions"), before("tasa_conversion_pct").alias("previous_tasa_pct"))
+    contacts, previous, conversions, earlier = (F.col(name).cast("decimal(18,0)") for name in (
+        "total_contactos", "previous_contactos", "total_conversiones", "_conversions"))
+    return per.select(
+        "load_month", "total_contactos", "total_conversiones", "tasa_conversion_pct", "previous_contactos",
+        half_up_ratio(contacts - previous, previous, 2, times=100, precision=12).alias("contactos_change_pct"),
+        "previous_tasa_pct",
+        half_up_ratio(conversions * previous - earlier * contacts, contacts * previous, 2, times=100,
+                      precision=5).alias("tasa_change_points"))
+
+
 def contact_fatigue(view: DataFrame) -> DataFrame:
     """Conversion per number of contacts in the campaign, with the cumulative
     contacts, conversions and rate of all contacts reached at most that many

@@ -1,5 +1,6 @@
 """Campaign job rules on small hand-built contacts."""
 
+from datetime import datetime
 from decimal import Decimal
 
 from rows import CONTACT_SCHEMA, contact
@@ -103,3 +104,17 @@ def test_evaluate_measures_under_slicers(spark):
     assert got.where("estado_civil = 'married'").count() == 0
     empty = reports.evaluate(view, {"conversion_rate": reports.conversion_rate()}, filters={"mes": ["dec"]})
     assert empty.count() == 1 and empty.first().conversion_rate == 0.0
+
+
+def test_month_over_month(spark):
+    def sent(load, **fields):
+        return (*contact(**fields)[:-1], datetime(2025, load, 3))
+
+    rows = [sent(1, duration="1", y="yes"), sent(1, duration="2"), sent(1, duration="3"), sent(1, duration="4"),
+            sent(4, duration="4"),  # sent again, so it counts in April
+            sent(4, duration="5", y="yes"), sent(4, duration="6", month="xyz")]  # no such month: not in the view
+    _, _, view = build(spark, rows)
+    got = campaign.month_over_month(view, spark.createDataFrame(rows, CONTACT_SCHEMA)).orderBy("load_month").collect()
+    assert [tuple(r) for r in got] == [
+        ("2025-01", 3, 1, Decimal("33.33"), None, None, None, None),
+        ("2025-04", 2, 1, Decimal("50.00"), 3, Decimal("-33.33"), Decimal("33.33"), Decimal("16.67"))]
