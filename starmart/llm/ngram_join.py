@@ -14,7 +14,8 @@ a threshold. The join is exact, up to collisions of 64-bit hashes:
    link with the hub, or they also share an n-gram that the hub lacks: else their
    overlap would lie within the hub, and so be too small, as neither document is
    smaller than the hub. So documents are searched again among n-grams outside
-   their hub. Pairs thus grow with the size of a group, not with its square.
+   their hub. There, marks of the whole sets rule out most pairs that don't link,
+   and n-grams in very many prefixes get hubs again.
 """
 
 import zlib
@@ -34,6 +35,8 @@ COUNTER_BITS = 20  # counters of n-grams, 4 bytes each, sent to every executor
 MAX_SHARED = 4  # largest number of prefix n-grams that a pair must share
 VERIFY_COST = 4.0  # cost of verifying a pair, in costs of finding one
 MANY = 64  # prefixes that hold an n-gram, from which on it gets a hub
+MANY_OUTSIDE = 4096  # the same for n-grams outside a hub, where marks rule out most pairs
+MARKS = 8  # numbers of 64 bits that mark a set
 
 
 def _need(a, b, percent: int):
@@ -123,6 +126,12 @@ def _prefixes(docs: DataFrame, size: int, percent: int, counts) -> DataFrame:
     return docs.mapInArrow(profile, f"id {docs.schema['id'].dataType.simpleString()}, n long, d1 long, d2 long, shared int, prefix array<long>")
 
 
+def _marks(gram: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
+    """Bits of each row's set: every n-gram flips one, so two sets differ in at least as many n-grams as bits."""
+    odd = np.bincount(row * (MARKS * 64) + (gram % np.uint64(MARKS * 64)).astype(np.int64), minlength=rows * MARKS * 64) & 1
+    return pa.FixedSizeListArray.from_arrays(pa.array(np.packbits(odd.astype(np.uint8)).view(np.int64)), MARKS).cast(pa.list_(pa.int64()))
+
+
 def _slices(a: pa.Array, b: pa.Array) -> Iterator[tuple[int, int]]:
     """Runs of pairs of texts that hold about as much text as a block."""
     size = np.cumsum(np.asarray(pc.add(pc.binary_length(a), pc.binary_length(b)), np.int64))
@@ -135,7 +144,7 @@ def _slices(a: pa.Array, b: pa.Array) -> Iterator[tuple[int, int]]:
 
 def _compare(pairs: DataFrame, size: int, percent: int, counts=None) -> DataFrame:
     """Whether the texts of each pair link. With ``counts``, a is the hub of b: then also
-    the prefix of b among the n-grams that its hub lacks."""
+    the prefix of b among the n-grams that its hub lacks, and marks of its set."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b, text_a, text_b = batch.columns
@@ -159,11 +168,11 @@ def _compare(pairs: DataFrame, size: int, percent: int, counts=None) -> DataFram
                     own = own[np.arange(len(own)) - np.repeat(np.cumsum(n_own) - n_own, n_own) < np.repeat(length, n_own)]
                 yield pa.record_batch([
                     a.slice(first, rows), b.slice(first, rows), pa.array(n_b), pa.array(overlap >= _need(n_a, n_b, percent)),
-                    pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]).astype(np.int32)), pa.array(own.view(np.int64)))],
-                    ["a", "b", "n", "linked", "prefix"])
+                    pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]).astype(np.int32)), pa.array(own.view(np.int64))),
+                    _marks(gram_b, row_b, rows)], ["a", "b", "n", "linked", "prefix", "marks"])
 
     kind = pairs.schema["a"].dataType.simpleString()
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}, n long, linked boolean, prefix array<long>")
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}, n long, linked boolean, prefix array<long>, marks array<long>")
 
 
 def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -182,6 +191,12 @@ def _may_overlap(percent: int) -> Column:
     return (F.least("x.place", "y.place") + behind) * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent
 
 
+def _may_differ(percent: int) -> Column:
+    """Whether sets can link, given the bits in which their marks differ."""
+    bits = sum(F.bit_count(F.col("x.marks")[k].bitwiseXOR(F.col("y.marks")[k])) for k in range(MARKS))
+    return bits * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
+
+
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
@@ -230,16 +245,16 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
                    .where("c.id != h.least.id").select(F.col("h.least.id").alias("a"), F.col("c.id").alias("b")).distinct())
         compared = scratch.table(_compare(_with_texts(starred, texts), size, percent, counts), "compared")
         links = add(links, compared.where("linked").select("a", "b"))
-        outside = compared.select(F.col("a").alias("hub"), F.explode("prefix").alias("gram"), F.col("b").alias("id"), "n", "linked")
+        outside = compared.select(F.col("a").alias("hub"), F.explode("prefix").alias("gram"), F.col("b").alias("id"), "n", "linked", "marks")
         often = (outside.groupBy("hub", "gram").agg(F.count(F.lit(1)).alias("found"), F.min("linked").alias("all_linked"))
                  .where("found > 1 and not all_linked").drop("all_linked"))
         outside = scratch.table(outside.join(often, ["hub", "gram"]), "outside")
-        x, y = (outside.where(F.col("found") <= MANY).alias(name) for name in "xy")
+        x, y = (outside.where(F.col("found") <= MANY_OUTSIDE).alias(name) for name in "xy")
         more = (x.join(y, (F.col("x.hub") == F.col("y.hub")) & (F.col("x.gram") == F.col("y.gram")) & (F.col("x.id") < F.col("y.id"))
-                       & ~(F.col("x.linked") & F.col("y.linked")) & _similar_size(percent))
+                       & ~(F.col("x.linked") & F.col("y.linked")) & _similar_size(percent) & _may_differ(percent))
                 .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
         pairs = pairs.union(scratch.table(more, "pairs"))
-        crowd = scratch.table(outside.where(F.col("found") > MANY).select("hub", "gram", "id", "n"), "crowd")
+        crowd = scratch.table(outside.where(F.col("found") > MANY_OUTSIDE).select("hub", "gram", "id", "n"), "crowd")
     verified = _compare(_with_texts(pairs.distinct(), texts), size, percent)
     links = scratch.table(add(links, verified.where("linked").select("a", "b")), "links")
     joined = scratch.table(components(links, scratch), "components")

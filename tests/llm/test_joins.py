@@ -40,9 +40,10 @@ def _edited(rng, words, vocabulary):
     return words
 
 
-@pytest.mark.parametrize("size, percent, many", [(3, 90, 64), (5, 80, 4)])
-def test_similar_groups(spark, monkeypatch, size, percent, many):
+@pytest.mark.parametrize("size, percent, many, outside", [(3, 90, 64, 4096), (5, 80, 4, 4096), (5, 80, 4, 4)])
+def test_similar_groups(spark, monkeypatch, size, percent, many, outside):
     monkeypatch.setattr(ngram_join, "MANY", many)  # with 4, groups of near copies get hubs
+    monkeypatch.setattr(ngram_join, "MANY_OUTSIDE", outside)  # with 4, again and again
     rng, vocabulary = random.Random(size), [f"w{k}" for k in range(300)]
     texts = [None, "", " \n", "One", "one", "A b"]
     for _ in range(12):
