@@ -26,7 +26,7 @@ from .components import components
 from .scratch import Scratch
 
 MAX_EDITS = 2
-MIN_BYTES = 40  # shorter lines, such as greetings, may repeat
+MIN_BYTES = 40  # in shorter lines, an edit or two can change all that they say
 MANY = 32  # lines with a segment in common, from which on letter counts are looked up too
 _AGREE = 3  # groups of letters whose counts must agree
 
@@ -47,12 +47,20 @@ def _long_lines(block: tb.Block, min_bytes: int) -> tb.Spans:
     return tb.Spans(*(x[long] for x in spans))
 
 
-def line_places(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """``line`` (a hash), ``id`` and ``place`` of every line that counts; places count from 0."""
+def _worded_lines(block: tb.Block) -> tb.Spans:
+    """Lines with a letter, a digit or a non-ASCII character; rules and brackets may repeat."""
+    spans = tb.lines(block)
+    seen = np.concatenate([[0], np.cumsum(~tb.ASCII_SIGNS[block.data])])
+    worded = seen[spans.end] > seen[spans.start]
+    return tb.Spans(*(x[worded] for x in spans))
+
+
+def line_places(docs: DataFrame) -> DataFrame:
+    """``line`` (a hash), ``id`` and ``place`` of every line with a word; places count from 0."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in tb.blocks(batch.column(1)):
-                spans = _long_lines(block, min_bytes)
+                spans = _worded_lines(block)
                 feeds = np.concatenate([[0], np.cumsum(block.data == 10)])
                 place = feeds[spans.start] - feeds[block.offsets[spans.row]]
                 yield pa.record_batch([pa.array(tb.SpanHasher(block.data)(spans.start, spans.end).view(np.int64)),
@@ -187,7 +195,7 @@ def _near_lines(docs: DataFrame, scratch: Scratch, max_edits: int, min_bytes: in
              .union(pairs(with_counts(own.join(crowded.select("key").distinct(), "key", "left_semi")), with_counts(crowded), first)))
     candidates = scratch.table(found.distinct(), "candidates")
     wanted = scratch.table(candidates.select(F.col("a").alias("line")).union(candidates.select("b")).distinct(), "wanted")
-    places = line_places(docs, min_bytes).join(wanted, "line", "left_semi").groupBy("line").agg(F.min(F.struct("id", "place")).alias("at"))
+    places = line_places(docs).join(wanted, "line", "left_semi").groupBy("line").agg(F.min(F.struct("id", "place")).alias("at"))
     spots = scratch.table(places.select("line", "at.id", "at.place"), "spots")
     texts = scratch.table(docs.join(spots, "id").select("line", F.get(F.split("text", "\n", -1), F.col("place")).alias("text")), "texts")
 
@@ -205,14 +213,14 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_bytes: int =
     """``id_col`` and ``repeated``, the sorted places of lines to remove, for each document that has any.
 
     Lines that matches lead to, directly or over other lines, are one class; the first of a
-    class in the order of ids and places stays. Lines of fewer than ``min_bytes`` bytes always
-    stay; near matches need ``max_edits`` bytes more. Null and empty texts have no lines.
+    class in the order of ids and places stays. Equal lines match at any length, if they hold a
+    word; near matches need ``min_bytes + max_edits`` bytes. Null and empty texts have no lines.
     """
     scratch = Scratch(docs.sparkSession, "line-dedup")
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
     links = scratch.table(_near_lines(docs, scratch, max_edits, min_bytes), "links")
     near = scratch.table(components(links, scratch).withColumnRenamed("id", "line"), "near")
-    lines = (line_places(docs, min_bytes).join(near, "line", "left")
+    lines = (line_places(docs).join(near, "line", "left")
              .select(F.coalesce("component", "line").alias("line"), "id", "place"))
     first = lines.groupBy("line").agg(F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
     first = scratch.table(first.select("line", "first"), "first")

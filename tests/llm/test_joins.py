@@ -91,7 +91,7 @@ def test_repeated_lines(spark, monkeypatch):
     base = ["".join(rng.choice("abcdefgh ") for _ in range(rng.randint(20, 40))).encode() + b"." for _ in range(15)]
     texts = [None, "", "\n\n", "short\nshort"] + ["\n".join(rng.choice([_typos(rng, rng.choice(base)).decode(), "tiny", ""]) for _ in range(rng.randint(0, 6))) for _ in range(60)]
     rows = [(k * 13 % 509, t) for k, t in enumerate(texts)]
-    lines = [(i, p, line.encode()) for i, t in sorted(rows, key=lambda r: r[0]) for p, line in enumerate((t or "").split("\n")) if len(line.encode()) >= least]
+    lines = [(i, p, line.encode()) for i, t in sorted(rows, key=lambda r: r[0]) for p, line in enumerate((t or "").split("\n")) if line]
     kinds = sorted({line for *_, line in lines})
     group = _groups(kinds, [(a, b) for a in kinds for b in kinds if a < b and min(len(a), len(b)) >= least + most and abs(len(a) - len(b)) <= most and _distance(a, b) <= most])
     seen, want = set(), {}
@@ -107,6 +107,12 @@ def test_repeated_lines(spark, monkeypatch):
         assert cleaned[i].text == kept and cleaned[i].n_removed_lines == len(want.get(i, []))
 
 
+def test_short_lines_repeat(spark):
+    docs = spark.createDataFrame([(2, "All rights reserved.\n---\nNew.\n\n\u8a31\u53ef"), (1, "---\nAll rights reserved.\n\n\u8a31\u53ef"), (3, "New.\n***\n***")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == {
+        1: "---\nAll rights reserved.\n\n\u8a31\u53ef", 2: "---\nNew.\n", 3: "***\n***"}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.similar_groups(empty).isEmpty() and line_dedup.remove_repeated_lines(empty).isEmpty()
