@@ -1,50 +1,58 @@
 """Remove lines that repeat, or nearly repeat, a line that stands earlier in the corpus.
 
-Two lines match when at most ``max_edits`` bytes must be inserted, deleted or
-replaced. A line is cut into ``max_edits + 1`` segments, one of which its match must
-hold unchanged, at a place that the edits before and after it allow. Lines look up
-such substrings among the segments of lines as long as they are or a little shorter,
-and pairs found that way are verified by bit-parallel edit distance within a band.
-
-Letters fall into groups, an edit changes the counts of two groups at most, and there are
-three groups more than all edits can change, so the counts of some three groups must
-agree. A segment that many lines share is looked up together with such counts, so lines
-in which only words differ stay apart.
+Two lines match when at most ``percent`` of the bytes of the longer one must be inserted,
+deleted or replaced. So many edits leave at least one stretch of a known length unchanged.
+Every window of that length marks its run of bytes of smallest hash, so lines that match
+have a marked run in common, wherever it has moved to. Lengths are dealt into bands, each
+with a window of its own. Lines that share a run are compared if its places, their lengths
+and their letter counts allow a match, and edit distance decides.
+
+Lines that share a run are compared with the first of them to begin with, and with each
+other only if that hasn't linked them yet, so many near copies of a line cost few comparisons.
 """
 
-from collections.abc import Iterator
-from itertools import combinations
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import textblocks as tb
 from .components import components
 from .scratch import Scratch
 
-MAX_EDITS = 2
+PERCENT = 5  # of the bytes of a line that may differ
 MIN_BYTES = 40  # in shorter lines, an edit or two can change all that they say
-MANY = 32  # lines with a segment in common, from which on letter counts are looked up too
-_AGREE = 3  # groups of letters whose counts must agree
-
-
-def _letter_groups(max_edits: int) -> list[np.ndarray]:
-    """Codes of the 256 byte values for each group, 0 outside it; summed over a line they stand
-    for its letter counts. Bytes of non-ASCII characters form one group, so that an edit of one
-    byte changes two groups at most."""
-    groups = 2 * max_edits + _AGREE
-    code = np.random.default_rng(7).integers(1, 1 << 62, 256, dtype=np.uint64)
-    group = np.where(np.arange(256) < 128, 1 + np.arange(256) % (groups - 1), 0)
-    return [np.where(group == g, code, np.uint64(0)) for g in range(groups)]
-
-
-def _long_lines(block: tb.Block, min_bytes: int) -> tb.Spans:
-    spans = tb.lines(block)
-    long = spans.end - spans.start >= min_bytes
-    return tb.Spans(*(x[long] for x in spans))
+_PLACE_BITS = np.uint64(28)
+_LETTER_GROUPS = 8
+
+
+class Band(NamedTuple):
+    """Lines of ``low`` to ``high - 1`` bytes, and those from ``least`` on that may match one of them."""
+
+    least: int
+    low: int
+    high: int
+    run: int  # bytes of a marked run
+    window: int  # runs of which one is marked
+
+
+@lru_cache
+def _bands(percent: int, min_bytes: int, longest: int) -> list[Band]:
+    out, low = [], max(min_bytes, -(-100 // percent))  # shorter lines allow no edit
+    while low <= longest:
+        high = low + max(1, low // 8)
+        size = np.arange(low, high)
+        edits = size * percent // 100
+        intact = int((-(-(size - edits) // (edits + 1))).min())
+        run = -(-intact * 3 // 4)
+        out.append(Band(max(min_bytes, low - low * percent // 100), low, high, run, intact - run + 1))
+        low = high
+    return out
 
 
 def _worded_lines(block: tb.Block) -> tb.Spans:
@@ -70,130 +78,99 @@ def line_places(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(places, f"line long, id {docs.schema['id'].dataType.simpleString()}, place int")
 
 
-def _segments(size: np.ndarray, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Start and length of each of ``count`` even segments, the longer ones last."""
-    short, longer = size // count, size % count
-    return [(k * short + np.maximum(0, k - (count - longer)), short + (k >= count - longer)) for k in range(count)]
-
-
-def _segment_key(hasher: tb.SpanHasher, start: np.ndarray, length: np.ndarray, number: int, size: np.ndarray, parts: int) -> np.ndarray:
-    return tb.mix(hasher(start, start + length) + (size * parts + number).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-
-
-def _own_keys(hasher: tb.SpanHasher, spans: tb.Spans, max_edits: int) -> list[np.ndarray]:
-    size, parts = spans.end - spans.start, max_edits + 1
-    return [_segment_key(hasher, spans.start + at, length, k, size, parts) for k, (at, length) in enumerate(_segments(size, parts))]
-
-
-def _sought_keys(hasher: tb.SpanHasher, spans: tb.Spans, max_edits: int) -> list[np.ndarray]:
-    """Keys under which a match would stand that is as long as the line or a little shorter."""
-    size, parts = spans.end - spans.start, max_edits + 1
-    keys = []
-    for less in range(parts):
-        for k, (at, length) in enumerate(_segments(size - less, parts)):
-            # Segment k may count on k edits at most before it, and on the rest behind it.
-            low, high = max(-k, less - (max_edits - k)), min(k, less + (max_edits - k))
-            keys += [_segment_key(hasher, spans.start + at + shift, length, k, size - less, parts) for shift in range(low, high + 1)]
-    return keys
-
-
-def _letter_counts(block: tb.Block, spans: tb.Spans, max_edits: int) -> np.ndarray:
-    """Hashes of the letter counts of each group, packed into one number."""
-    groups = _letter_groups(max_edits)
-    bits = np.uint64(63 // len(groups))
+def _marked_runs(hasher: tb.SpanHasher, start: np.ndarray, size: np.ndarray, band: Band) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each marked run, the number of its line and its place in it."""
+    at = np.arange(size.max() - band.run + 1)
+    begin = start[:, None] + np.minimum(at, (size - band.run)[:, None])
+    # Of equal runs in a window the first is marked.
+    least = hasher(begin, begin + band.run) >> _PLACE_BITS << _PLACE_BITS | at.astype(np.uint64)
+    seen = 1
+    while seen < band.window:
+        more = min(seen, band.window - seen)
+        least = np.minimum(least[:, :-more], least[:, more:])
+        seen += more
+    new = np.arange(least.shape[1]) <= (size - band.run - band.window + 1)[:, None]
+    new[:, 1:] &= least[:, 1:] != least[:, :-1]
+    line = np.flatnonzero(new) // new.shape[1]
+    place = (least[new] & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
+    return hasher(start[line] + place, start[line] + place + band.run), line, place
+
+
+def _letter_counts(block: tb.Block, spans: tb.Spans) -> np.ndarray:
+    """Counts of eight groups of bytes, modulo 256, packed into one number."""
     out = np.zeros(len(spans.start), np.uint64)
-    for code in groups:
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(code[block.data], dtype=np.uint64)])
-        out = out << bits | tb.mix(sums[spans.end] - sums[spans.start]) >> (np.uint64(64) - bits)
+    for group in range(_LETTER_GROUPS):
+        sums = np.concatenate([np.zeros(1, np.uint8), np.cumsum(block.data % _LETTER_GROUPS == group, dtype=np.uint8)])
+        out = out << np.uint64(8) | (sums[spans.end] - sums[spans.start]).astype(np.uint64)
     return out
 
 
-def line_keys(docs: DataFrame, max_edits: int, min_bytes: int, sought: bool) -> DataFrame:
-    """``key`` and ``line``, once for each line of a block; of ``own`` keys also the letter ``counts``."""
+def line_keys(docs: DataFrame, percent: int, min_bytes: int) -> DataFrame:
+    """``key``, ``line`` and ``place`` of the marked runs of every line, with the line's ``size``
+    and ``letters``, once for each line of a block."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in tb.blocks(batch.column(0)):
-                spans = _long_lines(block, min_bytes + max_edits)
+                spans = tb.lines(block)
+                long = spans.end - spans.start >= min_bytes
+                spans = tb.Spans(*(x[long] for x in spans))
                 hasher = tb.SpanHasher(block.data)
                 line, first = np.unique(hasher(spans.start, spans.end), return_index=True)
                 spans = tb.Spans(*(x[first] for x in spans))
-                found = (_sought_keys if sought else _own_keys)(hasher, spans, max_edits)
-                columns = {"key": np.concatenate(found), "line": np.tile(line, len(found))}
-                if not sought:
-                    columns["counts"] = np.tile(_letter_counts(block, spans, max_edits), len(found))
-                yield pa.record_batch([pa.array(c.view(np.int64)) for c in columns.values()], list(columns))
-
-    # Dealt by key at once, equal rows meet and the joins below need no other shuffle.
-    return docs.select("text").mapInArrow(keys, "key long, line long" + ("" if sought else ", counts long")).repartition("key").distinct()
-
-
-def within_edits(a: list[bytes], b: list[bytes], max_edits: int) -> np.ndarray:
-    """Whether each pair is at most ``max_edits`` edits apart.
-
-    Bit d of ``reach[e]`` says that the prefix of a read so far turns into the prefix of b
-    that is d - max_edits longer, with e edits. All pairs advance together, one byte at a time.
-    """
-    width = 2 * max_edits + 1
-    size_a, size_b = (np.array([len(x) for x in side], np.int64) for side in (a, b))
-    out = np.zeros(len(a), bool)
-    pair = np.flatnonzero(np.abs(size_a - size_b) <= max_edits)
-    for some in np.array_split(pair, max(1, int(size_a[pair].sum() // (1 << 21)))):
-        if not len(some):
-            continue
-        longest = int(max(size_a[some].max(), size_b[some].max()))
-        left = np.zeros((len(some), longest), np.int16) - 1
-        right = np.zeros((len(some), longest + width), np.int16) - 2
-        left[np.arange(longest) < size_a[some, None]] = np.frombuffer(b"".join([a[i] for i in some]), np.uint8)
-        right[:, max_edits:max_edits + longest][np.arange(longest) < size_b[some, None]] = np.frombuffer(b"".join([b[i] for i in some]), np.uint8)
-        mask, active = (1 << width) - 1, np.arange(len(some))
-        reach = [np.full(len(some), (1 << (max_edits + e + 1)) - (1 << max_edits), np.int64) for e in range(max_edits + 1)]
-        for t in range(longest + 1):
-            ended = size_a[some[active]] == t
-            if ended.any():
-                goal = size_b[some[active[ended]]] - t + max_edits
-                out[some[active[ended]]] = reach[-1][ended] >> goal & 1 == 1
-            go = ~ended & (reach[-1] != 0)
-            if not go.all():
-                active, reach = active[go], [r[go] for r in reach]
-            if not len(active):
-                break
-            same = np.zeros(len(active), np.int64)
-            for d in range(width):
-                same |= (left[active, t] == right[active, t + d]).astype(np.int64) << d
-            after = [reach[0] & same]
-            for e in range(1, max_edits + 1):  # equal, replaced, deleted, inserted
-                after.append((reach[e] & same | reach[e - 1] | reach[e - 1] >> 1 | after[-1] << 1) & mask)
-            reach = after
-    return out
-
-
-def _near_lines(docs: DataFrame, scratch: Scratch, max_edits: int, min_bytes: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of different lines that match."""
-    own = scratch.table(line_keys(docs, max_edits, min_bytes, sought=False), "own")
-    holders = own.groupBy("key").agg(F.count(F.lit(1)).alias("found"), F.min("line").alias("one"))
-    sought = line_keys(docs, max_edits, min_bytes, sought=True).join(holders, "key").where("found > 1 or one != line").select("key", "line", "found")
-    sought = scratch.table(sought, "sought")
-
-    counts = own.select("line", "counts").join(sought.select("line").distinct(), "line", "left_semi").distinct()
-    sought = sought.join(counts, "line")
-    groups = 2 * max_edits + _AGREE
-    bits = 63 // groups
-    count_of = lambda name, group: F.shiftright(name, group * bits).bitwiseAND(F.lit((1 << bits) - 1))
-
-    def pairs(own: DataFrame, sought: DataFrame, agreed: Column) -> DataFrame:
-        found = own.alias("o").join(sought.alias("s"), (F.col("o.key") == F.col("s.key")) & (F.col("o.line") != F.col("s.line")) & agreed)
-        return found.select(F.least("o.line", "s.line").alias("a"), F.greatest("o.line", "s.line").alias("b"))
-
-    same = [count_of("o.counts", g) == count_of("s.counts", g) for g in range(groups)]
-    with_counts = lambda side: side.select(F.inline(F.array(*[
-        F.struct(F.xxhash64("key", F.lit(n), *[count_of("counts", g) for g in some]).alias("key"), F.lit(some[-1]).alias("last"))
-        for n, some in enumerate(combinations(range(groups), _AGREE))])), "line", "counts")
-    crowded = sought.where(F.col("found") > MANY)
-    # Lines that agree in more groups meet under several keys, and are paired under the first of them.
-    first = sum((equal & (F.col("o.last") >= g)).cast("int") for g, equal in enumerate(same)) == _AGREE
-    found = (pairs(own, sought.where(F.col("found") <= MANY), sum(equal.cast("int") for equal in same) >= _AGREE)
-             .union(pairs(with_counts(own.join(crowded.select("key").distinct(), "key", "left_semi")), with_counts(crowded), first)))
-    candidates = scratch.table(found.distinct(), "candidates")
+                size, letters = spans.end - spans.start, _letter_counts(block, spans)
+                for band in _bands(percent, min_bytes, 2 * int(size.max(initial=0))):
+                    some = np.flatnonzero((size >= band.least) & (size < band.high))
+                    if not len(some):
+                        continue
+                    run, row, place = _marked_runs(hasher, spans.start[some], size[some], band)
+                    row = some[row]
+                    yield pa.record_batch([pa.array(tb.mix(run + np.uint64(band.low)).view(np.int64)), pa.array(line[row].view(np.int64)), pa.array(place.astype(np.int32)),
+                                           pa.array(size[row].astype(np.int32)), pa.array(letters[row].view(np.int64))], ["key", "line", "place", "size", "letters"])
+
+    return docs.select("text").mapInArrow(keys, "key long, line long, place int, size int, letters long")
+
+
+def _differs_at(a: bytes, b: bytes) -> int:
+    """Length of the common beginning."""
+    n = min(len(a), len(b))
+    differ = np.frombuffer(a, np.uint8, n) != np.frombuffer(b, np.uint8, n)
+    return int(differ.argmax()) if differ.any() else n
+
+
+def _is_within(a: bytes, b: bytes, most: int) -> bool:
+    """Myers' bit-parallel edit distance; bit i of ``up`` and ``down`` says how the distance
+    changes from the first i bytes of a to one more."""
+    same = _differs_at(a, b)
+    a, b = a[same:], b[same:]
+    same = _differs_at(a[::-1], b[::-1])
+    a, b = a[:len(a) - same], b[:len(b) - same]
+    if abs(len(a) - len(b)) > most or not a or not b:
+        return max(len(a), len(b)) <= most
+    places: dict[int, int] = {}
+    for i, byte in enumerate(a):
+        places[byte] = places.get(byte, 0) | 1 << i
+    every, last = (1 << len(a)) - 1, 1 << len(a) - 1
+    up, down, distance = every, 0, len(a)
+    for left, byte in zip(range(len(b) - 1, -1, -1), b):
+        equal = places.get(byte, 0)
+        level = (equal & up) + up ^ up | equal
+        more, less = down | every & ~(level | up), up & level
+        distance += bool(more & last) - bool(less & last)
+        if distance - left > most:
+            return False
+        more, equal = more << 1 | 1, equal | down
+        up, down = (less << 1 | ~(equal | more)) & every, more & equal & every
+    return True
+
+
+def within_edits(a: list[bytes], b: list[bytes], max_edits: int | Sequence[int]) -> np.ndarray:
+    """Whether each pair is at most ``max_edits`` edits apart, a number for all or one for each."""
+    return np.array([_is_within(*pair) for pair in zip(a, b, np.broadcast_to(max_edits, len(a)).tolist())], bool)
+
+
+def _verified(docs: DataFrame, candidates: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` of lines that match."""
+    candidates = scratch.table(candidates.distinct(), "candidates")
     wanted = scratch.table(candidates.select(F.col("a").alias("line")).union(candidates.select("b")).distinct(), "wanted")
     places = line_places(docs).join(wanted, "line", "left_semi").groupBy("line").agg(F.min(F.struct("id", "place")).alias("at"))
     spots = scratch.table(places.select("line", "at.id", "at.place"), "spots")
@@ -202,23 +179,51 @@ def _near_lines(docs: DataFrame, scratch: Scratch, max_edits: int, min_bytes: in
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (batch.column(k).cast(pa.binary()).to_pylist() for k in (2, 3))
-            yield pa.RecordBatch.from_arrays([pc.filter(batch.column(k), pa.array(within_edits(a, b, max_edits))) for k in (0, 1)], ["a", "b"])
+            match = pa.array(within_edits(a, b, [max(len(x), len(y)) * percent // 100 for x, y in zip(a, b)]))
+            yield pa.RecordBatch.from_arrays([pc.filter(batch.column(k), match) for k in (0, 1)], ["a", "b"])
+
+    found = (candidates.join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a")
+             .join(texts.select(F.col("line").alias("b"), F.col("text").alias("text_b")), "b")
+             .select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"))
+    return scratch.table(found, "links")
+
+
+def _may_match(percent: int) -> Column:
+    """Whether the edits that two lines ``o`` and ``s`` need at least, before and after a run that
+    they share and by their letter counts, are few enough. An edit changes two counts at most."""
+    apart = F.abs(F.col("o.place") - F.col("s.place")) + F.abs(F.col("o.size") - F.col("o.place") - F.col("s.size") + F.col("s.place"))
+    count = lambda side, group: F.shiftright(f"{side}.letters", 8 * group).bitwiseAND(F.lit(255)).cast("int")
+    change = [F.abs(count("o", g) - count("s", g)) for g in range(_LETTER_GROUPS)]
+    most = F.greatest("o.size", "s.size").cast("long") * percent
+    return (apart * 100 <= most) & (sum(F.least(c, 256 - c) for c in change) * 50 <= most)
+
+
+def _near_lines(docs: DataFrame, scratch: Scratch, percent: int, min_bytes: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different lines that match, enough to link all that matches link."""
+    holders = Window.partitionBy("key")
+    keys = line_keys(docs, percent, min_bytes).withColumns({"first": F.min("line").over(holders), "last": F.max("line").over(holders)})
+    shared = scratch.table(keys.where("first != last").drop("last").distinct(), "shared")
+
+    def pairs(one: DataFrame, other: DataFrame, also: Column) -> DataFrame:
+        found = one.alias("o").join(other.alias("s"), (F.col("o.key") == F.col("s.key")) & (F.col("o.line") < F.col("s.line")) & also & _may_match(percent))
+        return found.select(F.col("o.line").alias("a"), F.col("s.line").alias("b"))
 
-    return (candidates.join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("line").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"))
+    links = _verified(docs, pairs(shared.where("line = first"), shared, F.lit(True)), scratch, percent)
+    linked = scratch.table(components(links, scratch).withColumnRenamed("id", "line"), "linked")
+    rest = shared.join(linked, "line", "left").withColumn("component", F.coalesce("component", "line"))
+    return links.union(_verified(docs, pairs(rest.where("line != first"), rest, F.col("o.component") != F.col("s.component")), scratch, percent))
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_bytes: int = MIN_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_bytes: int = MIN_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``repeated``, the sorted places of lines to remove, for each document that has any.
 
     Lines that matches lead to, directly or over other lines, are one class; the first of a
     class in the order of ids and places stays. Equal lines match at any length, if they hold a
-    word; near matches need ``min_bytes + max_edits`` bytes. Null and empty texts have no lines.
+    word; near matches need ``min_bytes`` bytes. Null and empty texts have no lines.
     """
     scratch = Scratch(docs.sparkSession, "line-dedup")
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    links = scratch.table(_near_lines(docs, scratch, max_edits, min_bytes), "links")
+    links = scratch.table(_near_lines(docs, scratch, percent, min_bytes), "near_lines")
     near = scratch.table(components(links, scratch).withColumnRenamed("id", "line"), "near")
     lines = (line_places(docs).join(near, "line", "left")
              .select(F.coalesce("component", "line").alias("line"), "id", "place"))
@@ -226,17 +231,17 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_bytes: int =
     first = scratch.table(first.select("line", "first"), "first")
     again = lines.join(first, "line").where(F.struct("id", "place") != F.col("first"))
     result = scratch.table(again.groupBy("id").agg(F.array_sort(F.collect_set("place")).alias("repeated")).withColumnRenamed("id", id_col), "repeated")
-    scratch.drop("own", "sought", "candidates", "wanted", "spots", "texts", "links", "edges", "near", "first")
+    scratch.drop("shared", "candidates", "wanted", "spots", "texts", "links", "linked", "near_lines", "edges", "near", "first")
     return result
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_bytes: int = MIN_BYTES, id_col: str = "doc_id",
+def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT, min_bytes: int = MIN_BYTES, id_col: str = "doc_id",
                           text_col: str = "text", count_col: str = "n_removed_lines") -> DataFrame:
     """``docs`` without its repeated lines, and ``count_col``, how many each document lost.
 
     See ``repeated_lines``. Documents that lose all their lines keep an empty text.
     """
-    repeated = repeated_lines(docs, max_edits, min_bytes, id_col, text_col).select(F.col(id_col).alias("_id"), F.col("repeated").alias("_repeated"))
+    repeated = repeated_lines(docs, percent, min_bytes, id_col, text_col).select(F.col(id_col).alias("_id"), F.col("repeated").alias("_repeated"))
     text = F.array_join(F.filter(F.split(F.col(text_col), "\n", -1), lambda line, place: ~F.array_contains("_repeated", place)), "\n")
     return (docs.join(repeated, F.col(id_col) == F.col("_id"), "left")
             .withColumn(text_col, F.when(F.col("_repeated").isNull(), F.col(text_col)).otherwise(text))

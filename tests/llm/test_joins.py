@@ -85,28 +85,49 @@ def test_edit_distance():
         assert line_dedup.within_edits(a, b, most).tolist() == [_distance(x, y) <= most for x, y in zip(a, b)]
 
 
-def test_repeated_lines(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "MANY", 2)
-    rng, most, least = random.Random(6), 2, 12
+def test_repeated_lines(spark):
+    rng, percent, least = random.Random(6), 8, 14
     base = ["".join(rng.choice("abcdefgh ") for _ in range(rng.randint(20, 40))).encode() + b"." for _ in range(15)]
     texts = [None, "", "\n\n", "short\nshort"] + ["\n".join(rng.choice([_typos(rng, rng.choice(base)).decode(), "tiny", ""]) for _ in range(rng.randint(0, 6))) for _ in range(60)]
     rows = [(k * 13 % 509, t) for k, t in enumerate(texts)]
     lines = [(i, p, line.encode()) for i, t in sorted(rows, key=lambda r: r[0]) for p, line in enumerate((t or "").split("\n")) if line]
     kinds = sorted({line for *_, line in lines})
-    group = _groups(kinds, [(a, b) for a in kinds for b in kinds if a < b and min(len(a), len(b)) >= least + most and abs(len(a) - len(b)) <= most and _distance(a, b) <= most])
+    group = _groups(kinds, [(a, b) for a in kinds for b in kinds if a < b and min(len(a), len(b)) >= least and _distance(a, b) <= max(len(a), len(b)) * percent // 100])
     seen, want = set(), {}
     for i, place, line in lines:
         if group[line] in seen:
             want.setdefault(i, []).append(place)
         seen.add(group[line])
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    cleaned = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs, most, least).collect()}
+    cleaned = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs, percent, least).collect()}
     assert len(cleaned) == len(rows) and want
     for i, text in rows:
         kept = None if text is None else "\n".join(line for p, line in enumerate(text.split("\n")) if p not in want.get(i, []))
         assert cleaned[i].text == kept and cleaned[i].n_removed_lines == len(want.get(i, []))
 
 
+def test_lines_with_changed_words(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("aeilnorst") for _ in range(rng.randint(3, 7)))
+    lines = []
+    for size in (12, 20, 40, 150):
+        for _ in range(6):
+            line = [word() for _ in range(size)]
+            lines.append(" ".join(line))
+            for at in rng.sample(range(size), max(1, size // 30)):
+                line[at] = word()
+            lines.append(" ".join(line))
+            spread = bytearray(lines[-2].encode())
+            spread[10::21] = b"#" * len(spread[10::21])  # no stretch of more than 20 bytes stays
+            lines.append(spread.decode())
+    near = [(a, b) for a in range(len(lines)) for b in range(a) if a // 3 == b // 3
+            and _distance(lines[a].encode(), lines[b].encode()) <= max(len(lines[a]), len(lines[b])) * 5 // 100]
+    group = _groups(range(len(lines)), near)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(3)
+    removed = {r.doc_id for r in line_dedup.remove_repeated_lines(docs).collect() if r.n_removed_lines}
+    assert len(near) > 40 and removed == {i for i, first in group.items() if i != first}
+
+
 def test_short_lines_repeat(spark):
     docs = spark.createDataFrame([(2, "All rights reserved.\n---\nNew.\n\n\u8a31\u53ef"), (1, "---\nAll rights reserved.\n\n\u8a31\u53ef"), (3, "New.\n***\n***")], "doc_id long, text string")
     assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == {
