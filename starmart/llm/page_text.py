@@ -9,9 +9,12 @@ differs becomes a slot. Wrappers of parts of a host's pages are aligned in the s
 way, so a large host is inferred by many tasks.
 
 The main text is what stands in a page's article, or else in its body, without menus
-and other elements around it and without text that is fixed on the host's pages.
+and other elements around it and without text that is fixed on the host's pages. Blocks
+of text that stand in the article of every page are fixed too, wherever they stand in it.
+Pages of equal text count as one, since nothing tells their template from their text.
 """
 
+import hashlib
 import html
 import json
 import re
@@ -23,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_PAGES = 3  # pages that must agree before text counts as fixed
+MIN_PAGES = 3  # pages of different text that must agree before text counts as fixed
 PARTS = 32  # groups of tasks whose wrappers are aligned first
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -40,19 +43,26 @@ _AROUND_NAME = re.compile(r"\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|co
 
 
 class Node:
-    """An element of a page or of a wrapper. ``text``: its own text, None once it is a slot."""
+    """An element of a page or of a wrapper. ``text``: its own text, None once it is a slot.
+    ``pages``: digests of the text of pages that have it, ``MIN_PAGES`` at most. ``blocks``: digests
+    of the blocks of text that all of them have in it, for articles and the whole page."""
 
-    __slots__ = ("key", "text", "optional", "repeated", "pages", "children")
+    __slots__ = ("key", "text", "optional", "repeated", "pages", "blocks", "children")
 
-    def __init__(self, key: str, text: str | None = "", optional=False, repeated=False, pages=1, children=()):
-        self.key, self.text, self.optional, self.repeated, self.pages, self.children = key, text, optional, repeated, pages, list(children)
+    def __init__(self, key: str, text: str | None = "", optional=False, repeated=False, pages=(), blocks=(), children=()):
+        self.key, self.text, self.optional, self.repeated = key, text, optional, repeated
+        self.pages, self.blocks, self.children = frozenset(pages), frozenset(blocks), list(children)
 
     def packed(self) -> list:
-        return [self.key, self.text, int(self.optional), int(self.repeated), self.pages, [c.packed() for c in self.children]]
+        return [self.key, self.text, int(self.optional), int(self.repeated), sorted(self.pages), sorted(self.blocks), [c.packed() for c in self.children]]
 
     @classmethod
     def unpacked(cls, row: list) -> "Node":
-        return cls(row[0], row[1], bool(row[2]), bool(row[3]), row[4], map(cls.unpacked, row[5]))
+        return cls(row[0], row[1], bool(row[2]), bool(row[3]), row[4], row[5], map(cls.unpacked, row[6]))
+
+
+def _digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=7).digest())
 
 
 def _key(tag: str, attributes: str) -> str:
@@ -111,7 +121,8 @@ def page_wrapper(page: str) -> Node:
     """The wrapper of a single page."""
     root = Node("")
     path = [root]
-    for kind, value in _walk(page):
+    walk = list(_walk(page))
+    for kind, value in walk:
         if kind == "open":
             path.append(Node(value))
         elif kind == "text":
@@ -122,9 +133,20 @@ def page_wrapper(page: str) -> Node:
             siblings = path[-1].children
             if siblings and siblings[-1].key == node.key:
                 siblings[-1] = align(siblings[-1], node)
-                siblings[-1].repeated, siblings[-1].pages = True, 1
+                siblings[-1].repeated = True
             else:
                 siblings.append(node)
+    blocks = _blocks(walk, None, False)
+    digests: dict[str, set[int]] = {"": set()}
+    for text, main, _ in blocks:
+        digests[""].add(_digest(text))
+        digests.setdefault(main, set()).add(_digest(text))
+    pages = frozenset([_digest("\n".join(text for text, *_ in blocks))])
+    nodes = [root]
+    while nodes:
+        node = nodes.pop()
+        node.pages, node.blocks = pages, frozenset(digests.get(node.key, ()))
+        nodes += node.children
     return root
 
 
@@ -161,7 +183,7 @@ def _fold(nodes: list[Node]) -> list[Node]:
         if node.key in first and first[node.key] is not node:
             kept = first[node.key]
             merged = align(kept, node)
-            kept.text, kept.children, kept.repeated, kept.pages = merged.text, merged.children, True, max(kept.pages, node.pages)
+            kept.text, kept.children, kept.repeated, kept.pages, kept.blocks = merged.text, merged.children, True, merged.pages, merged.blocks
         else:
             first[node.key] = node
     return list(first.values())
@@ -169,8 +191,8 @@ def _fold(nodes: list[Node]) -> list[Node]:
 
 def align(a: Node, b: Node) -> Node:
     """The wrapper of all that ``a`` and ``b`` stand for; both have the same key."""
-    return Node(a.key, a.text if a.text == b.text else None, a.optional or b.optional, a.repeated or b.repeated, a.pages + b.pages,
-                _merge_siblings(a.children, b.children))
+    return Node(a.key, a.text if a.text == b.text else None, a.optional or b.optional, a.repeated or b.repeated,
+                sorted(a.pages | b.pages)[:MIN_PAGES], a.blocks & b.blocks, _merge_siblings(a.children, b.children))
 
 
 def _around(key: str) -> bool:
@@ -190,22 +212,23 @@ def _has_main(node: Node) -> bool:
     return any(_has_text(c) if _is_main(c.key) else _has_main(c) for c in node.children if not _around(c.key))
 
 
-def main_text(page: str, wrapper: Node, has_main: bool) -> str:
-    """Blocks of main text, one a line, with white space inside a block as single spaces."""
-    has_main = has_main and _MAIN_TAG.search(page) is not None  # else a page of its own kind
+def _blocks(walk: Iterable[tuple[str, str]], wrapper: Node | None, has_main: bool) -> list[tuple[str, str, Node | None]]:
+    """Blocks of text that can be main text, with white space as single spaces, each with the key
+    of the article it stands in ("" outside one) and the wrapper's node for that."""
     blocks, block = [], []
-    path: list[tuple[Node | None, bool, bool]] = [(wrapper, False, not has_main)]  # node, left out, inside the main text
+    # Of each open element: its node, whether it is left out, whether it holds main text, the article around it and its node.
+    path: list[tuple[Node | None, bool, bool, str, Node | None]] = [(wrapper, False, not has_main, "", wrapper)]
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(block)).split())
         if text:
-            blocks.append(text)
+            blocks.append((text, *path[-1][3:]))
         block.clear()
 
-    for kind, value in _walk(page):
-        node, out, inside = path[-1]
+    for kind, value in walk:
+        node, out, inside, main, main_node = path[-1]
         if kind == "text":
-            fixed = not has_main and node is not None and node.pages >= MIN_PAGES and node.text == " ".join(value.split())
+            fixed = not has_main and node is not None and len(node.pages) >= MIN_PAGES and node.text == " ".join(value.split())
             if inside and not out and not fixed:
                 block.append(value)
             continue
@@ -216,11 +239,28 @@ def main_text(page: str, wrapper: Node, has_main: bool) -> str:
             block.append(" ")
         if kind == "open":
             child = next((c for c in node.children if c.key == value), None) if node is not None else None
-            path.append((child, out or _around(value), inside or _is_main(value)))
+            if not main and _is_main(value):
+                main, main_node = value, child
+            path.append((child, out or _around(value), inside or _is_main(value), main, main_node))
         else:
             path.pop()
     end_block()
-    return "\n".join(blocks)
+    return blocks
+
+
+def main_text(page: str, wrapper: Node, has_main: bool) -> str:
+    """Blocks of main text, one a line, with white space inside a block as single spaces.
+
+    If most of an article, by blocks and by letters, stands on all pages, they are versions
+    of one text, and all of it stays.
+    """
+    has_main = has_main and _MAIN_TAG.search(page) is not None  # else a page of its own kind
+    blocks = _blocks(_walk(page), wrapper, has_main)
+    own = [text for text, _, node in blocks if node is None or len(node.pages) < MIN_PAGES or _digest(text) not in node.blocks]
+    texts = [text for text, *_ in blocks]
+    if has_main and 2 * len(own) < len(texts) and 2 * sum(map(len, own)) < sum(map(len, texts)):
+        own = texts
+    return "\n".join(own)
 
 
 def _pack(node: Node) -> str:

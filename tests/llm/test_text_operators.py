@@ -156,3 +156,14 @@ def test_main_text_of_pages(spark):
     assert rows[1] == "Head & more\nOne two three four\nFive1" and rows[5] == "Text 5" and rows[8] == rows[9] == "" and rows[10] == "a < b"
 
 
+def _main_texts(spark, pages):
+    rows = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2)).collect()
+    return {r.page_id: r.text for r in rows}
+
+
+def test_notices_in_articles_are_left_out(spark):
+    page = "<article><h1>Title {0}</h1><p>Story {0} begins.</p><p>Read <a>our terms</a> first.</p><p>It ends {0}.</p></article>"
+    got = _main_texts(spark, [(k, f"http://a.example/{k}", page.format(k)) for k in range(5)])
+    assert got == {k: f"Title {k}\nStory {k} begins.\nIt ends {k}." for k in range(5)}
+
+
