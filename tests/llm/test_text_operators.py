@@ -167,3 +167,9 @@ def test_notices_in_articles_are_left_out(spark):
     assert got == {k: f"Title {k}\nStory {k} begins.\nIt ends {k}." for k in range(5)}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    plain, article = "<body><h1>Title</h1><p>Text.</p></body>", "<body><article><h1>Title</h1><p>Text.</p></article></body>"
+    got = _main_texts(spark, [(k, f"http://{host}.example/{k}", page) for host, page, first in (("a", plain, 0), ("b", article, 4)) for k in range(first, first + 4)])
+    assert got == dict.fromkeys(range(8), "Title\nText.")
+
+
