@@ -19,6 +19,7 @@ from . import textblocks as tb
 TEXTS_PER_LANGUAGE = 2_000  # labelled texts that the scores are learned from
 SWITCH_PENALTY = 12.0
 _CODE_BITS = 16
+_RANGE_BITS = 12  # of hashes that are counted by range
 _BARRED = -50.0  # log-odds of a word in a script that the language isn't written in
 RESULT_TYPE = "struct<lang: string, share: double, spans: array<struct<lang: string, first_word: int, words: int>>>"
 
@@ -78,12 +79,21 @@ def learn(texts: list[str], langs: list[str]) -> LanguageModel:
     return LanguageModel(languages, (share - share.mean(axis=0)).astype(np.float32) if len(languages) else share, shares > 0.01)
 
 
+def _least_hashed(ids: DataFrame, count: int) -> DataFrame:
+    """``id``, ``lang`` and ``hash`` of somewhat more than ``count`` rows of each language, those of
+    least hash among them. Hashes are counted by range first, so that no task sorts a whole language."""
+    ids = ids.withColumn("hash", F.xxhash64("id")).withColumn("range", F.shiftright("hash", 64 - _RANGE_BITS))
+    up_to = F.sum("rows").over(Window.partitionBy("lang").orderBy("range"))
+    ranges = ids.groupBy("lang", "range").agg(F.count(F.lit(1)).alias("rows")).withColumn("before", up_to - F.col("rows")).where(F.col("before") < count)
+    return ids.join(F.broadcast(ranges.select("lang", "range")), ["lang", "range"]).select("id", "lang", "hash")
+
+
 def learn_from(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text",
                texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learn from at most ``texts_per_language`` texts of each label, chosen by a hash of their ids."""
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = (labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).withColumn("place", place)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "id"))
+    chosen = (_least_hashed(labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")), texts_per_language).withColumn("place", place)
               .where(F.col("place") <= texts_per_language).select("id"))
     rows = (labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
             .join(F.broadcast(chosen), "id", "left_semi").orderBy("id").toPandas())

@@ -147,6 +147,13 @@ def test_one_language_shortcut_equals_the_full_path(penalty):
         assert (path[alone[row]] == best[row][alone[row]]).all()
 
 
+def test_few_ids_are_sorted_to_pick_texts(spark):
+    ids = spark.range(20_000).select("id", F.when(F.col("id") < 30, "de").otherwise("en").alias("lang"))
+    first = lambda rows: {lang: sorted((r.hash, r.id) for r in rows if r.lang == lang)[:50] for lang in ("de", "en")}
+    few = language._least_hashed(ids, 50).collect()
+    assert len(few) < 150 and first(few) == first(ids.withColumn("hash", F.xxhash64("id")).collect())
+
+
 def test_main_text_of_pages(spark):
     page = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a>Home</a></nav><div class='ad'>Buy</div><article><h1>Head &amp; more</h1>"
             "<p>One  <b>two</b>\nthree<br>four<p>Five{0}</article><div class=comments><p>Nice</p></div><footer>&copy;</footer>")
