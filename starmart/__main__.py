@@ -1,6 +1,7 @@
 """Command line: rebuild a warehouse, or run one job and print or save its result.
 
     python -m starmart rebuild sales --tables /data/deliveries --root /data/warehouse/sales
+    python -m starmart refresh --tables /data/deliveries --root /data/warehouse
     python -m starmart run monthly_growth --tables /data/deliveries [--out /data/marts/growth]
     python -m starmart list
 """
@@ -11,7 +12,9 @@ import sys
 from pyspark.sql import SparkSession
 
 from .jobs import analytics, campaign, pipeline, quality, reports, sales
+from .plans.deliveries import keep_current
 from .plans.pipeline import rebuild
+from .sources.store import preview
 
 JOB_MODULES = (sales, campaign, reports, quality, pipeline, analytics)
 
@@ -33,6 +36,9 @@ def main(argv=None) -> int:
     rb.add_argument("pipeline", choices=["sales", "campaign"])
     rb.add_argument("--tables", required=True, help="folder of raw delivery tables")
     rb.add_argument("--root", required=True, help="output folder (shared storage on a cluster)")
+    rf = sub.add_parser("refresh", help="bring the lasting databases 'sales' and 'campaign' up to date with delivered files")
+    rf.add_argument("--tables", required=True, help="folder of raw delivery tables")
+    rf.add_argument("--root", required=True, help="folder of the databases (shared storage on a cluster)")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--tables", required=True)
@@ -46,6 +52,9 @@ def main(argv=None) -> int:
     if args.command == "rebuild":
         rebuild(spark, args.pipeline, args.tables, args.root).show(truncate=False)
         return 0
+    if args.command == "refresh":
+        keep_current(spark, args.tables, args.root).show(50, truncate=False)
+        return 0
     table = jobs()
     if args.job not in table:
         print(f"unknown job {args.job}", file=sys.stderr)
@@ -54,7 +63,7 @@ def main(argv=None) -> int:
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
-        result.show(50, truncate=False)
+        preview(result, 50).show(50, truncate=False)
     return 0
 
 

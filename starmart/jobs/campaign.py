@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import campaign
+from ..plans import campaign, drivers
 from ..plans.warehouse import campaign_warehouse
 
 
@@ -94,3 +94,8 @@ def campaign_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame
 def contact_fatigue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversion per number of campaign contacts, with cumulative totals."""
     return campaign.contact_fatigue(_view(spark, tables_dir))
+
+
+def conversion_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each thing known before a call is associated with conversion."""
+    return drivers.conversion_drivers(_view(spark, tables_dir))

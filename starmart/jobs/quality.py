@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import quality
+from ..plans import audit, quality, spelling
 from ..plans.warehouse import campaign_warehouse, sales_warehouse
 from ..sources import tables
 
@@ -46,3 +46,24 @@ def foreign_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def column_contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.column_contract_check(sales_warehouse(spark, tables_dir), campaign_warehouse(spark, tables_dir))
+
+
+def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of every delivered row, counted per load. Rows that were not kept are written
+    to quarantined_orders, quarantined_order_items and quarantined_contacts."""
+    sold, called = sales_warehouse(spark, tables_dir), campaign_warehouse(spark, tables_dir)
+    outcomes = {
+        "orders": sold.layer("order_outcomes", lambda: audit.order_outcomes(sold.raw_orders())),
+        "order_items": sold.layer("order_item_outcomes", lambda: audit.order_item_outcomes(sold.raw_order_items(), sold.clean_orders())),
+        "contacts": called.layer("contact_outcomes", lambda: audit.contact_outcomes(called.raw_contacts())),
+    }
+    for entity, rows in outcomes.items():
+        (called if entity == "contacts" else sold).layer(f"quarantined_{entity}", lambda rows=rows: audit.quarantined(rows))
+    return audit.load_audit(list(outcomes.values()))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values of the clean tables that differ only by case, accents or trailing spaces."""
+    sold, called = sales_warehouse(spark, tables_dir), campaign_warehouse(spark, tables_dir)
+    return spelling.spelling_variants({"clean_orders": sold.clean_orders(), "clean_order_items": sold.clean_order_items(),
+                                       "clean_campanas_banco": called.clean_contacts()})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import sales
+from ..plans import baskets, customers, restatement, sales
 from ..plans.warehouse import sales_warehouse
 
 
@@ -102,3 +102,30 @@ def product_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers per pair of first-order and latest-order segment."""
     return sales.customer_segment_migration(sales_warehouse(spark, tables_dir).clean_orders())
+
+
+def customer_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids that share e-mail addresses, as groups with their lifetime value."""
+    wh = sales_warehouse(spark, tables_dir)
+    return customers.identity_groups(wh.clean_orders(), wh.customer_kpis())
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of every customer's attributes over time (written as dim_customers_history)."""
+    return sales_warehouse(spark, tables_dir).customer_history()
+
+
+def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and value scores of every buying customer."""
+    return customers.customer_rfm(sales_warehouse(spark, tables_dir).fact_sales())
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products sold in the same orders, with their lift."""
+    return baskets.products_bought_together(sales_warehouse(spark, tables_dir).fact_sales())
+
+
+def revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue as each month end's loads showed it."""
+    wh = sales_warehouse(spark, tables_dir)
+    return restatement.revenue_restatement(wh.raw_orders(), wh.raw_order_items())

@@ -137,6 +137,15 @@ def fact_contacts(contacts: DataFrame, profiles: DataFrame, campaigns: DataFrame
         F.col("k.dias_desde_ultimo_contacto").alias("dias_ultimo_contacto"), "k.es_conversion")
 
 
+def finds_dimensions() -> Column:
+    """Whether a clean contact finds all four dimension rows: no NULL looked-up
+    attribute and a recognised month code."""
+    cond = F.coalesce(F.lower(F.rtrim(F.col("mes"))).isin([m[1] for m in labels.MONTHS]), F.lit(False))
+    for c in (*PROFILE, *CAMPAIGN, *CONTEXT):
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def campaign_analysis(fact: DataFrame, profiles: DataFrame, campaigns: DataFrame, contexts: DataFrame,
                       months: DataFrame) -> DataFrame:
     """Contact-level view: the fact with its four dimensions, outcome label and call band."""

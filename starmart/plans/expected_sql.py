@@ -644,3 +644,98 @@ FROM (SELECT *, sum(total_contactos) OVER (ORDER BY campana_actual_contactos ROW
 
 QUERIES.update({name: _sales(select) for name, select in ADDED_SALES.items()})
 QUERIES.update({name: _campaign(select) for name, select in ADDED_CAMPAIGN.items()})
+
+
+# ---------------------------------------------------------------- customers, baskets, audits and drivers
+
+CUSTOMER_HISTORY = _sales("""
+SELECT customer_id, CAST(row_number() OVER w AS INTEGER) AS version, first_name, last_name, email, city, country,
+       signup_date, segment, order_date AS valid_from, CAST(lead(order_date) OVER w - 1 AS DATE) AS valid_to,
+       lead(order_date) OVER w IS NULL AS is_current
+FROM (SELECT *, lag((first_name, last_name, email, city, country, signup_date, segment)) OVER (
+                  PARTITION BY customer_id ORDER BY order_date) AS before
+      FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, order_date ORDER BY order_id DESC) AS place
+            FROM clean_orders WHERE customer_id IS NOT NULL) WHERE place = 1)
+WHERE before IS DISTINCT FROM (first_name, last_name, email, city, country, signup_date, segment)
+WINDOW w AS (PARTITION BY customer_id ORDER BY order_date)""")
+
+CUSTOMER_IDENTITY_GROUPS = f"""WITH RECURSIVE {SALES_CTES},
+uses AS (SELECT DISTINCT customer_id, email FROM clean_orders WHERE customer_id <> '' AND email NOT LIKE '%@sindatos.com'),
+linked AS (SELECT DISTINCT customer_id, customer_id AS other FROM clean_orders WHERE customer_id <> ''
+           UNION SELECT l.customer_id, b.customer_id FROM linked l JOIN uses a ON a.customer_id = l.other
+                 JOIN uses b ON a.email = b.email),
+grouped AS (SELECT customer_id, min(other) AS group_id FROM linked GROUP BY 1),
+worth AS (SELECT g.customer_id, g.group_id, coalesce(v.net, 0) AS net FROM grouped g
+          LEFT JOIN (SELECT customer_id, sum(net_revenue) AS net FROM valid_lines GROUP BY 1) v USING (customer_id))
+SELECT customer_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size,
+       CAST(sum(net) OVER (PARTITION BY group_id) AS DECIMAL(18,2)) AS group_lifetime_value FROM worth"""
+
+CUSTOMER_RFM = _sales("""
+SELECT customer_id, CAST(max(last_order) OVER () - last_order AS INTEGER) AS recency_days, frequency, monetary,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS INTEGER) AS r_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // count(*) OVER () AS INTEGER) AS f_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY monetary) - 1) // count(*) OVER () AS INTEGER) AS m_score
+FROM (SELECT customer_id, max(order_date) AS last_order, count(DISTINCT order_id) AS frequency,
+             CAST(sum(net_revenue) AS DECIMAL(18,2)) AS monetary
+      FROM valid_lines WHERE customer_id IS NOT NULL GROUP BY 1)""")
+
+PRODUCTS_BOUGHT_TOGETHER = _sales("""
+, sold AS (SELECT DISTINCT order_id, product_id FROM valid_lines WHERE product_id IS NOT NULL),
+per_product AS (SELECT product_id, count(*) AS orders FROM sold GROUP BY 1)
+SELECT p.*, a.orders AS orders_a, b.orders AS orders_b,
+       p.orders_together * CAST((SELECT count(DISTINCT order_id) FROM sold) AS DOUBLE) / (CAST(a.orders AS DOUBLE) * b.orders) AS lift
+FROM (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+      FROM sold x JOIN sold y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2) p
+JOIN per_product a ON a.product_id = product_a JOIN per_product b ON b.product_id = product_b""")
+
+LOAD_AUDIT = f"""WITH {SALES_CTES},
+{CAMPAIGN_CTES},
+o_all AS (SELECT *, row_number() OVER (PARTITION BY trim(order_id) ORDER BY loaded_at DESC, {_desc(ORDER_FIELDS)}) AS place
+          FROM raw_orders),
+i_all AS (SELECT *, row_number() OVER (PARTITION BY trim(order_item_id) ORDER BY loaded_at DESC, {_desc(ITEM_FIELDS)}) AS place
+          FROM raw_order_items),
+c_all AS (SELECT *, row_number() OVER (PARTITION BY {', '.join(CONTACT_FIELDS)} ORDER BY loaded_at DESC) AS place FROM raw_contacts),
+in_fact AS (SELECT c.* FROM c_numbered c JOIN fact_contactos f ON c.contacto_id = f.contacto_id)
+SELECT entity, load_date, outcome, count(*) AS row_count FROM (
+  SELECT 'orders' AS entity, CAST(loaded_at AS DATE) AS load_date,
+         CASE WHEN coalesce(trim(order_id), '') = '' THEN 'missing key' WHEN place > 1 THEN 'superseded'
+              WHEN trim(order_id) NOT IN (SELECT order_id FROM clean_orders) THEN 'invalid date' ELSE 'kept' END AS outcome
+  FROM o_all
+  UNION ALL
+  SELECT 'order_items', CAST(loaded_at AS DATE),
+         CASE WHEN coalesce(trim(order_item_id), '') = '' THEN 'missing key' WHEN place > 1 THEN 'superseded'
+              WHEN coalesce(trim(order_id), '') = '' THEN 'missing order'
+              WHEN trim(order_item_id) NOT IN (SELECT order_item_id FROM clean_order_items) THEN 'quantity not positive'
+              WHEN trim(order_item_id) NOT IN (SELECT order_item_id FROM fact_sales) THEN 'unknown order' ELSE 'kept' END
+  FROM i_all
+  UNION ALL
+  SELECT 'contacts', CAST(a.loaded_at AS DATE),
+         CASE WHEN place > 1 THEN 'superseded' WHEN f.contacto_id IS NULL THEN 'no dimension' ELSE 'kept' END
+  FROM c_all a LEFT JOIN in_fact f ON {' AND '.join(f'a.{c} IS NOT DISTINCT FROM f.{c}' for c in CONTACT_FIELDS)}
+) GROUP BY 1, 2, 3"""
+
+_DRIVERS = ("grupo_etario", "trabajo", "estado_civil", "nivel_educativo", "tiene_credito_default", "tiene_hipoteca",
+            "tiene_prestamo_personal", "tipo_contacto", "nombre_mes", "dia_semana", "resultado_campana_anterior",
+            "es_cliente_nuevo")
+
+CONVERSION_DRIVERS = _campaign(f"""
+, pairs AS ({_union(f"SELECT '{a}' AS attribute, CAST({a} AS VARCHAR) AS value, es_conversion AS outcome FROM vw_analisis"
+                    for a in _DRIVERS)}),
+by_value AS (SELECT attribute, value, count(*) AS r FROM pairs GROUP BY 1, 2),
+by_outcome AS (SELECT attribute, outcome, count(*) AS c FROM pairs GROUP BY 1, 2),
+cells AS (SELECT attribute, value, outcome, count(*) AS o FROM pairs GROUP BY 1, 2, 3),
+sums AS (SELECT v.attribute, count(DISTINCT v.value) AS distinct_values, count(DISTINCT u.outcome) AS outcomes, sum(v.r) / count(DISTINCT u.outcome) AS n,
+                sum(power(coalesce(o, 0) - r * c / t.n, 2) / (r * c / t.n)) AS chi
+         FROM by_value v JOIN by_outcome u ON v.attribute = u.attribute CROSS JOIN (SELECT CAST(count(*) AS DOUBLE) AS n FROM vw_analisis) t
+         LEFT JOIN cells x ON x.attribute = v.attribute AND x.value = v.value AND x.outcome = u.outcome GROUP BY 1)
+SELECT attribute, distinct_values, CASE WHEN distinct_values > 1 AND outcomes > 1 THEN chi END AS chi_square,
+       CASE WHEN distinct_values > 1 AND outcomes > 1 THEN sqrt(chi / n) END AS cramers_v FROM sums""")
+
+QUERIES.update({
+    "customer_history": CUSTOMER_HISTORY,
+    "customer_identity_groups": CUSTOMER_IDENTITY_GROUPS,
+    "customer_rfm": CUSTOMER_RFM,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
+    "load_audit": LOAD_AUDIT,
+    "conversion_drivers": CONVERSION_DRIVERS,
+})

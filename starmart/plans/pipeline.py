@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.checks import key_violations, row_count, union_all
 from ..sources import files, tables
-from ..sources.store import export_csv, read_csv_text, write_table
+from ..sources.store import export_csv, read_csv_text
 from . import quality, sales
 from .warehouse import CampaignWarehouse, SalesWarehouse, _namespace
 
@@ -72,10 +72,9 @@ def _require_zero(checks: DataFrame, column: str, what: str) -> None:
         raise RuntimeError(f"{what} failed: {[r.asDict() for r in bad]}")
 
 
-def sales_rebuild(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
-    """Write staging, clean, dimension and fact tables and both views; check keys;
-    return the row count of every written table."""
-    wh = RebuiltSales(spark, tables_dir, base)
+def build_sales(wh: SalesWarehouse) -> DataFrame:
+    """Build every sales layer and both views, and check their keys; returns the row
+    count of every table."""
     layers = [("stg_orders", wh.raw_orders()), ("stg_order_items", wh.raw_order_items()),
               ("clean_orders", wh.clean_orders()), ("clean_order_items", wh.clean_order_items()),
               ("dim_customers", wh.dim_customers()), ("dim_products", wh.dim_products()),
@@ -90,26 +89,33 @@ def sales_rebuild(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
     _require_zero(keys.withColumn("_bad", F.col("null_keys") + F.col("duplicate_key_rows")), "_bad",
                   "primary-key check")
     _require_zero(union_all(quality.sales_foreign_keys(wh)), "orphan_rows", "foreign-key check")
-    write_table(sales.oversized_lines(wh.fact_sales()), wh.path("oversized_lines"))
+    wh.layer("oversized_lines", lambda: sales.oversized_lines(wh.fact_sales()))
     return union_all([row_count(df, "table_name", name) for name, df in layers])
 
 
-def campaign_rebuild(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
-    """Write staging, clean, four dimensions, fact and both views; check keys and
-    report contacts lost at key lookup; return the row count of every table."""
-    wh = RebuiltCampaign(spark, tables_dir, base)
+def build_campaign(wh: CampaignWarehouse) -> DataFrame:
+    """Build every campaign layer and both views, check their keys and report contacts
+    lost at key lookup; returns the row count of every table."""
     layers = [("stg_campanas_banco", wh.raw_contacts()), ("clean_campanas_banco", wh.clean_contacts()),
               ("dim_cliente", wh.dim_profile()), ("dim_contexto_socioeconomico", wh.dim_context()),
               ("dim_campana", wh.dim_campaign()), ("dim_fecha", wh.dim_month()),
               ("fact_contactos_campana", wh.fact_contacts()), ("vw_analisis_campanas", wh.campaign_analysis()),
               ("vw_kpis_clientes", wh.segment_kpis())]
     _require_zero(union_all(quality.campaign_foreign_keys(wh)), "orphan_rows", "foreign-key check")
-    counts = union_all([row_count(df, "table_name", name) for name, df in layers])
-    lost = (wh.clean_contacts().agg(F.count(F.lit(1)).alias("clean_rows"))
-            .crossJoin(wh.fact_contacts().agg(F.count(F.lit(1)).alias("fact_rows")))
-            .withColumn("lost_at_lookup", F.col("clean_rows") - F.col("fact_rows")))
-    write_table(lost, wh.path("lookup_losses"))
-    return counts
+    wh.layer("lookup_losses", lambda: wh.clean_contacts().agg(F.count(F.lit(1)).alias("clean_rows"))
+             .crossJoin(wh.fact_contacts().agg(F.count(F.lit(1)).alias("fact_rows")))
+             .withColumn("lost_at_lookup", F.col("clean_rows") - F.col("fact_rows")))
+    return union_all([row_count(df, "table_name", name) for name, df in layers])
+
+
+def sales_rebuild(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
+    """Write staging and all sales layers anew from the raw tables."""
+    return build_sales(RebuiltSales(spark, tables_dir, base))
+
+
+def campaign_rebuild(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
+    """Write staging and all campaign layers anew from the raw table."""
+    return build_campaign(RebuiltCampaign(spark, tables_dir, base))
 
 
 def sales_namespace(spark: SparkSession, tables_dir: str) -> str:

@@ -24,7 +24,8 @@ MONEY = DecimalType(12, 2)
 TOTAL = DecimalType(18, 2)
 
 
-def _valid(df: DataFrame) -> DataFrame:
+def valid_sales(df: DataFrame) -> DataFrame:
+    """Rows whose status counts as a sale."""
     return df.where(~F.col("status").isin(list(labels.INVALID_STATUSES)))
 
 
@@ -37,10 +38,15 @@ def clean_orders(stg: DataFrame) -> DataFrame:
     order_date the order is dropped, even when an older copy had one.
     """
     latest = latest_per_key(require_keys(stg, ["order_id"]), F.trim("order_id"), "_key", [LOADED_AT, *ORDER_FIELDS])
-    dated = latest.withColumn("_order_date", parse_ymd_date(F.col("order_date"))).where(
-        F.col("_order_date").isNotNull())
+    return typed_orders(latest).where(F.col("order_date").isNotNull())
+
+
+def typed_orders(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw order rows standardised and typed, each under its key ``_key``; ``order_date``
+    is NULL where it is not a real date. Columns in ``keep`` come first."""
     c = F.col
-    return dated.select(
+    return raw.select(
+        *keep,
         c("_key").alias("order_id"),
         F.trim("customer_id").alias("customer_id"),
         sentence_case(c("first_name")).alias("first_name"),
@@ -50,7 +56,7 @@ def clean_orders(stg: DataFrame) -> DataFrame:
         upper_trim(c("country")).alias("country"),
         parse_ymd_date(c("signup_date")).alias("signup_date"),
         fill_blank(c("segment"), labels.BLANK_SEGMENT).alias("segment"),
-        c("_order_date").alias("order_date"),
+        parse_ymd_date(c("order_date")).alias("order_date"),
         F.coalesce(F.nullif(lower_trim(c("status")), F.lit("")), F.lit(labels.BLANK_STATUS)).alias("status"),
         parse_percent(c("discount_pct")).alias("discount_pct"),
     )
@@ -65,8 +71,15 @@ def clean_order_items(stg: DataFrame) -> DataFrame:
     """
     latest = latest_per_key(require_keys(stg, ["order_item_id"]), F.trim("order_item_id"), "_key",
                             [LOADED_AT, *ITEM_FIELDS])
+    return keep_positive(typed_order_items(require_keys(latest, ["order_id"])), "quantity")
+
+
+def typed_order_items(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw order lines standardised and typed, each under its key ``_key``; a quantity
+    that is not a whole number is 0. Columns in ``keep`` come first."""
     c = F.col
-    typed = require_keys(latest, ["order_id"]).select(
+    return raw.select(
+        *keep,
         c("_key").alias("order_item_id"),
         F.trim("order_id").alias("order_id"),
         F.trim("product_id").alias("product_id"),
@@ -75,7 +88,6 @@ def clean_order_items(stg: DataFrame) -> DataFrame:
         parse_whole(c("quantity"), signed=True, default=0).alias("quantity"),
         parse_decimal(c("unit_price"), 10, 2, default="0.00").alias("unit_price"),
     )
-    return keep_positive(typed, "quantity")
 
 
 # ---------------------------------------------------------------- dimensions
@@ -177,7 +189,7 @@ def customer_kpis(customers: DataFrame, orders: DataFrame, fact: DataFrame) -> D
         F.count(F.lit(1)).alias("total_orders"),  # clean orders are unique per order_id
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"))
-    per_order = _valid(fact).groupBy("customer_id", "order_id").agg(F.sum("net_revenue").alias("_net"))
+    per_order = valid_sales(fact).groupBy("customer_id", "order_id").agg(F.sum("net_revenue").alias("_net"))
     value = per_order.groupBy("customer_id").agg(
         F.sum("_net").alias("_ltv"), F.count(F.lit(1)).alias("_valid_orders"))
     joined = (customers.select("customer_id", "first_name", "last_name", "segment", "country")
@@ -207,13 +219,13 @@ def revenue_summary(fact: DataFrame) -> DataFrame:
 
 def average_order_value(fact: DataFrame) -> DataFrame:
     """Mean of per-order net revenue over valid orders with lines (sum / count, exact)."""
-    per_order = _valid(fact).groupBy("order_id").agg(F.sum("net_revenue").alias("_net"))
+    per_order = valid_sales(fact).groupBy("order_id").agg(F.sum("net_revenue").alias("_net"))
     return per_order.agg(
         money_ratio(F.sum("_net"), F.count(F.lit(1)), 2, precision=18).alias("average_order_value"))
 
 
 def sales_volume(fact: DataFrame) -> DataFrame:
-    v = _valid(fact)
+    v = valid_sales(fact)
     orders = v.select("order_id").distinct().agg(F.count("order_id").alias("total_orders"))
     products = v.select("product_id").distinct().agg(F.count("product_id").alias("total_distinct_products_sold"))
     units = v.agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total_units_sold"))
@@ -232,7 +244,7 @@ def cancellation_rate(fact: DataFrame) -> DataFrame:
 
 
 def _product_totals(fact: DataFrame) -> DataFrame:
-    return _valid(fact).groupBy("product_id").agg(
+    return valid_sales(fact).groupBy("product_id").agg(
         F.sum("quantity").cast("long").alias("total_units_sold"),
         F.sum("net_revenue").cast(TOTAL).alias("total_net_revenue"))
 
@@ -255,10 +267,19 @@ def top_products_by_category(fact: DataFrame, products: DataFrame, n: int = 5) -
 
 
 def monthly_revenue(fact: DataFrame) -> DataFrame:
-    return (_valid(fact).groupBy(year_month(F.col("order_date")).alias("sales_month"))
+    return (valid_sales(fact).groupBy(year_month(F.col("order_date")).alias("sales_month"))
             .agg(F.sum("net_revenue").cast(TOTAL).alias("monthly_net_revenue")))
 
 
+def monthly_sales(fact: DataFrame) -> DataFrame:
+    """Orders, units and net revenue of valid sales per month."""
+    per_order = valid_sales(fact).groupBy(year_month(F.col("order_date")).alias("sales_month"), "order_id").agg(
+        F.sum("quantity").alias("_units"), F.sum("net_revenue").alias("_net"))
+    return per_order.groupBy("sales_month").agg(
+        F.count(F.lit(1)).alias("total_orders"), F.sum("_units").cast("long").alias("total_units_sold"),
+        F.sum("_net").cast(TOTAL).alias("monthly_net_revenue"))
+
+
 def running_total_revenue(fact: DataFrame) -> DataFrame:
     """Monthly valid revenue with its running total (months are few: a plain window)."""
     return monthly_growth(fact).select("sales_month", "monthly_net_revenue", "cumulative_net_revenue")
@@ -304,7 +325,7 @@ def repeat_purchase_by_cohort(orders: DataFrame, windows: tuple[int, ...] = (30,
     Both steps are per-customer aggregates (map-side partial); the second joins
     the valid orders with each customer's first date on the customer key.
     """
-    valid = _valid(orders).where(F.col("customer_id").isNotNull()).select("customer_id", "order_date")
+    valid = valid_sales(orders).where(F.col("customer_id").isNotNull()).select("customer_id", "order_date")
     first = valid.groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
     later = (valid.join(first, "customer_id").where(F.col("order_date") > F.col("first_order_date"))
              .groupBy("customer_id").agg(F.min("order_date").alias("next_order_date")))

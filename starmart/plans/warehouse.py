@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import shared_root
 from ..sources import tables
 from ..sources.store import publish_views, write_table
-from . import campaign, sales
+from . import campaign, customers, sales
 
 _REGISTRY: dict = {}
 
@@ -98,6 +98,9 @@ class SalesWarehouse(Layers):
     def dim_customers(self) -> DataFrame:
         return self.layer("dim_customers", lambda: sales.dim_customers(self.clean_orders()))
 
+    def customer_history(self) -> DataFrame:
+        return self.layer("dim_customers_history", lambda: customers.customer_history(self.clean_orders()))
+
     def dim_products(self) -> DataFrame:
         return self.layer("dim_products", lambda: sales.dim_products(self.clean_order_items(), self.clean_orders()))
 

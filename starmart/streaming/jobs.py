@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from ..functions import labels
 from ..functions.numeric import half_up_ratio
 from ..plans import campaign, sales
 from ..plans.live_revenue import MonthlyRevenueState
@@ -19,9 +18,10 @@ def _text_schema(fields) -> StructType:
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, fields, files_per_batch: int = 1) -> DataFrame:
-    """Rows of the ``name`` Parquet files in ``tables_dir`` as a stream."""
+    """Rows of the table ``name`` in ``tables_dir`` as a stream: a folder of part files, or
+    files named after the table."""
     return (spark.readStream.schema(_text_schema(fields)).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir))
+            .parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet"))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
@@ -68,16 +68,6 @@ def monthly_revenue_live(orders: DataFrame, lines: DataFrame, base: str) -> Data
     return state.monthly_revenue()
 
 
-def reaches_fact(contacts: DataFrame) -> DataFrame:
-    """Clean contacts that find all four dimension rows: no NULL looked-up
-    attribute and a recognised month code."""
-    needed = [*campaign.PROFILE, *campaign.CAMPAIGN, *campaign.CONTEXT]
-    cond = F.lower(F.rtrim(F.col("mes"))).isin([m[1] for m in labels.MONTHS])
-    for c in needed:
-        cond = cond & F.col(c).isNotNull()
-    return contacts.where(cond)
-
-
 def conversion_by_channel_live(stream: DataFrame, base: str) -> DataFrame:
     """Conversion per channel kept current as contacts stream in.
 
@@ -88,7 +78,7 @@ def conversion_by_channel_live(stream: DataFrame, base: str) -> DataFrame:
     spark = stream.sparkSession
     distinct = stream.dropDuplicates(list(tables.CONTACT_FIELDS))
     typed = campaign.type_contacts(distinct)
-    counts = reaches_fact(typed).groupBy("tipo_contacto").agg(
+    counts = typed.where(campaign.finds_dimensions()).groupBy("tipo_contacto").agg(
         F.count(F.lit(1)).alias("total_contactos"), F.sum("es_conversion").alias("total_conversiones"))
     path = f"{base}/conversion_by_channel"
     _run(counts, lambda batch, batch_id: write_table(batch, path), f"{base}/_checkpoint", mode="complete")

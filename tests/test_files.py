@@ -88,13 +88,14 @@ def test_customer_kpis_export(spark, data_root):
 def test_csv_files_load_by_position(spark, scratch):
     # made-up delivered files: CRLF endings, quoted fields, dotted header names, empty fields
     import os
-    from starmart.sources.csv_files import load_campaign_csv, load_orders_csv
+    from starmart.sources.csv_files import delivered_lines
+    from starmart.sources.files import parse_lines
+    from starmart.sources.tables import CONTACT_FIELDS, ORDER_FIELDS
     os.makedirs(f"{scratch}/files")
     with open(f"{scratch}/files/orders_0001.csv", "w", encoding="utf-8", newline="") as fh:
-        fh.write(",".join(["order_id", "customer_id", "first_name", "last_name", "email", "city", "country",
-                           "signup_date", "segment", "order_date", "status", "discount_pct"]) + "\r\n")
+        fh.write(",".join(ORDER_FIELDS) + "\r\n")
         fh.write('1, 7,"Ana, Maria",O\'Neil,,Lima,Peru,2024-01-01,"",2024-01-02,completed,15%\r\n')
-    rows = load_orders_csv(spark, f"{scratch}/files/orders_0001.csv").collect()
+    rows = parse_lines(delivered_lines(spark, f"{scratch}/files/orders_0001.csv"), ",", ORDER_FIELDS)[0].collect()
     assert len(rows) == 1
     r = rows[0]
     assert (r.customer_id, r.first_name, r.last_name, r.email, r.segment, r.discount_pct) == (
@@ -105,6 +106,6 @@ def test_csv_files_load_by_position(spark, scratch):
         fh.write(header + "\r\n")
         fh.write('56;"housemaid";"married";"basic.4y";"no";"no";"no";"telephone";"may";"mon";261;1;999;0;'
                  '"nonexistent";1.1;93.994;-36.4;4.857;5191;"no"\r\n')
-    c = load_campaign_csv(spark, f"{scratch}/files/contacts_0001.csv").first()
+    c = parse_lines(delivered_lines(spark, f"{scratch}/files/contacts_0001.csv"), ";", CONTACT_FIELDS)[0].first()
     assert (c.age, c.job, c.default_credito, c.emp_var_rate, c.nr_employed, c.y) == (
         "56", "housemaid", "no", "1.1", "5191", "no")

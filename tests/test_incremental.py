@@ -6,7 +6,8 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from compare import canonical
+from compare import canonical, differences
+from jobs_by_name import job
 from rows import ITEM_SCHEMA, ORDER_SCHEMA, item, order
 from starmart.plans import sales
 from starmart.plans.merge import merge_loads, order_lines_store, orders_store
@@ -126,3 +127,12 @@ def test_monthly_state_small_batches_with_moves_and_replays(spark, scratch):
         if version == 5:
             state.apply(o, i, version)  # a replayed batch changes nothing
     assert canonical(state.monthly_revenue().collect()) == expected
+
+
+def test_streams_read_tables_of_many_part_files(spark, data_root, scratch):
+    for name in ("raw_orders", "raw_order_items", "raw_contacts"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(2).write.parquet(f"{scratch}/{name}.parquet")
+    for stream, batch in (("orders_stream_latest", "clean_orders"), ("monthly_revenue_stream", "monthly_revenue"),
+                          ("conversion_by_channel_stream", "conversion_by_channel")):
+        got, expected = job(stream)(spark, scratch), job(batch)(spark, f"{data_root}/sf0.001")
+        assert differences(map(tuple, got.collect()), map(tuple, expected.select(got.columns).collect())) == ([], []), stream
