@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..session import shared_root
 from ..sources.tables import read_table
-from . import bpe, decontamination, language, line_dedup, ngram_join, page_text, personal_data, quality_rules, token_counts, toxicity
+from . import bpe, collocations, decontamination, hard_negatives, language, line_dedup, ngram_join, page_text, personal_data, quality_rules, substring_dedup, token_counts, toxicity
 
 TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENS = 512
@@ -89,3 +89,22 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one."""
     return line_dedup.remove_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest of every document without the passages of 20 words or more that stand earlier."""
+    kept = substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases of two to four words that belong together, per language of the documents."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents").select("text", "lang"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding. A seventh of the labels is shifted by one
+    first, so that near rows of one group differ in label."""
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, tables_dir, "embeddings").withColumn("label", shifted)
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
