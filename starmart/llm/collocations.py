@@ -3,10 +3,10 @@
 1. Count: every run of up to ``longest`` words is counted by its hash in a table of fixed
    size. A cell holds at least as many as each run in it occurs, so a run whose cell stays
    below ``min_count`` is rare for certain and is not looked at again.
-2. Index: each task makes an FM-index (the Burrows-Wheeler transform over word numbers) of a
-   few million words at a time. Starting from single words, all intervals of the index are
+2. Index: each task makes an FM-index (the Burrows-Wheeler transform over word numbers) of half a
+   million words at a time. Starting from single words, all intervals of the index are
    extended by the word in front, which gives every run with its count, one length at a time.
-3. Sum: the counts of all indexes are added. What a phrase is worth, and which longer phrases
+3. Sum: the counts of all indexes are added, within each task first. What a phrase is worth, and which longer phrases
    it is part of, follows from the counts of its parts and extensions.
 
 On corpora far beyond the size of the table more rare runs get through to be summed; the
@@ -26,7 +26,8 @@ from .textblocks import SpanHasher, blocks, lower, mix, words
 
 CELLS = 1 << 25
 LANES = 64           # parts of the table, each summed by one task
-AT_ONCE = 1 << 21    # words in one index
+AT_ONCE = 1 << 19    # words in one index
+HELD = 1 << 20       # phrases that a task holds to add up the counts of its indexes
 _FULL = 255
 
 _BREAKS = np.zeros(256, bool)  # bytes between which a phrase lies: . , ; : ! ? and line breaks
@@ -92,7 +93,7 @@ def _gather(batches: Iterator[pa.RecordBatch], names: list[str], at_once: int) -
 
 
 def _cell(hashes: np.ndarray) -> np.ndarray:
-    return (mix(hashes) & np.uint64(CELLS - 1)).astype(np.int64)
+    return (mix(hashes) & np.uint64(CELLS - 1)).astype(np.int32)
 
 
 def _count_table(texts: DataFrame, longest: int, at_once: int) -> np.ndarray:
@@ -168,6 +169,17 @@ def phrase_counts(docs: DataFrame, text: str, lang: str, longest: int, min_count
         names: list[str] = []
         row = lambda langs, phrases, length, counts: pa.RecordBatch.from_pydict({
             "lang": pa.array(names, pa.string()).take(pa.array(langs)), "phrase": phrases, "words": pa.array(np.full(len(counts), length, np.int32)), "count": pa.array(counts, pa.int64())})
+        pending: dict[int, list[tuple]] = {}  # by length, what the indexes since the last output found
+
+        def summed():
+            """One row per phrase of all those indexes."""
+            for length, found in pending.items():
+                runs, counts, langs = (np.concatenate(column) for column in list(zip(*found))[:3])
+                _, first, same = np.unique(runs, return_index=True, return_inverse=True)
+                total = np.bincount(same, weights=counts).astype(np.int64)
+                yield row(langs[first], pa.concat_arrays([part[3] for part in found]).take(pa.array(first)), length, total)
+            pending.clear()
+
         for held in _gather(batches, names, at_once):
             word, piece, langs = map(np.concatenate, (held.hash, held.piece, held.lang))
             total = np.bincount(langs)
@@ -185,11 +197,14 @@ def phrase_counts(docs: DataFrame, text: str, lang: str, longest: int, min_count
                 for k in range(length):
                     run = run * _STEP + word[place + k]
                 often = table.value[_cell(run)] >= min(min_count, _FULL)
-                place, counts = place[often], counts[often]
+                run, place, counts = run[often], place[often], counts[often]
                 if len(place):
                     parts = [held.texts(place + k) for k in range(length)]
                     phrases = parts[0] if length == 1 else pc.binary_join_element_wise(*parts, " ")
-                    yield row(langs[place], phrases, length, counts)
+                    pending.setdefault(length, []).append((run, counts, langs[place], phrases))
+            if sum(len(part[0]) for found in pending.values() for part in found) >= HELD:
+                yield from summed()
+        yield from summed()
 
     found = texts.mapInArrow(count, "lang string, phrase string, words int, count long")
     return found.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
