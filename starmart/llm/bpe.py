@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-KNOWN_PIECES = 400_000  # pieces a worker remembers before it starts afresh
+KNOWN_PIECES = 200_000  # pieces a worker remembers before it starts afresh
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # The split of byte-level tokenizers: contractions, letters, numbers, other signs, white space.
 WORD_PATTERN = (
@@ -220,12 +220,14 @@ def load(path: str) -> BytePairModel:
     return BytePairModel(path)
 
 
-def _groups(texts: list[str], chars: int = 2_000_000) -> Iterator[list[str]]:
+def _groups(column: pa.Array, size_limit: int = 2_000_000) -> Iterator[list]:
+    """The values of a text or binary column, some megabytes at a time."""
     group, size = [], 0
-    for text in texts:
+    for text in column:
+        text = text.as_py()
         group.append(text)
         size += len(text)
-        if size >= chars:
+        if size >= size_limit:
             yield group
             group, size = [], 0
     if group:
@@ -240,7 +242,7 @@ def encode(text: Column, tokenizer: str) -> Column:
     @F.arrow_udf("binary")
     def packed(column: pa.Array) -> pa.Array:
         model = load(tokenizer)
-        return pa.array([ids for group in _groups(column.to_pylist()) for ids in model.encode(group)], pa.binary())
+        return pa.concat_arrays([pa.array([], pa.binary()), *[pa.array(model.encode(group), pa.binary()) for group in _groups(column)]])
 
     return packed(F.coalesce(text, F.lit("")))
 
@@ -250,7 +252,7 @@ def decode(packed: Column, tokenizer: str) -> Column:
     @F.arrow_udf("string")
     def texts(column: pa.Array) -> pa.Array:
         model = load(tokenizer)
-        return pa.array([model.decode(ids) for ids in column.to_pylist()], pa.string())
+        return pa.concat_arrays([pa.array([], pa.string()), *[pa.array(map(model.decode, group), pa.string()) for group in _groups(column)]])
 
     return texts(F.coalesce(packed, F.lit(b"")))
 
