@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import audit, quality, spelling
+from ..plans import audit, profile, quality, spelling
 from ..plans.warehouse import campaign_warehouse, sales_warehouse
 from ..sources import tables
 
@@ -67,3 +67,9 @@ def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     sold, called = sales_warehouse(spark, tables_dir), campaign_warehouse(spark, tables_dir)
     return spelling.spelling_variants({"clean_orders": sold.clean_orders(), "clean_order_items": sold.clean_order_items(),
                                        "clean_campanas_banco": called.clean_contacts()})
+
+
+def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of every delivered text column."""
+    return profile.column_profile({"raw_orders": tables.raw_orders(spark, tables_dir), "raw_order_items": tables.raw_order_items(spark, tables_dir),
+                                   "raw_contacts": tables.raw_contacts(spark, tables_dir)})

@@ -731,7 +731,18 @@ sums AS (SELECT v.attribute, count(DISTINCT v.value) AS distinct_values, count(D
 SELECT attribute, distinct_values, CASE WHEN distinct_values > 1 AND outcomes > 1 THEN chi END AS chi_square,
        CASE WHEN distinct_values > 1 AND outcomes > 1 THEN sqrt(chi / n) END AS cramers_v FROM sums""")
 
+COLUMN_PROFILE = _union(f"""
+SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS null_count,
+       count(*) FILTER (WHERE trim({c}, ' ') = '') AS blank_count,
+       count(*) FILTER (WHERE trim({c}, ' ') <> '' AND trim({c}, ' ') <> {c}) AS padded_count, count(DISTINCT {c}) AS distinct_count,
+       CAST(min(length({c})) AS INTEGER) AS min_length, CAST(max(length({c})) AS INTEGER) AS max_length,
+       (SELECT {c} FROM {table} WHERE {c} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, {c} LIMIT 1) AS top_value,
+       coalesce((SELECT count(*) FROM {table} WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY 1 DESC LIMIT 1), 0) AS top_count
+FROM {table}""" for table, fields in (("raw_orders", ORDER_FIELDS), ("raw_order_items", ITEM_FIELDS), ("raw_contacts", CONTACT_FIELDS))
+    for c in fields)
+
 QUERIES.update({
+    "column_profile": COLUMN_PROFILE,
     "customer_history": CUSTOMER_HISTORY,
     "customer_identity_groups": CUSTOMER_IDENTITY_GROUPS,
     "customer_rfm": CUSTOMER_RFM,

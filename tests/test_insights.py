@@ -11,7 +11,7 @@ import duckdb
 from compare import differences
 from jobs_by_name import job
 from rows import CONTACT_SCHEMA, ITEM_SCHEMA, ORDER_SCHEMA, contact, item, order
-from starmart.plans import audit, baskets, drivers, expected_sql, restatement, sales, spelling
+from starmart.plans import audit, baskets, drivers, expected_sql, profile, restatement, sales, spelling
 
 
 def at(row, year, month, day=1):
@@ -92,3 +92,10 @@ def test_chi_square_of_a_small_table(spark):
     assert got["channel"][0] == 2 and abs(got["channel"][1] - 7.2) < 1e-9 and abs(got["channel"][2] - 0.6) < 1e-9
     assert drivers.conversion_drivers(view.limit(0), ("channel",)).collect() == []
     assert drivers.conversion_drivers(view.where("es_conversion = 1"), ("channel",)).first().chi_square is None
+
+
+def test_profile_of_a_small_table(spark):
+    df = spark.createDataFrame([("a ", None), ("b", None), ("", None), ("  ", None), ("b", None), (None, None), ("é\u0301x", None)], "x string, y string")
+    got = {r.column_name: tuple(r)[2:] for r in profile.column_profile({"t": df}).collect()}
+    assert got == {"x": (7, 1, 2, 1, 5, 0, 3, "b", 2), "y": (7, 7, 0, 0, 0, None, None, None, 0)}
+    assert {tuple(r)[2:] for r in profile.column_profile({"t": df.limit(0)}).collect()} == {(0, 0, 0, 0, 0, None, None, None, 0)}
