@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import baskets, customers, restatement, sales
+from ..plans import baskets, customers, order_flow, restatement, sales
 from ..plans.warehouse import sales_warehouse
 
 
@@ -129,3 +129,8 @@ def revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue as each month end's loads showed it."""
     wh = sales_warehouse(spark, tables_dir)
     return restatement.revenue_restatement(wh.raw_orders(), wh.raw_order_items())
+
+
+def order_status_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How orders move from one status to the next over successive loads."""
+    return order_flow.order_status_flow(sales_warehouse(spark, tables_dir).raw_orders())

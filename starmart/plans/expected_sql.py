@@ -741,7 +741,21 @@ SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS row_count, cou
 FROM {table}""" for table, fields in (("raw_orders", ORDER_FIELDS), ("raw_order_items", ITEM_FIELDS), ("raw_contacts", CONTACT_FIELDS))
     for c in fields)
 
+ORDER_STATUS_FLOW = f"""
+WITH states AS (
+  SELECT trim(order_id) AS k, loaded_at, coalesce(nullif(lower(trim(status)), ''), 'desconocido') AS status FROM (
+    SELECT *, row_number() OVER (PARTITION BY trim(order_id), loaded_at ORDER BY {_desc(ORDER_FIELDS)}) AS place
+    FROM raw_orders WHERE trim(order_id) <> '') WHERE place = 1),
+begun AS (SELECT * FROM (SELECT *, lag(status) OVER (PARTITION BY k ORDER BY loaded_at) AS before FROM states)
+          WHERE before IS DISTINCT FROM status),
+changes AS (SELECT k, before AS from_status, status AS to_status,
+                   epoch_us(loaded_at) - epoch_us(lag(loaded_at) OVER (PARTITION BY k ORDER BY loaded_at)) AS us FROM begun)
+SELECT from_status, to_status, count(*) AS changes, count(DISTINCT k) AS orders,
+       {ratio("count(DISTINCT k)", "any_value(e.n)", 2, 100, 5)} AS orders_pct, median(us / 86400000000.0) AS median_days
+FROM changes JOIN (SELECT status, count(DISTINCT k) AS n FROM states GROUP BY 1) e ON e.status = from_status GROUP BY 1, 2"""
+
 QUERIES.update({
+    "order_status_flow": ORDER_STATUS_FLOW,
     "column_profile": COLUMN_PROFILE,
     "customer_history": CUSTOMER_HISTORY,
     "customer_identity_groups": CUSTOMER_IDENTITY_GROUPS,

@@ -11,7 +11,7 @@ import duckdb
 from compare import differences
 from jobs_by_name import job
 from rows import CONTACT_SCHEMA, ITEM_SCHEMA, ORDER_SCHEMA, contact, item, order
-from starmart.plans import audit, baskets, drivers, expected_sql, profile, restatement, sales, spelling
+from starmart.plans import audit, baskets, drivers, expected_sql, order_flow, profile, restatement, sales, spelling
 
 
 def at(row, year, month, day=1):
@@ -99,3 +99,12 @@ def test_profile_of_a_small_table(spark):
     got = {r.column_name: tuple(r)[2:] for r in profile.column_profile({"t": df}).collect()}
     assert got == {"x": (7, 1, 2, 1, 5, 0, 3, "b", 2), "y": (7, 7, 0, 0, 0, None, None, None, 0)}
     assert {tuple(r)[2:] for r in profile.column_profile({"t": df.limit(0)}).collect()} == {(0, 0, 0, 0, 0, None, None, None, 0)}
+
+
+def test_an_order_that_waits_twice(spark):
+    rows = [order("1", status="pending", loaded=1), order(" 1", status="Pending ", loaded=2), order("1", status="completed", loaded=4),
+            order("1", status="pending", loaded=5), order("1", status="completed", loaded=6), order("2", status="pending", order_date="soon", loaded=1),
+            order("", status="pending", loaded=1), order("1", status="completed", loaded=6)]
+    got = order_flow.order_status_flow(spark.createDataFrame(rows, ORDER_SCHEMA)).collect()
+    # two changes after 3 days and after 1, by one of the two orders that ever were pending
+    assert {tuple(r) for r in got} == {("pending", "completed", 2, 1, Decimal("50.00"), 2.0), ("completed", "pending", 1, 1, Decimal("100.00"), 1.0)}
