@@ -1,13 +1,19 @@
 """Remove lines that repeat, or nearly repeat, a line that stands earlier in the corpus.
 
 Two lines match when at most ``percent`` of the bytes of the longer one must be inserted,
-deleted or replaced. So many edits leave at least one stretch of a known length unchanged.
-Every window of that length marks its run of bytes of smallest hash, so lines that match
-have a marked run in common, wherever it has moved to. Lengths are dealt into bands, each
-with a window of its own. Lines that share a run are compared if its places, their lengths
-and their letter counts allow a match, and edit distance decides.
+deleted or replaced. Exact repeats are settled first. Then, for what is left:
 
-Lines that share a run are compared with the first of them to begin with, and with each
+1. Cut: a line that allows n edits is cut into n + 1 segments. A line that matches it holds at
+   least one of them unchanged. Lengths are dealt into bands with segments of one width.
+2. Probe: each line looks up its substrings of that width in the bands of lines that are as
+   long as itself or somewhat longer.
+3. Verify: lines that share a segment are compared if its places, their lengths and their
+   letter counts allow a match, and a banded edit distance decides.
+
+Tables of fixed size tell beforehand which segments and substrings meet, so only those are
+shuffled. On corpora far beyond that size more substrings get through; results stay the same.
+
+Lines that share a segment are compared with the first of them to begin with, and with each
 other only if that hasn't linked them yet, so many near copies of a line cost few comparisons.
 """
 
@@ -18,27 +24,28 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from . import hash_table
 from . import textblocks as tb
 from .components import components
 from .scratch import Scratch
 
 PERCENT = 5  # of the bytes of a line that may differ
 MIN_BYTES = 40  # in shorter lines, an edit or two can change all that they say
-_PLACE_BITS = np.uint64(28)
 _LETTER_GROUPS = 8
 
 
 class Band(NamedTuple):
-    """Lines of ``low`` to ``high - 1`` bytes, and those from ``least`` on that may match one of them."""
+    """Lines of ``low`` to ``high - 1`` bytes, cut into segments of ``width`` bytes, and those from
+    ``least`` on that may match one of them."""
 
     least: int
     low: int
     high: int
-    run: int  # bytes of a marked run
-    window: int  # runs of which one is marked
+    width: int
 
 
 @lru_cache
@@ -47,10 +54,7 @@ def _bands(percent: int, min_bytes: int, longest: int) -> list[Band]:
     while low <= longest:
         high = low + max(1, low // 8)
         size = np.arange(low, high)
-        edits = size * percent // 100
-        intact = int((-(-(size - edits) // (edits + 1))).min())
-        run = -(-intact * 3 // 4)
-        out.append(Band(max(min_bytes, low - low * percent // 100), low, high, run, intact - run + 1))
+        out.append(Band(max(min_bytes, low - high * percent // 100), low, high, int((size // (size * percent // 100 + 1)).min())))
         low = high
     return out
 
@@ -78,24 +82,6 @@ def line_places(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(places, f"line long, id {docs.schema['id'].dataType.simpleString()}, place int")
 
 
-def _marked_runs(hasher: tb.SpanHasher, start: np.ndarray, size: np.ndarray, band: Band) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each marked run, the number of its line and its place in it."""
-    at = np.arange(size.max() - band.run + 1)
-    begin = start[:, None] + np.minimum(at, (size - band.run)[:, None])
-    # Of equal runs in a window the first is marked.
-    least = hasher(begin, begin + band.run) >> _PLACE_BITS << _PLACE_BITS | at.astype(np.uint64)
-    seen = 1
-    while seen < band.window:
-        more = min(seen, band.window - seen)
-        least = np.minimum(least[:, :-more], least[:, more:])
-        seen += more
-    new = np.arange(least.shape[1]) <= (size - band.run - band.window + 1)[:, None]
-    new[:, 1:] &= least[:, 1:] != least[:, :-1]
-    line = np.flatnonzero(new) // new.shape[1]
-    place = (least[new] & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
-    return hasher(start[line] + place, start[line] + place + band.run), line, place
-
-
 def _letter_counts(block: tb.Block, spans: tb.Spans) -> np.ndarray:
     """Counts of eight groups of bytes, modulo 256, packed into one number."""
     out = np.zeros(len(spans.start), np.uint64)
@@ -105,29 +91,60 @@ def _letter_counts(block: tb.Block, spans: tb.Spans) -> np.ndarray:
     return out
 
 
-def line_keys(docs: DataFrame, percent: int, min_bytes: int) -> DataFrame:
-    """``key``, ``line`` and ``place`` of the marked runs of every line, with the line's ``size``
-    and ``letters``, once for each line of a block."""
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class Pieces(NamedTuple):
+    """Substrings of lines: a key of their bytes and band, the line and the place in it of each,
+    and whether it is one of the segments of its line."""
+
+    key: np.ndarray
+    line: np.ndarray
+    place: np.ndarray
+    segment: np.ndarray
+
+
+def _spread(count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each k, ``count[k]`` rows: k, and a number from 0 on."""
+    row = np.repeat(np.arange(len(count)), count)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+
+
+def _pieces(block: tb.Block, spans: tb.Spans, percent: int, min_bytes: int, segments_only: bool) -> Iterator[Pieces]:
+    hasher, size = tb.SpanHasher(block.data), spans.end - spans.start
+    for band in _bands(percent, min_bytes, 2 * int(size.max(initial=0))):
+        lines = np.flatnonzero((size >= (band.low if segments_only else band.least)) & (size < band.high))
+        if not len(lines):
+            continue
+        segments = np.where(size[lines] >= band.low, size[lines] * percent // 100 + 1, 0)
+        if segments_only:
+            row, place = _spread(segments)
+            place *= band.width
+        else:
+            row, place = _spread(size[lines] - band.width + 1)
+        start = spans.start[lines][row] + place
+        own = (place % band.width == 0) & (place < segments[row] * band.width)
+        yield Pieces(tb.mix(hasher(start, start + band.width) + np.uint64(band.low)), lines[row], place, own)
+
+
+def _long_lines(column: pa.Array, min_bytes: int) -> Iterator[tuple[tb.Block, tb.Spans]]:
+    for block in tb.blocks(column):
+        spans = tb.lines(block)
+        long = spans.end - spans.start >= min_bytes
+        yield block, tb.Spans(*(x[long] for x in spans))
+
+
+def _shared_pieces(texts: DataFrame, known: Broadcast, percent: int, min_bytes: int, segments_only: bool) -> DataFrame:
+    """``key``, ``line`` and ``place`` of the pieces that the table ``known`` holds, with the line's ``size`` and ``letters``."""
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in tb.blocks(batch.column(0)):
-                spans = tb.lines(block)
-                long = spans.end - spans.start >= min_bytes
-                spans = tb.Spans(*(x[long] for x in spans))
-                hasher = tb.SpanHasher(block.data)
-                line, first = np.unique(hasher(spans.start, spans.end), return_index=True)
-                spans = tb.Spans(*(x[first] for x in spans))
-                size, letters = spans.end - spans.start, _letter_counts(block, spans)
-                for band in _bands(percent, min_bytes, 2 * int(size.max(initial=0))):
-                    some = np.flatnonzero((size >= band.least) & (size < band.high))
-                    if not len(some):
-                        continue
-                    run, row, place = _marked_runs(hasher, spans.start[some], size[some], band)
-                    row = some[row]
-                    yield pa.record_batch([pa.array(tb.mix(run + np.uint64(band.low)).view(np.int64)), pa.array(line[row].view(np.int64)), pa.array(place.astype(np.int32)),
-                                           pa.array(size[row].astype(np.int32)), pa.array(letters[row].view(np.int64))], ["key", "line", "place", "size", "letters"])
-
-    return docs.select("text").mapInArrow(keys, "key long, line long, place int, size int, letters long")
+            for block, spans in _long_lines(batch.column(0), min_bytes):
+                name, size, letters = tb.SpanHasher(block.data)(spans.start, spans.end), spans.end - spans.start, _letter_counts(block, spans)
+                for piece in _pieces(block, spans, percent, min_bytes, segments_only):
+                    # The table of segments holds those of the line itself, so they must have been entered twice.
+                    met = hash_table.held(known.value, piece.key, None if segments_only else piece.segment)
+                    line = piece.line[met]
+                    yield pa.record_batch([pa.array(piece.key[met].view(np.int64)), pa.array(name[line].view(np.int64)), pa.array(piece.place[met].astype(np.int32)),
+                                           pa.array(size[line].astype(np.int32)), pa.array(letters[line].view(np.int64))], ["key", "line", "place", "size", "letters"])
+
+    return texts.mapInArrow(pieces, "key long, line long, place int, size int, letters long")
 
 
 def _differs_at(a: bytes, b: bytes) -> int:
@@ -138,29 +155,38 @@ def _differs_at(a: bytes, b: bytes) -> int:
 
 
 def _is_within(a: bytes, b: bytes, most: int) -> bool:
-    """Myers' bit-parallel edit distance; bit i of ``up`` and ``down`` says how the distance
-    changes from the first i bytes of a to one more."""
+    """Bit-parallel edit distance within a band of ``most`` bytes to both sides of the diagonal.
+
+    Bit i of ``up`` and ``down`` says how the distance changes from one byte of the longer line to
+    the next, at the i-th place of the band. The band moves on by a byte with each of the other line.
+    """
     same = _differs_at(a, b)
     a, b = a[same:], b[same:]
     same = _differs_at(a[::-1], b[::-1])
-    a, b = a[:len(a) - same], b[:len(b) - same]
-    if abs(len(a) - len(b)) > most or not a or not b:
-        return max(len(a), len(b)) <= most
-    places: dict[int, int] = {}
-    for i, byte in enumerate(a):
-        places[byte] = places.get(byte, 0) | 1 << i
-    every, last = (1 << len(a)) - 1, 1 << len(a) - 1
-    up, down, distance = every, 0, len(a)
-    for left, byte in zip(range(len(b) - 1, -1, -1), b):
-        equal = places.get(byte, 0)
-        level = (equal & up) + up ^ up | equal
-        more, less = down | every & ~(level | up), up & level
-        distance += bool(more & last) - bool(less & last)
-        if distance - left > most:
-            return False
-        more, equal = more << 1 | 1, equal | down
-        up, down = (less << 1 | ~(equal | more)) & every, more & equal & every
-    return True
+    a, b = sorted((a[:len(a) - same], b[:len(b) - same]), key=len, reverse=True)
+    if len(a) - len(b) > most or len(a) <= most:
+        return len(a) <= most
+    band, edge = 2 * most + 1, len(a) - most  # from ``edge`` on the band reaches beyond a
+    every = (1 << band) - 1
+    up, down, distance = every >> most << most, 0, most
+    letters, step = np.frombuffer(a, np.uint8), max(band, 256)
+    for begin in range(0, len(b), step):
+        part, ahead = letters[max(begin - most, 0):begin + step + most], max(most - begin, 0)
+        bits = {byte: int.from_bytes(np.packbits(part == byte, bitorder="little").tobytes(), "little") << ahead for byte in set(b[begin:begin + step])}
+        for at, byte in enumerate(b[begin:begin + step]):
+            equal = bits[byte] >> at & every
+            level = ((equal & up) + up ^ up | equal | down) & every
+            more, less = down | every & ~(level | up), level & up
+            if begin + at < edge:
+                distance += not level >> band - 1
+            else:
+                last = len(a) - begin - at - 1 + most
+                distance += (more >> last & 1) - (less >> last & 1)
+            if distance - min(len(b) - edge, len(b) - begin - at - 1) > most:
+                return False
+            level >>= 1
+            up, down = less | every & ~(level | more), level & more
+    return distance <= most
 
 
 def within_edits(a: list[bytes], b: list[bytes], max_edits: int | Sequence[int]) -> np.ndarray:
@@ -168,22 +194,35 @@ def within_edits(a: list[bytes], b: list[bytes], max_edits: int | Sequence[int])
     return np.array([_is_within(*pair) for pair in zip(a, b, np.broadcast_to(max_edits, len(a)).tolist())], bool)
 
 
-def _verified(docs: DataFrame, candidates: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
+def _line_texts(texts: DataFrame, wanted: DataFrame, min_bytes: int) -> DataFrame:
+    """``line`` and ``text`` of the wanted lines."""
+    known = hash_table.build(wanted, lambda batch: iter([tb.mix(batch.column(0).to_numpy().view(np.uint64))]))
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, spans in _long_lines(batch.column(0), min_bytes):
+                line = tb.SpanHasher(block.data)(spans.start, spans.end)
+                met = np.flatnonzero(hash_table.held(known.value, tb.mix(line)))
+                text = [block.data[lo:hi].tobytes() for lo, hi in zip(spans.start[met], spans.end[met])]
+                yield pa.record_batch([pa.array(line[met].view(np.int64)), pa.array(text, pa.binary())], ["line", "text"])
+
+    return texts.mapInArrow(found, "line long, text binary").join(wanted, "line", "left_semi").dropDuplicates(["line"])
+
+
+def _verified(texts: DataFrame, candidates: DataFrame, scratch: Scratch, percent: int, min_bytes: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` of lines that match."""
     candidates = scratch.table(candidates.distinct(), "candidates")
     wanted = scratch.table(candidates.select(F.col("a").alias("line")).union(candidates.select("b")).distinct(), "wanted")
-    places = line_places(docs).join(wanted, "line", "left_semi").groupBy("line").agg(F.min(F.struct("id", "place")).alias("at"))
-    spots = scratch.table(places.select("line", "at.id", "at.place"), "spots")
-    texts = scratch.table(docs.join(spots, "id").select("line", F.get(F.split("text", "\n", -1), F.col("place")).alias("text")), "texts")
+    lines = scratch.table(_line_texts(texts, wanted, min_bytes), "texts")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (batch.column(k).cast(pa.binary()).to_pylist() for k in (2, 3))
+            a, b = (batch.column(k).to_pylist() for k in (2, 3))
             match = pa.array(within_edits(a, b, [max(len(x), len(y)) * percent // 100 for x, y in zip(a, b)]))
             yield pa.RecordBatch.from_arrays([pc.filter(batch.column(k), match) for k in (0, 1)], ["a", "b"])
 
-    found = (candidates.join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(texts.select(F.col("line").alias("b"), F.col("text").alias("text_b")), "b")
+    found = (candidates.join(lines.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a")
+             .join(lines.select(F.col("line").alias("b"), F.col("text").alias("text_b")), "b")
              .select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"))
     return scratch.table(found, "links")
 
@@ -198,20 +237,46 @@ def _may_match(percent: int) -> Column:
     return (apart * 100 <= most) & (sum(F.least(c, 256 - c) for c in change) * 50 <= most)
 
 
-def _near_lines(docs: DataFrame, scratch: Scratch, percent: int, min_bytes: int) -> DataFrame:
+def _near_lines(texts: DataFrame, scratch: Scratch, percent: int, min_bytes: int) -> DataFrame:
     """Pairs ``a``, ``b`` of different lines that match, enough to link all that matches link."""
-    holders = Window.partitionBy("key")
-    keys = line_keys(docs, percent, min_bytes).withColumns({"first": F.min("line").over(holders), "last": F.max("line").over(holders)})
-    shared = scratch.table(keys.where("first != last").drop("last").distinct(), "shared")
+    segments = hash_table.build(texts, lambda batch: (piece.key for block, spans in _long_lines(batch.column(0), min_bytes)
+                                                      for piece in _pieces(block, spans, percent, min_bytes, True)))
+    probes = scratch.table(_shared_pieces(texts, segments, percent, min_bytes, False), "probes")
+    met = hash_table.build(probes.select("key"), lambda batch: iter([batch.column(0).to_numpy().view(np.uint64)]))
+    index = scratch.table(_shared_pieces(texts, met, percent, min_bytes, True), "index")
+    first = index.groupBy("key").agg(F.min("line").alias("first"))
+    index = scratch.table(index.join(first, "key"), "index")
+
+    def pairs(one: DataFrame, also: Column) -> DataFrame:
+        found = one.alias("o").join(rest.alias("s"), (F.col("o.key") == F.col("s.key")) & (F.col("o.line") != F.col("s.line")) & also & _may_match(percent))
+        return found.select(F.least("o.line", "s.line").alias("a"), F.greatest("o.line", "s.line").alias("b"))
+
+    rest = probes
+    links = _verified(texts, pairs(index.where("line = first"), F.lit(True)), scratch, percent, min_bytes)
+    linked = scratch.table(components(links, scratch).withColumnRenamed("id", "line"), "linked")
+    placed = lambda pieces: pieces.join(linked, "line", "left").withColumn("component", F.coalesce("component", "line"))
+    rest = placed(probes)
+    return links.union(_verified(texts, pairs(placed(index.where("line != first")), F.col("o.component") != F.col("s.component")), scratch, percent, min_bytes))
 
-    def pairs(one: DataFrame, other: DataFrame, also: Column) -> DataFrame:
-        found = one.alias("o").join(other.alias("s"), (F.col("o.key") == F.col("s.key")) & (F.col("o.line") < F.col("s.line")) & also & _may_match(percent))
-        return found.select(F.col("o.line").alias("a"), F.col("s.line").alias("b"))
 
-    links = _verified(docs, pairs(shared.where("line = first"), shared, F.lit(True)), scratch, percent)
-    linked = scratch.table(components(links, scratch).withColumnRenamed("id", "line"), "linked")
-    rest = shared.join(linked, "line", "left").withColumn("component", F.coalesce("component", "line"))
-    return links.union(_verified(docs, pairs(rest.where("line != first"), rest, F.col("o.component") != F.col("s.component")), scratch, percent))
+def _later_places(lines: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """``id`` and ``repeated``, the sorted places of all lines but the first of each kind."""
+    first = lines.groupBy("line").agg(F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    again = lines.join(scratch.table(first.select("line", "first"), "first"), "line").where(F.struct("id", "place") != F.col("first"))
+    return scratch.table(again.groupBy("id").agg(F.array_sort(F.collect_set("place")).alias("repeated")), name)
+
+
+def _without(text: Column, repeated: Column) -> Column:
+    """The text without the lines at the given places, in time linear in its lines."""
+    @F.arrow_udf("string")
+    def kept(texts: pa.Array, places: pa.Array) -> pa.Array:
+        out = []
+        for value, gone in zip(texts, places):
+            value, gone = value.as_py(), set(gone.as_py() or ())
+            out.append("\n".join(line for place, line in enumerate(value.split("\n")) if place not in gone) if gone and value is not None else value)
+        return pa.array(out, pa.string())
+
+    return kept(text, repeated)
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_bytes: int = MIN_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -219,19 +284,17 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_bytes: int = MIN
 
     Lines that matches lead to, directly or over other lines, are one class; the first of a
     class in the order of ids and places stays. Equal lines match at any length, if they hold a
-    word; near matches need ``min_bytes`` bytes. Null and empty texts have no lines.
+    word; near matches need ``min_bytes`` bytes. Null and empty texts have no lines. Ids must be unique.
     """
     scratch = Scratch(docs.sparkSession, "line-dedup")
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    links = scratch.table(_near_lines(docs, scratch, percent, min_bytes), "near_lines")
+    equal = _later_places(line_places(docs), scratch, "equal")
+    texts = scratch.table(docs.join(equal, "id", "left").select(_without(F.col("text"), F.col("repeated")).alias("text")), "distinct")
+    links = scratch.table(_near_lines(texts, scratch, percent, min_bytes), "near_lines")
     near = scratch.table(components(links, scratch).withColumnRenamed("id", "line"), "near")
-    lines = (line_places(docs).join(near, "line", "left")
-             .select(F.coalesce("component", "line").alias("line"), "id", "place"))
-    first = lines.groupBy("line").agg(F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
-    first = scratch.table(first.select("line", "first"), "first")
-    again = lines.join(first, "line").where(F.struct("id", "place") != F.col("first"))
-    result = scratch.table(again.groupBy("id").agg(F.array_sort(F.collect_set("place")).alias("repeated")).withColumnRenamed("id", id_col), "repeated")
-    scratch.drop("shared", "candidates", "wanted", "spots", "texts", "links", "linked", "near_lines", "edges", "near", "first")
+    lines = line_places(docs).join(near, "line", "left").select(F.coalesce("component", "line").alias("line"), "id", "place")
+    result = _later_places(lines, scratch, "repeated").withColumnRenamed("id", id_col)
+    scratch.drop("equal", "distinct", "probes", "index", "candidates", "wanted", "texts", "links", "linked", "near_lines", "edges", "near", "first")
     return result
 
 
@@ -239,10 +302,10 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT, min_bytes: in
                           text_col: str = "text", count_col: str = "n_removed_lines") -> DataFrame:
     """``docs`` without its repeated lines, and ``count_col``, how many each document lost.
 
-    See ``repeated_lines``. Documents that lose all their lines keep an empty text.
+    See ``repeated_lines``. Documents that lose all their lines keep an empty text. Other columns
+    stay, except that one named like ``count_col`` is replaced.
     """
-    repeated = repeated_lines(docs, percent, min_bytes, id_col, text_col).select(F.col(id_col).alias("_id"), F.col("repeated").alias("_repeated"))
-    text = F.array_join(F.filter(F.split(F.col(text_col), "\n", -1), lambda line, place: ~F.array_contains("_repeated", place)), "\n")
-    return (docs.join(repeated, F.col(id_col) == F.col("_id"), "left")
-            .withColumn(text_col, F.when(F.col("_repeated").isNull(), F.col(text_col)).otherwise(text))
-            .withColumn(count_col, F.coalesce(F.size("_repeated"), F.lit(0))).drop("_id", "_repeated"))
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != count_col]).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = rows.join(repeated_lines(docs, percent, min_bytes, id_col, text_col).withColumnRenamed(id_col, "id"), "id", "left")
+    columns = [(_without(F.col("text"), F.col("repeated")) if c == text_col else F.col("row").getField(c)).alias(c) for c in rows.schema["row"].dataType.names]
+    return found.select(*columns, F.coalesce(F.size("repeated"), F.lit(0)).alias(count_col))
