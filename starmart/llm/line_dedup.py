@@ -189,14 +189,19 @@ def _is_within(a: bytes, b: bytes, most: int) -> bool:
     return distance <= most
 
 
+def _matches(a: bytes, b: bytes, most: int) -> bool:
+    """Whether most edits suffice; near copies are mostly settled in a narrow band."""
+    return any(_is_within(a, b, band) for band in (64, 1024) if 8 * band < most) or _is_within(a, b, most)
+
+
 def within_edits(a: list[bytes], b: list[bytes], max_edits: int | Sequence[int]) -> np.ndarray:
     """Whether each pair is at most ``max_edits`` edits apart, a number for all or one for each."""
-    return np.array([_is_within(*pair) for pair in zip(a, b, np.broadcast_to(max_edits, len(a)).tolist())], bool)
+    return np.array([_matches(*pair) for pair in zip(a, b, np.broadcast_to(max_edits, len(a)).tolist())], bool)
 
 
-def _line_texts(texts: DataFrame, wanted: DataFrame, min_bytes: int) -> DataFrame:
+def _line_texts(texts: DataFrame, wanted: DataFrame, scratch: Scratch, min_bytes: int) -> DataFrame:
     """``line`` and ``text`` of the wanted lines."""
-    known = hash_table.build(wanted, lambda batch: iter([tb.mix(batch.column(0).to_numpy().view(np.uint64))]))
+    known = hash_table.build(wanted, lambda batch: iter([tb.mix(batch.column(0).to_numpy().view(np.uint64))]), wanted.count())
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,14 +211,17 @@ def _line_texts(texts: DataFrame, wanted: DataFrame, min_bytes: int) -> DataFram
                 text = [block.data[lo:hi].tobytes() for lo, hi in zip(spans.start[met], spans.end[met])]
                 yield pa.record_batch([pa.array(line[met].view(np.int64)), pa.array(text, pa.binary())], ["line", "text"])
 
-    return texts.mapInArrow(found, "line long, text binary").join(wanted, "line", "left_semi").dropDuplicates(["line"])
+    lines = texts.mapInArrow(found, "line long, text binary").join(wanted, "line", "left_semi").dropDuplicates(["line"])
+    lines = scratch.table(lines, "texts")
+    known.destroy()
+    return lines
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, scratch: Scratch, percent: int, min_bytes: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` of lines that match."""
     candidates = scratch.table(candidates.distinct(), "candidates")
     wanted = scratch.table(candidates.select(F.col("a").alias("line")).union(candidates.select("b")).distinct(), "wanted")
-    lines = scratch.table(_line_texts(texts, wanted, min_bytes), "texts")
+    lines = _line_texts(texts, wanted, scratch, min_bytes)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,11 +247,14 @@ def _may_match(percent: int) -> Column:
 
 def _near_lines(texts: DataFrame, scratch: Scratch, percent: int, min_bytes: int) -> DataFrame:
     """Pairs ``a``, ``b`` of different lines that match, enough to link all that matches link."""
+    n_segments = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * percent // 100
     segments = hash_table.build(texts, lambda batch: (piece.key for block, spans in _long_lines(batch.column(0), min_bytes)
-                                                      for piece in _pieces(block, spans, percent, min_bytes, True)))
+                                                      for piece in _pieces(block, spans, percent, min_bytes, True)), n_segments)
     probes = scratch.table(_shared_pieces(texts, segments, percent, min_bytes, False), "probes")
-    met = hash_table.build(probes.select("key"), lambda batch: iter([batch.column(0).to_numpy().view(np.uint64)]))
+    segments.destroy()
+    met = hash_table.build(probes.select("key"), lambda batch: iter([batch.column(0).to_numpy().view(np.uint64)]), probes.count())
     index = scratch.table(_shared_pieces(texts, met, percent, min_bytes, True), "index")
+    met.destroy()
     first = index.groupBy("key").agg(F.min("line").alias("first"))
     index = scratch.table(index.join(first, "key"), "index")
 
