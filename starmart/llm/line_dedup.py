@@ -36,16 +36,23 @@ from .scratch import Scratch
 PERCENT = 5  # of the bytes of a line that may differ
 MIN_BYTES = 40  # in shorter lines, an edit or two can change all that they say
 _LETTER_GROUPS = 8
+_STRETCH = np.uint64(0xA0761D6478BD642F)
+_NARROW = 31  # edits whose band fits a 64-bit word
 
 
 class Band(NamedTuple):
     """Lines of ``low`` to ``high - 1`` bytes, cut into segments of ``width`` bytes, and those from
-    ``least`` on that may match one of them."""
+    ``least`` on that may match one of them. ``edits`` is the most that any of them allows."""
 
     least: int
     low: int
     high: int
     width: int
+    edits: int
+
+    def key(self, piece: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Names a piece and the stretch of a line that it begins in, twice as long as all edits can move it."""
+        return tb.mix(piece + (place // (2 * self.edits) + 1).astype(np.uint64) * _STRETCH)
 
 
 @lru_cache
@@ -54,7 +61,7 @@ def _bands(percent: int, min_bytes: int, longest: int) -> list[Band]:
     while low <= longest:
         high = low + max(1, low // 8)
         size = np.arange(low, high)
-        out.append(Band(max(min_bytes, low - high * percent // 100), low, high, int((size // (size * percent // 100 + 1)).min())))
+        out.append(Band(max(min_bytes, low - high * percent // 100), low, high, int((size // (size * percent // 100 + 1)).min()), (high - 1) * percent // 100))
         low = high
     return out
 
@@ -95,6 +102,7 @@ class Pieces(NamedTuple):
     """Substrings of lines: a key of their bytes and band, the line and the place in it of each,
     and whether it is one of the segments of its line."""
 
+    band: Band
     key: np.ndarray
     line: np.ndarray
     place: np.ndarray
@@ -121,7 +129,7 @@ def _pieces(block: tb.Block, spans: tb.Spans, percent: int, min_bytes: int, segm
             row, place = _spread(size[lines] - band.width + 1)
         start = spans.start[lines][row] + place
         own = (place % band.width == 0) & (place < segments[row] * band.width)
-        yield Pieces(tb.mix(hasher(start, start + band.width) + np.uint64(band.low)), lines[row], place, own)
+        yield Pieces(band, tb.mix(hasher(start, start + band.width) + np.uint64(band.low)), lines[row], place, own)
 
 
 def _long_lines(column: pa.Array, min_bytes: int) -> Iterator[tuple[tb.Block, tb.Spans]]:
@@ -131,6 +139,27 @@ def _long_lines(column: pa.Array, min_bytes: int) -> Iterator[tuple[tb.Block, tb
         yield block, tb.Spans(*(x[long] for x in spans))
 
 
+def _own(piece: Pieces, probes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and numbers of the segments that some line probes."""
+    key = piece.band.key(piece.key, piece.place)
+    at = np.flatnonzero(hash_table.held(probes, key))
+    yield key[at], at
+
+
+def _met(piece: Pieces, segments: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and numbers of the substrings that are segments of other lines, in one of the two
+    stretches that edits may have moved them from. The table holds the segments of the line
+    itself too, so those must have been entered twice."""
+    near = np.flatnonzero(hash_table.held(segments, piece.key, piece.segment))
+    place, edits = piece.place[near], piece.band.edits
+    low, high = np.maximum(place - edits, 0), place + edits
+    stretch = lambda x: x // (2 * edits)
+    for begin, also in ((low, np.ones(len(near), bool)), (high, stretch(high) != stretch(low))):
+        key = piece.band.key(piece.key[near], begin)
+        at = np.flatnonzero(also & hash_table.held(segments, key, piece.segment[near] & (stretch(begin) == stretch(place))))
+        yield key[at], near[at]
+
+
 def _shared_pieces(texts: DataFrame, known: Broadcast, percent: int, min_bytes: int, segments_only: bool) -> DataFrame:
     """``key``, ``line`` and ``place`` of the pieces that the table ``known`` holds, with the line's ``size`` and ``letters``."""
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,11 +167,10 @@ def _shared_pieces(texts: DataFrame, known: Broadcast, percent: int, min_bytes:
             for block, spans in _long_lines(batch.column(0), min_bytes):
                 name, size, letters = tb.SpanHasher(block.data)(spans.start, spans.end), spans.end - spans.start, _letter_counts(block, spans)
                 for piece in _pieces(block, spans, percent, min_bytes, segments_only):
-                    # The table of segments holds those of the line itself, so they must have been entered twice.
-                    met = hash_table.held(known.value, piece.key, None if segments_only else piece.segment)
-                    line = piece.line[met]
-                    yield pa.record_batch([pa.array(piece.key[met].view(np.int64)), pa.array(name[line].view(np.int64)), pa.array(piece.place[met].astype(np.int32)),
-                                           pa.array(size[line].astype(np.int32)), pa.array(letters[line].view(np.int64))], ["key", "line", "place", "size", "letters"])
+                    for key, at in _own(piece, known.value) if segments_only else _met(piece, known.value):
+                        line = piece.line[at]
+                        yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(name[line].view(np.int64)), pa.array(piece.place[at].astype(np.int32)),
+                                               pa.array(size[line].astype(np.int32)), pa.array(letters[line].view(np.int64))], ["key", "line", "place", "size", "letters"])
 
     return texts.mapInArrow(pieces, "key long, line long, place int, size int, letters long")
 
@@ -194,9 +222,44 @@ def _matches(a: bytes, b: bytes, most: int) -> bool:
     return any(_is_within(a, b, band) for band in (64, 1024) if 8 * band < most) or _is_within(a, b, most)
 
 
+def _narrow_distances(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    """Edit distances, right where they are at most ``_NARROW``, of many pairs at once: the band of
+    ``_is_within`` in one word a pair. Each a is longer than ``_NARROW``, and no shorter than its b."""
+    size_a, size_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
+    longest = int(size_b.max(initial=0))
+    table = lambda texts, width, other: np.frombuffer(b"".join(x.ljust(width, other) for x in texts), np.uint8).reshape(len(texts), width)
+    # The fillers never stand in UTF-8 text.
+    rows = table([b"\xff" * _NARROW + x for x in a], max(int(size_a.max()), longest) + _NARROW + 64, b"\xff")
+    columns = np.ascontiguousarray(table(b, longest, b"\xfe").T)
+    every, one, top = np.uint64((1 << 2 * _NARROW + 1) - 1), np.uint64(1), np.uint64(2 * _NARROW)
+    up, down = np.full(len(a), every >> np.uint64(_NARROW) << np.uint64(_NARROW)), np.zeros(len(a), np.uint64)
+    distance = np.full(len(a), _NARROW)
+    for at, letter in enumerate(columns):
+        equal = np.packbits(rows[:, at:at + 64] == letter[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
+        level = ((equal & up) + up ^ up | equal | down) & every
+        more, less = down | every & ~(level | up), level & up
+        last = np.clip(size_a - at - 1 + _NARROW, 0, 2 * _NARROW + 1).astype(np.uint64)
+        change = np.where(at < size_a - _NARROW, (~level >> top & one).astype(np.int64), (more >> last & one).astype(np.int64) - (less >> last & one).astype(np.int64))
+        distance += np.where(at < size_b, change, 0)
+        level >>= one
+        up, down = less | every & ~(level | more), level & more
+    return distance
+
+
 def within_edits(a: list[bytes], b: list[bytes], max_edits: int | Sequence[int]) -> np.ndarray:
     """Whether each pair is at most ``max_edits`` edits apart, a number for all or one for each."""
-    return np.array([_matches(*pair) for pair in zip(a, b, np.broadcast_to(max_edits, len(a)).tolist())], bool)
+    most = np.broadcast_to(max_edits, len(a))
+    pairs = [(x, y) if len(x) >= len(y) else (y, x) for x, y in zip(a, b)]
+    size = np.array([(len(x), len(y)) for x, y in pairs], np.int64).reshape(-1, 2)
+    out = size[:, 0] - size[:, 1] <= most
+    narrow = out & (most <= _NARROW) & (size[:, 0] > _NARROW)
+    for k in np.flatnonzero(out & ~narrow):
+        out[k] = _matches(*pairs[k], int(most[k]))
+    order = np.flatnonzero(narrow)[np.argsort(size[narrow, 1], kind="stable")]
+    for begin in range(0, len(order), 2048):
+        some = order[begin:begin + 2048]
+        out[some] = _narrow_distances(*zip(*(pairs[k] for k in some))) <= most[some]
+    return out
 
 
 def _line_texts(texts: DataFrame, wanted: DataFrame, scratch: Scratch, min_bytes: int) -> DataFrame:
@@ -248,8 +311,9 @@ def _may_match(percent: int) -> Column:
 def _near_lines(texts: DataFrame, scratch: Scratch, percent: int, min_bytes: int) -> DataFrame:
     """Pairs ``a``, ``b`` of different lines that match, enough to link all that matches link."""
     n_segments = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * percent // 100
-    segments = hash_table.build(texts, lambda batch: (piece.key for block, spans in _long_lines(batch.column(0), min_bytes)
-                                                      for piece in _pieces(block, spans, percent, min_bytes, True)), n_segments)
+    segments = hash_table.build(texts, lambda batch: (key for block, spans in _long_lines(batch.column(0), min_bytes)
+                                                      for piece in _pieces(block, spans, percent, min_bytes, True)
+                                                      for key in (piece.key, piece.band.key(piece.key, piece.place))), 2 * n_segments)
     probes = scratch.table(_shared_pieces(texts, segments, percent, min_bytes, False), "probes")
     segments.destroy()
     met = hash_table.build(probes.select("key"), lambda batch: iter([batch.column(0).to_numpy().view(np.uint64)]), probes.count())

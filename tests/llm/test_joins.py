@@ -83,6 +83,20 @@ def test_edit_distance():
     b = [_typos(rng, x) for x in a]
     for most in (1, 2, 3):
         assert line_dedup.within_edits(a, b, most).tolist() == [_distance(x, y) <= most for x, y in zip(a, b)]
+    a = ["".join(rng.choice("abé d") for _ in range(rng.randint(25, 90))).encode() for _ in range(300)]
+    b = [_typos(rng, _typos(rng, _typos(rng, x))) for x in a]
+    far = [_distance(x, y) for x, y in zip(a, b)]
+    for most in (2, 5, 31, 33):
+        assert line_dedup.within_edits(a, b, most).tolist() == [x <= most for x in far]
+        assert [line_dedup._is_within(x, y, most) for x, y in zip(a, b)] == [x <= most for x in far]
+
+
+def test_edit_distance_of_very_long_lines():
+    rng = random.Random(5)
+    line = bytes(rng.choices(b"abcdefgh ", k=320_000))
+    near = bytearray(line)
+    near[::1000] = b"#" * len(near[::1000])
+    assert line_dedup.within_edits([line, line], [bytes(near), line[::-1]], 16_000).tolist() == [True, False]
 
 
 def test_repeated_lines(spark):
