@@ -5,6 +5,7 @@ Words of documents and test items are compared by greedy string tiling: runs of
 longest common passages; the longest is marked as a tile first, and the rest is
 searched again without the marked words. An item whose tiles cover
 ``threshold`` of its words has leaked, in whatever order its passages stand.
+Items shorter than a seed have leaked where all their words stand in a row.
 """
 
 from typing import NamedTuple
@@ -33,17 +34,28 @@ class Items(NamedTuple):
     hashes: np.ndarray
     item: np.ndarray
     word: np.ndarray
-    short: list[int]  # items with fewer words than a seed
+    short: list[tuple[np.ndarray, np.ndarray]]  # for 1, 2, ... words: sorted hashes of whole items, and the items
+
+
+def _split_unspaced(data: np.ndarray, spans: tb.Spans) -> tb.Spans:
+    """Each kana and Han character is a word of its own, as these scripts set no spaces."""
+    first = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))  # three bytes, of which only the first is in this range
+    if not len(first):
+        return spans
+    start = np.union1d(spans.start, np.concatenate([first, np.setdiff1d(first + 3, spans.end)]))
+    end = np.union1d(spans.end, np.concatenate([first + 3, np.setdiff1d(first, spans.start)]))
+    return tb.Spans(start, end, spans.row[np.searchsorted(spans.start, start, side="right") - 1])
 
 
 def _hashed_words(block: tb.Block) -> tuple[np.ndarray, np.ndarray]:
-    spans = tb.words(block, tb.ASCII_SIGNS)
+    spans = _split_unspaced(block.data, tb.words(block, tb.ASCII_SIGNS))
     return tb.SpanHasher(block.data)(spans.start, spans.end), spans.row
 
 
 def index_items(ids: list, texts: list[str | None], seed_words: int = SEED_WORDS) -> Items:
     hashes, rows, firsts = [], [], []
     n_words = np.zeros(len(ids), np.int64)
+    whole = [([], []) for _ in range(1, seed_words)]
     for block in tb.blocks(pc.utf8_lower(pa.array(texts, pa.large_string()))):
         h, row = _hashed_words(block)
         count = np.bincount(row, minlength=len(block.offsets) - 1)
@@ -52,11 +64,17 @@ def index_items(ids: list, texts: list[str | None], seed_words: int = SEED_WORDS
         hashes.append(seed)
         rows.append(seed_row + block.first)
         firsts.append(first - (np.cumsum(count) - count)[seed_row])
+        for size, (short, item) in enumerate(whole, 1):
+            run, run_row, _ = tb.shingles(h, row, size)
+            all_of_it = count[run_row] == size
+            short.append(run[all_of_it])
+            item.append(run_row[all_of_it] + block.first)
     join = lambda parts, kind: np.concatenate(parts) if parts else np.empty(0, kind)
     hashes, rows, firsts = join(hashes, np.uint64), join(rows, np.int64), join(firsts, np.int64)
     order = np.argsort(hashes, kind="stable")
+    whole = [(join(short, np.uint64), join(item, np.int64)) for short, item in whole]
     return Items([str(i) for i in ids], n_words, seed_words, hashes[order], rows[order], firsts[order],
-                 np.flatnonzero((n_words > 0) & (n_words < seed_words)).tolist())
+                 [(short[by], item[by]) for short, item in whole for by in [np.argsort(short, kind="stable")]])
 
 
 def tiled_words(doc_at: np.ndarray, item_at: np.ndarray, doc_words: int, item_words: int, seed: int) -> int:
@@ -85,6 +103,13 @@ def _matches(column: pa.Array, items: Items, threshold: float) -> pa.Array:
     out: list[list[dict]] = [[] for _ in range(len(column))]
     for block in tb.blocks(pc.utf8_lower(column)):
         h, row = _hashed_words(block)
+        for size, (short, item) in enumerate(items.short, 1):
+            if len(short):
+                run, run_row, _ = tb.shingles(h, row, size)
+                lo, hi = np.searchsorted(short, run, "left"), np.searchsorted(short, run, "right")
+                held = {(int(run_row[k]), int(i)) for k in np.flatnonzero(hi > lo) for i in item[lo[k]:hi[k]]}
+                for doc, i in sorted(held):
+                    out[block.first + doc].append({"item_id": items.ids[i], "coverage": 1.0})
         hashes, rows, first = tb.shingles(h, row, seed)
         near = np.flatnonzero(seen[hashes >> np.uint64(64 - _FILTER_BITS)])
         lo = np.searchsorted(items.hashes, hashes[near], "left")
@@ -122,9 +147,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, item_col: str = "item_id",
                item_bytes: int = ITEM_BYTES) -> DataFrame:
     """``docs`` with ``out_col``: an array of (item_id, coverage), empty for a clean document.
 
-    Words are runs of letters, digits and non-ASCII characters, in lower case. Null and empty texts hold nothing. Items of fewer than ``seed_words``
-    words are too short to tell and are never found; repeated items are each
-    reported. The benchmark is sent to the executors in parts of about
+    Words are runs of letters, digits and non-ASCII characters, in lower case; each kana or Han
+    character is a word. Null and empty texts hold nothing, and items without a word are never
+    found. Items of fewer than ``seed_words`` words are found where they stand whole, so leave
+    out of ``benchmark`` what is too common to tell. Repeated items are each reported. The benchmark is sent to the executors in parts of about
     ``item_bytes`` of text, one pass over the documents for all of them.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("id"), F.col(item_text).alias("text")).where("text is not null")

@@ -94,6 +94,14 @@ def test_token_counts_of_repeated_and_missing_ids(spark, tokenizer, scratch):
         (None, 7, 2), (None, 14, 3), (1, 3, 1), (1, 3, 1), (1, 18, 4), (2, 0, 0)]
 
 
+def test_short_and_unspaced_items_leak(spark):
+    items = {"short": "The quick brown fox", "han": "\u4eca\u5929\u5929\u6c14\u5f88\u597d\u6211\u4eec\u53bb\u516c\u56ed", "mixed": "\u7b2c3\u7ae0", "none": "?!"}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
+    texts = ["See: the quick, brown fox ran.", "the quick red fox", f"\u662f\u7684\uff0c{items['han']}\u73a9\u3002", items["han"][:6], "\u89c1\u7b2c3\u7ae0", "", None]
+    rows = decontamination.find_leaks(_docs(spark, texts), benchmark).orderBy("doc_id").collect()
+    assert [[m.item_id for m in r.leaks] for r in rows] == [["short"], [], ["han"], [], ["mixed"], [], []]
+
+
 def test_leaks_are_found_in_any_order(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     texts = [None, "", item, f"Before. {item.upper()}, after", "seven eight nine ten eleven twelve x one two three four five six", "one two three four five six only", "none"]
