@@ -10,7 +10,7 @@ deleted or replaced. Exact repeats are settled first. Then, for what is left:
 3. Verify: lines that share a segment are compared if its places, their lengths and their
    letter counts allow a match, and a banded edit distance decides.
 
-Tables of fixed size tell beforehand which segments and substrings meet, so only those are
+Tables of bounded size tell beforehand which segments and substrings meet, so only those are
 shuffled. On corpora far beyond that size more substrings get through; results stay the same.
 
 Lines that share a segment are compared with the first of them to begin with, and with each
