@@ -14,7 +14,11 @@ a threshold. The join is exact, up to collisions of 64-bit hashes:
    link with the hub, or they also share an n-gram that the hub lacks: else their
    overlap would lie within the hub, and so be too small, as neither document is
    smaller than the hub. So documents are searched again among n-grams outside
-   their hub. Pairs thus grow with the size of a group, not with its square.
+   their hub.
+4. Where many documents of a hub share an n-gram outside it, their sets are compared in
+   blocks, one task for two blocks. Those that link with the hub aren't compared with
+   each other. So groups of close copies grow with their size; only documents that
+   share much, but too little to link with their hub, are compared with all of their group.
 """
 
 import zlib
@@ -34,6 +38,8 @@ COUNTER_BITS = 20  # counters of n-grams, 4 bytes each, sent to every executor
 MAX_SHARED = 4  # largest number of prefix n-grams that a pair must share
 VERIFY_COST = 4.0  # cost of verifying a pair, in costs of finding one
 MANY = 64  # prefixes that hold an n-gram, from which on it gets a hub
+BLOCK_DOCS = 1024  # about as many documents, or n-grams of them, make a block of a large group
+BLOCK_NGRAMS = 1 << 20
 
 
 def _need(a, b, percent: int):
@@ -171,6 +177,74 @@ def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"))
 
 
+def _set_bytes(texts: DataFrame, size: int) -> DataFrame:
+    """``id`` and ``grams``, the n-grams of each text as 64-bit numbers."""
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in tb.blocks(batch.column(1)):
+                rows = len(block.offsets) - 1
+                grams, row = ngram_sets(block, size)
+                ends = np.cumsum(np.bincount(row, minlength=rows))[:-1]
+                yield pa.record_batch([batch.column(0).slice(block.first, rows), pa.array([g.tobytes() for g in np.split(grams, ends)], pa.binary())], ["id", "grams"])
+
+    return texts.select("id", "text").mapInArrow(sets, f"id {texts.schema['id'].dataType.simpleString()}, grams binary")
+
+
+def _overlaps(grams: np.ndarray, row: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Sizes of the overlaps of each set marked in ``left`` with each other one."""
+    column = np.unique(grams, return_inverse=True)[1]
+    on_left = left[row]
+    both = np.logical_and(*(np.bincount(column[side], minlength=len(grams)) > 0 for side in (on_left, ~on_left)))
+    kept = both[column]
+    column, row = (np.cumsum(both) - 1)[column[kept]], row[kept]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    out, step = np.zeros((left.sum(), (~left).sum())), 4096
+    for first in range(0, int(both.sum()), step):
+        some = slice(*np.searchsorted(column, (first, first + step)))
+        holds = np.zeros((len(left), step), np.float32)
+        holds[row[some], column[some] - first] = 1
+        out += holds[left] @ holds[~left].T
+    return out
+
+
+def _block_links(crowd: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect all documents of a hub that link, beside those that link with it.
+
+    ``crowd`` has ``hub``, ``id``, ``n`` and ``linked``. Documents not linked with their hub make
+    the rows of a grid of blocks, all of its documents the columns; a task compares one cell.
+    """
+    def blocks(size_of, docs):
+        return F.ceil(F.greatest(F.sum(docs) / BLOCK_DOCS, F.sum(size_of) / BLOCK_NGRAMS)).cast("int")
+
+    def link(cell: pa.Table) -> pa.Table:
+        ids, left = cell["id"].combine_chunks(), cell["left"].to_numpy()
+        sets = [np.frombuffer(grams, np.uint64) for grams in cell["grams"].to_pylist()]
+        n = np.array([len(grams) for grams in sets])
+        linked = _overlaps(np.concatenate(sets), np.repeat(np.arange(len(n)), n), left) >= _need(n[left][:, None], n[~left][None, :], percent)
+        rows, columns = np.flatnonzero(left), np.flatnonzero(~left)
+        none = len(rows)
+        label, before = np.arange(none), None
+        while before is None or (label != before).any():  # the first row that links lead to
+            before = label
+            across = np.where(linked, label[:, None], none).min(axis=0, initial=none)
+            label = np.minimum(label, np.where(linked, across[None, :], none).min(axis=1, initial=none))
+        member, root = np.concatenate([rows, columns]), np.concatenate([label, across])
+        member, root = member[root < none], rows[root[root < none]]
+        pairs = pa.table({"a": ids.take(pa.array(root)), "b": ids.take(pa.array(member))})
+        return pairs.filter(pc.not_equal(pairs["a"], pairs["b"]))
+
+    open_docs = F.when(F.col("linked"), 0).otherwise(1)
+    grid = crowd.groupBy("hub").agg(blocks(F.col("n") * open_docs, open_docs).alias("rows"), blocks(F.col("n"), F.lit(1)).alias("columns")).where("rows > 0")
+    placed = crowd.join(grid, "hub").join(_set_bytes(texts.join(crowd, "id", "left_semi"), size), "id")
+    block = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    cells = (placed.where("not linked").select("hub", "id", "grams", F.lit(True).alias("left"), block("rows").alias("row"), every("columns").alias("column"))
+             .union(placed.select("hub", "id", "grams", F.lit(False), every("rows"), block("columns"))))
+    kind = crowd.schema["id"].dataType.simpleString()
+    return cells.groupBy("hub", "row", "column").applyInArrow(link, f"a {kind}, b {kind}")
+
+
 def _similar_size(percent: int) -> Column:
     return (F.col("x.n") * 100 >= F.col("y.n") * percent) & (F.col("y.n") * 100 >= F.col("x.n") * percent)
 
@@ -216,32 +290,27 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
              .agg(F.count(F.lit(1)).alias("common"), F.min(F.least("x.shared", "y.shared")).alias("shared"))
              .where("common >= shared").select("a", "b"))
     pairs = scratch.table(pairs, "pairs")
-    crowd = prefixes.where(F.col("found") > MANY).select(F.lit(None).cast(docs.schema["id"].dataType).alias("hub"), "gram", "id", "n")
-    crowd = scratch.table(crowd, "crowd")
+    crowd = scratch.table(prefixes.where(F.col("found") > MANY).select("gram", "id", "n"), "crowd")
 
     involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(crowd.select("id")).distinct()
     texts = scratch.table(docs.join(involved, "id", "left_semi"), "texts")
-    links = None
-    add = lambda links, more: more if links is None else links.union(more)
-    while not crowd.isEmpty():
-        # <=> because the first n-grams have no hub yet
-        hubs = crowd.groupBy("hub", "gram").agg(F.min(F.struct("n", "id")).alias("least"))
-        starred = (crowd.alias("c").join(hubs.alias("h"), F.col("c.hub").eqNullSafe(F.col("h.hub")) & (F.col("c.gram") == F.col("h.gram")))
-                   .where("c.id != h.least.id").select(F.col("h.least.id").alias("a"), F.col("c.id").alias("b")).distinct())
-        compared = scratch.table(_compare(_with_texts(starred, texts), size, percent, counts), "compared")
-        links = add(links, compared.where("linked").select("a", "b"))
-        outside = compared.select(F.col("a").alias("hub"), F.explode("prefix").alias("gram"), F.col("b").alias("id"), "n", "linked")
-        often = (outside.groupBy("hub", "gram").agg(F.count(F.lit(1)).alias("found"), F.min("linked").alias("all_linked"))
-                 .where("found > 1 and not all_linked").drop("all_linked"))
-        outside = scratch.table(outside.join(often, ["hub", "gram"]), "outside")
-        x, y = (outside.where(F.col("found") <= MANY).alias(name) for name in "xy")
-        more = (x.join(y, (F.col("x.hub") == F.col("y.hub")) & (F.col("x.gram") == F.col("y.gram")) & (F.col("x.id") < F.col("y.id"))
-                       & ~(F.col("x.linked") & F.col("y.linked")) & _similar_size(percent))
-                .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-        pairs = pairs.union(scratch.table(more, "pairs"))
-        crowd = scratch.table(outside.where(F.col("found") > MANY).select("hub", "gram", "id", "n"), "crowd")
-    verified = _compare(_with_texts(pairs.distinct(), texts), size, percent)
-    links = scratch.table(add(links, verified.where("linked").select("a", "b")), "links")
+    hubs = crowd.groupBy("gram").agg(F.min(F.struct("n", "id")).alias("least"))
+    starred = crowd.join(hubs, "gram").where("id != least.id").select(F.col("least.id").alias("a"), F.col("id").alias("b")).distinct()
+    compared = scratch.table(_compare(_with_texts(starred, texts), size, percent, counts), "compared")
+
+    outside = compared.select(F.col("a").alias("hub"), F.explode("prefix").alias("gram"), F.col("b").alias("id"), "n", "linked")
+    often = (outside.groupBy("hub", "gram").agg(F.count(F.lit(1)).alias("found"), F.min("linked").alias("all_linked"))
+             .where("found > 1 and not all_linked").drop("all_linked"))
+    outside = scratch.table(outside.join(often, ["hub", "gram"]), "outside")
+    crowd = scratch.table(outside.where(F.col("found") > MANY).select("hub", "id", "n", "linked").distinct(), "hub_crowds")
+    few = outside.where(F.col("found") <= MANY).join(crowd.select("hub", "id", F.lit(True).alias("in_blocks")), ["hub", "id"], "left")
+    x, y = (few.withColumn("in_blocks", F.coalesce("in_blocks", F.lit(False))).alias(name) for name in "xy")
+    more = (x.join(y, (F.col("x.hub") == F.col("y.hub")) & (F.col("x.gram") == F.col("y.gram")) & (F.col("x.id") < F.col("y.id"))
+                   & ~(F.col("x.linked") & F.col("y.linked")) & ~(F.col("x.in_blocks") & F.col("y.in_blocks")) & _similar_size(percent))
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
+    verified = _compare(_with_texts(pairs.union(more).distinct(), texts), size, percent)
+    links = compared.where("linked").select("a", "b").union(verified.where("linked").select("a", "b")).union(_block_links(crowd, texts, size, percent))
+    links = scratch.table(links, "links")
     joined = scratch.table(components(links, scratch), "components")
     members = (profiles.select("id", "n", "d1", "d2").join(copies, ["n", "d1", "d2"], "left")
                .withColumn("first", F.coalesce("first", "id")))
@@ -249,6 +318,6 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
               .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                       F.when(F.col("id").isNotNull(), F.coalesce("component", "first")).alias("component_id")))
     result = scratch.table(result, "result")
-    scratch.drop("profiles", "copies", "prefixes", "pairs", "crowd", "texts", "compared", "outside", "links", "edges", "components")
+    scratch.drop("profiles", "copies", "prefixes", "pairs", "crowd", "texts", "compared", "outside", "hub_crowds", "links", "edges", "components")
     counts.destroy()
     return result

@@ -43,11 +43,12 @@ def _edited(rng, words, vocabulary):
 @pytest.mark.parametrize("size, percent, many", [(3, 90, 64), (5, 80, 4)])
 def test_similar_groups(spark, monkeypatch, size, percent, many):
     monkeypatch.setattr(ngram_join, "MANY", many)  # with 4, groups of near copies get hubs
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCS", 6)
     rng, vocabulary = random.Random(size), [f"w{k}" for k in range(300)]
     texts = [None, "", " \n", "One", "one", "A b"]
     for _ in range(12):
         base = [rng.choice(vocabulary) for _ in range(rng.choice([2, 5, 40, 90]))]
-        texts += [" ".join(_edited(rng, base, vocabulary)) for _ in range(rng.choice([1, 3, 20]))]
+        texts += [" ".join(_edited(rng, base, vocabulary)) for _ in range(rng.choice([1, 3, 20, 40]))]
     rows = [(k * 37 % 1009, t) for k, t in enumerate(texts)]
     sets = {}
     for i, text in rows:
