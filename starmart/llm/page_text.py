@@ -10,7 +10,8 @@ way, so a large host is inferred by many tasks.
 
 The main text is what stands in a page's article, or else in its body, without menus
 and other elements around it and without text that is fixed on the host's pages. Blocks
-of text that stand in the article of every page are fixed too, wherever they stand in it.
+of text that stand in the article of every page are fixed too, wherever they stand in it,
+but for headings of text that stays and items of lists and tables that stay in part.
 Pages of equal text count as one, since nothing tells their template from their text.
 """
 
@@ -20,6 +21,8 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -38,8 +41,11 @@ _BLOCKS = set("address article aside blockquote body center dd details dialog di
 _CLOSES = {tag: {"p"} for tag in _BLOCKS} | {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
                                               "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 _AROUND = set("head nav header footer aside form script style noscript template iframe menu dialog button select textarea title svg object".split())
-_AROUND_NAME = re.compile(r"\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|header|login|menu|nav\w*|newsletter|notice|popup|promo\w*|"
-                          r"related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)\b", re.I)
+# Names of elements around the text. Those of the first kind may hold articles of their own, such as a reader's comment.
+_OTHER_TEXT_NAME = re.compile(r"\b(?:ads?|advert\w*|comments?|promo\w*|related|sponsor\w*|widget)\b", re.I)
+_AROUND_NAME = re.compile(r"\b(?:banner|breadcrumbs?|cookies?|consent|footer|header|login|menu|nav\w*|newsletter|notice|popup|share|sharing|sidebar|social|subscribe|toolbar)\b", re.I)
+_HEADINGS = set("h1 h2 h3 h4 h5 h6 dt caption summary".split())
+_ITEMS = set("li dd td th".split())
 
 
 class Node:
@@ -138,7 +144,7 @@ def page_wrapper(page: str) -> Node:
                 siblings.append(node)
     blocks = _blocks(walk, None, False)
     digests: dict[str, set[int]] = {"": set()}
-    for text, main, _ in blocks:
+    for text, main, *_ in blocks:
         digests[""].add(_digest(text))
         digests.setdefault(main, set()).add(_digest(text))
     pages = frozenset([_digest("\n".join(text for text, *_ in blocks))])
@@ -195,9 +201,13 @@ def align(a: Node, b: Node) -> Node:
                 sorted(a.pages | b.pages)[:MIN_PAGES], a.blocks & b.blocks, _merge_siblings(a.children, b.children))
 
 
-def _around(key: str) -> bool:
+def _around(key: str, holds_main: bool = False) -> bool:
+    """Whether an element is left out. One that holds the article may be named for what else it holds, as in "content-sidebar-wrap"."""
     tag, _, names = key.partition(" ")
-    return tag in _AROUND or bool(names) and tag not in ("html", "body", "article", "main") and bool(_AROUND_NAME.search(names.replace("_", " ")))
+    if tag in _AROUND or not names or tag in ("html", "body", "article", "main"):
+        return tag in _AROUND
+    names = names.replace("_", " ")
+    return bool(_OTHER_TEXT_NAME.search(names)) or not holds_main and bool(_AROUND_NAME.search(names))
 
 
 def _is_main(key: str) -> bool:
@@ -209,24 +219,47 @@ def _has_text(node: Node) -> bool:
 
 
 def _has_main(node: Node) -> bool:
-    return any(_has_text(c) if _is_main(c.key) else _has_main(c) for c in node.children if not _around(c.key))
+    return any(_has_text(c) if _is_main(c.key) else _has_main(c) for c in node.children if not _around(c.key, True))
 
 
-def _blocks(walk: Iterable[tuple[str, str]], wrapper: Node | None, has_main: bool) -> list[tuple[str, str, Node | None]]:
-    """Blocks of text that can be main text, with white space as single spaces, each with the key
-    of the article it stands in ("" outside one) and the wrapper's node for that."""
-    blocks, block = [], []
-    # Of each open element: its node, whether it is left out, whether it holds main text, the article around it and its node.
-    path: list[tuple[Node | None, bool, bool, str, Node | None]] = [(wrapper, False, not has_main, "", wrapper)]
+def _around_main(walk: list[tuple[str, str]]) -> set[int]:
+    """Places in the token stream where the elements around the first article open."""
+    path: list[tuple[int, bool]] = []
+    for at, (kind, value) in enumerate(walk):
+        if kind == "open":
+            out = path[-1][1] if path else False
+            if _is_main(value) and not out:
+                return {place for place, _ in path}
+            path.append((at, out or _around(value, True)))
+        elif kind == "close":
+            path.pop()
+    return set()
+
+
+class Text(NamedTuple):
+    """A block of text, with white space as single spaces, the key of the article it stands in ("" outside
+    one), the wrapper's node for that, and the element that it is the text of."""
+
+    text: str
+    main: str
+    node: Node | None
+    tag: str
+
+
+def _blocks(walk: list[tuple[str, str]], wrapper: Node | None, has_main: bool) -> list[Text]:
+    """Blocks of text that can be main text."""
+    blocks, block, around_main = [], [], _around_main(walk)
+    # Of each open element: its node, whether it is left out, whether it holds main text, the article around it, its node, and the tag for blocks.
+    path: list[tuple[Node | None, bool, bool, str, Node | None, str]] = [(wrapper, False, not has_main, "", wrapper, "")]
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(block)).split())
         if text:
-            blocks.append((text, *path[-1][3:]))
+            blocks.append(Text(text, *path[-1][3:]))
         block.clear()
 
-    for kind, value in walk:
-        node, out, inside, main, main_node = path[-1]
+    for at, (kind, value) in enumerate(walk):
+        node, out, inside, main, main_node, outer = path[-1]
         if kind == "text":
             fixed = not has_main and node is not None and len(node.pages) >= MIN_PAGES and node.text == " ".join(value.split())
             if inside and not out and not fixed:
@@ -241,13 +274,26 @@ def _blocks(walk: Iterable[tuple[str, str]], wrapper: Node | None, has_main: boo
             child = next((c for c in node.children if c.key == value), None) if node is not None else None
             if not main and _is_main(value):
                 main, main_node = value, child
-            path.append((child, out or _around(value), inside or _is_main(value), main, main_node))
+            named = tag if tag in _BLOCKS and not (tag == "p" and outer in _ITEMS) else outer
+            path.append((child, out or _around(value, at in around_main), inside or _is_main(value), main, main_node, named))
         else:
             path.pop()
     end_block()
     return blocks
 
 
+def _own(blocks: list[Text]) -> list[str]:
+    """Texts that not all pages have, with the headings above them and the other items of their lists."""
+    keep = [b.node is None or len(b.node.pages) < MIN_PAGES or _digest(b.text) not in b.node.blocks for b in blocks]
+    for is_item, run in groupby(range(len(blocks)), key=lambda k: blocks[k].tag in _ITEMS):
+        run = list(run)
+        if is_item and any(keep[k] for k in run):
+            keep[run[0]:run[-1] + 1] = [True] * len(run)
+    for k in range(len(blocks) - 2, -1, -1):
+        keep[k] |= blocks[k].tag in _HEADINGS and keep[k + 1]
+    return [b.text for b, kept in zip(blocks, keep) if kept]
+
+
 def main_text(page: str, wrapper: Node, has_main: bool) -> str:
     """Blocks of main text, one a line, with white space inside a block as single spaces.
 
@@ -255,8 +301,8 @@ def main_text(page: str, wrapper: Node, has_main: bool) -> str:
     of one text, and all of it stays.
     """
     has_main = has_main and _MAIN_TAG.search(page) is not None  # else a page of its own kind
-    blocks = _blocks(_walk(page), wrapper, has_main)
-    own = [text for text, _, node in blocks if node is None or len(node.pages) < MIN_PAGES or _digest(text) not in node.blocks]
+    blocks = _blocks(list(_walk(page)), wrapper, has_main)
+    own = _own(blocks)
     texts = [text for text, *_ in blocks]
     if has_main and 2 * len(own) < len(texts) and 2 * sum(map(len, own)) < sum(map(len, texts)):
         own = texts
@@ -315,7 +361,8 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
     def text_of(page: pa.Array, wrapper: pa.Array) -> pa.Array:
         return pa.array([main_text(p, *_load(w)) if p else "" for p, w in zip(page.to_pylist(), wrapper.to_pylist())], pa.string())
 
-    wrappers = infer_wrappers(pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html")))
-    wrappers = wrappers.select(F.col("host").alias("_host"), F.col("wrapper").alias("_wrapper"))
-    return (pages.join(wrappers, host_of(F.col(url_col)) == F.col("_host"), "left")
-            .withColumn(out_col, text_of(F.col(html_col), F.col("_wrapper"))).drop("_host", "_wrapper"))
+    host = host_of(F.col(url_col))
+    wrappers = infer_wrappers(pages.select(host.alias("host"), F.col(html_col).alias("html")))
+    rows = pages.select(F.struct("*").alias("row"), host.alias("host"))
+    columns = [F.col("row").getField(c).alias(c) for c in pages.columns if c != out_col]
+    return rows.join(wrappers, "host", "left").select(*columns, text_of(F.col("row").getField(html_col), F.col("wrapper")).alias(out_col))

@@ -182,6 +182,18 @@ def test_notices_in_articles_are_left_out(spark):
     assert got == {k: f"Title {k}\nStory {k} begins.\nIt ends {k}." for k in range(5)}
 
 
+def test_shared_subheadings_stay(spark):
+    # Made-up recipes of one host, with a notice that every page has.
+    dishes = [("Soup", "carrots", "Boil them."), ("Salad", "leaves", "Toss them."), ("Bread", "flour", "Bake it."), ("Tea", "herbs", "Steep them.")]
+    page = ("<body><div class='content-sidebar-wrap'><article><h1>{0}</h1><h3>Offer</h3><p>Buy our book of recipes today.</p><h2>Ingredients</h2>"
+            "<ul><li>salt</li><li>{1}</li></ul><h2>Method</h2><p>{2}</p></article><div class='sidebar'>Links</div></div>"
+            "<div id='comments'><article>Lovely {0}!</article></div></body>")
+    pages = [(k, "http://food.example/%d" % k, page.format(*dish), "x") for k, dish in enumerate(dishes)]
+    rows = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string, _host string"))
+    assert rows.columns == ["page_id", "url", "html", "_host", "text"]
+    assert {r.page_id: r.text for r in rows.collect()} == {k: f"{a}\nIngredients\nsalt\n{b}\nMethod\n{c}" for k, (a, b, c) in enumerate(dishes)}
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     plain, article = "<body><h1>Title</h1><p>Text.</p></body>", "<body><article><h1>Title</h1><p>Text.</p></article></body>"
     got = _main_texts(spark, [(k, f"http://{host}.example/{k}", page) for host, page, first in (("a", plain, 0), ("b", article, 4)) for k in range(first, first + 4)])
