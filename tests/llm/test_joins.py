@@ -61,6 +61,19 @@ def test_similar_groups(spark, monkeypatch, size, percent, many):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), want[i]) for i in sets}
 
 
+def test_documents_of_a_hub_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCS", 6)
+    rng, vocabulary = random.Random(3), [f"w{k}" for k in range(50)]
+    base = [rng.choice(vocabulary) for _ in range(60)]
+    texts = {k: " ".join(_edited(rng, _edited(rng, base, vocabulary), vocabulary)) for k in range(40)}
+    sets = {k: {tuple(t.split()[i:i + 3]) for i in range(len(t.split()) - 2)} for k, t in texts.items()}
+    linked = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    crowd = spark.createDataFrame([(99, k, len(s), False) for k, s in sets.items()], "hub long, id long, n long, linked boolean")
+    found = ngram_join._block_links(crowd, spark.createDataFrame(list(texts.items()), "id long, text string"), 3, 85).collect()
+    groups = _groups(sets, linked)
+    assert 1 < len(set(groups.values())) < 40 and _groups(sets, [(r.a, r.b) for r in found]) == groups
+
+
 def _distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
