@@ -41,6 +41,12 @@ def test_equals_a_plain_count(spark):
             assert sorted(tuple(r) for r in collocations(df, min_count=min_count, top=top, at_once=at_once).collect()) == expected(docs, min_count, top)
 
 
+def test_words_that_are_names_of_languages(spark):
+    docs = [("de campo", "es")] * 5 + [("es ist", "de")] * 7 + [("es de", "es"), ("es de", "de"), ("und so", None), ("es und", "de")] * 3
+    df = spark.createDataFrame(docs, "text string, lang string").coalesce(1)
+    assert sorted(tuple(r) for r in collocations(df, min_count=2).collect()) == expected(docs, 2, 2000)
+
+
 def test_empty_tables_and_other_columns(spark):
     df = spark.createDataFrame([("a b " * 3, 1, "x")] * 2, "phrase string, lang int, words string")
     assert [tuple(r)[:4] for r in collocations(df, "phrase", min_count=6).collect()] == [("1", 1, "a b", 6)]
