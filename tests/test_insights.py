@@ -108,3 +108,12 @@ def test_an_order_that_waits_twice(spark):
     got = order_flow.order_status_flow(spark.createDataFrame(rows, ORDER_SCHEMA)).collect()
     # two changes after 3 days and after 1, by one of the two orders that ever were pending
     assert {tuple(r) for r in got} == {("pending", "completed", 2, 1, Decimal("50.00"), 2.0), ("completed", "pending", 1, 1, Decimal("100.00"), 1.0)}
+
+
+def test_column_profile_joins_one_row_per_column(spark):
+    from starmart.plans import profile
+    df = spark.createDataFrame([("a", "b")], "x string, y string")
+    plan = profile.column_profile({"t": df})._jdf.queryExecution().optimizedPlan().toString()
+    join = next(i for i, line in enumerate(plan.splitlines()) if "Join " in line)
+    grouped = [line for line in plan.splitlines()[join:] if "Aggregate [" in line]
+    assert "value" not in grouped[0].split("Aggregate [")[1].split("]")[0]
