@@ -30,10 +30,16 @@ def conversion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return propensity.score(model, holdout)
 
 
+def _new_rows(spark: SparkSession, tables_dir: str, name: str, fields) -> DataFrame:
+    """A stream whose batch is all that came since the last run: a batch rewrites the parts of the
+    stored tables that it touches, so one for each file would rewrite them as often as there are files."""
+    return live.read_stream(spark, tables_dir, name, fields, files_per_batch=None)
+
+
 def orders_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean orders maintained from a stream of raw order rows."""
     base = lasting_path(spark, tables_dir, "streams/orders_latest")
-    return live.orders_latest(live.read_stream(spark, tables_dir, tables.RAW_ORDERS, tables.ORDER_FIELDS), base)
+    return live.orders_latest(_new_rows(spark, tables_dir, tables.RAW_ORDERS, tables.ORDER_FIELDS), base)
 
 
 def monthly_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
