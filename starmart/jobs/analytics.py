@@ -45,8 +45,8 @@ def orders_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid monthly net revenue maintained from streams of orders and lines."""
     base = lasting_path(spark, tables_dir, "streams/monthly_revenue")
-    orders = live.read_stream(spark, tables_dir, tables.RAW_ORDERS, tables.ORDER_FIELDS)
-    lines = live.read_stream(spark, tables_dir, tables.RAW_ORDER_ITEMS, tables.ITEM_FIELDS)
+    orders = _new_rows(spark, tables_dir, tables.RAW_ORDERS, tables.ORDER_FIELDS)
+    lines = _new_rows(spark, tables_dir, tables.RAW_ORDER_ITEMS, tables.ITEM_FIELDS)
     return live.monthly_revenue_live(orders, lines, base)
 
 
