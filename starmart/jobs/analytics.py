@@ -53,5 +53,5 @@ def monthly_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conversion_by_channel_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversion per channel maintained from a stream of campaign contacts."""
     base = lasting_path(spark, tables_dir, "streams/conversion_by_channel")
-    stream = live.read_stream(spark, tables_dir, tables.RAW_CONTACTS, tables.CONTACT_FIELDS)
+    stream = _new_rows(spark, tables_dir, tables.RAW_CONTACTS, tables.CONTACT_FIELDS)
     return live.conversion_by_channel_live(stream, base)

@@ -11,7 +11,7 @@ from jobs_by_name import job
 from rows import ITEM_SCHEMA, ORDER_SCHEMA, item, order
 from starmart.plans import sales
 from starmart.plans.merge import merge_loads, order_lines_store, orders_store
-from starmart.sources.tables import ITEM_FIELDS, ORDER_FIELDS
+from starmart.sources.tables import CONTACT_FIELDS, ITEM_FIELDS, ORDER_FIELDS
 from starmart.streaming import jobs as live
 
 ORDERS = [order("1", status="pending", loaded=1), order("1", status="completed", loaded=5),
@@ -136,3 +136,27 @@ def test_streams_read_tables_of_many_part_files(spark, data_root, scratch):
                           ("conversion_by_channel_stream", "conversion_by_channel")):
         got, expected = job(stream)(spark, scratch), job(batch)(spark, f"{data_root}/sf0.001")
         assert differences(map(tuple, got.collect()), map(tuple, expected.select(got.columns).collect())) == ([], []), stream
+
+
+def test_streams_take_all_new_files_at_once(spark, scratch):
+    from starmart.plans.warehouse import lasting_path
+    contact = tuple("1" for _ in CONTACT_FIELDS)
+    rows = {"raw_orders": (ORDERS, ORDER_FIELDS), "raw_order_items": (ITEMS, ITEM_FIELDS), "raw_contacts": ([(*contact, ORDERS[0][-1])] * 3, CONTACT_FIELDS)}
+    for name, (found, fields) in rows.items():
+        _write_batches(f"{scratch}/{name}.parquet", "part", fields, [found[:1], found[1:2], found[2:]])
+    for stream, folder in (("orders_stream_latest", "orders_latest/_checkpoint"), ("monthly_revenue_stream", "monthly_revenue/_checkpoint"),
+                           ("conversion_by_channel_stream", "conversion_by_channel/_seen")):
+        job(stream)(spark, scratch).collect()
+        offsets = f"{lasting_path(spark, scratch, 'streams')}/{folder}/offsets".removeprefix("file:")
+        sources = [line for name in os.listdir(offsets) if name.isdigit() for line in open(f"{offsets}/{name}") if "logOffset" in line]
+        assert sources and all('"logOffset":0' in line for line in sources), stream
+
+
+def test_contacts_repeated_in_later_batches_count_once(spark, scratch):
+    base = dict.fromkeys(CONTACT_FIELDS, "1") | {"month": "may", "y": "yes", "contact": "cellular"}
+    row = lambda **changed: (*(base | changed).values(), ORDERS[0][-1])
+    # "1", "11" and "11", "1" are the same text end to end, but different contacts.
+    _write_batches(scratch, "raw_contacts", CONTACT_FIELDS, [[row(), row(age="11")], [row(), row(job="11")], [row(contact=None), row(y="no")]])
+    stream = live.read_stream(spark, scratch, "raw_contacts", CONTACT_FIELDS)
+    got = live.conversion_by_channel_live(stream, f"{scratch}/state").collect()
+    assert [tuple(r)[:3] for r in got] == [("cellular", 4, 3)]
