@@ -165,3 +165,18 @@ def test_short_lines_repeat(spark):
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.similar_groups(empty).isEmpty() and line_dedup.remove_repeated_lines(empty).isEmpty()
+
+
+def test_lines_of_one_word_repeated_take_few_rows(spark, monkeypatch):
+    rows, table = {}, line_dedup.Scratch.table
+
+    def counted(self, df, name):
+        out = table(self, df, name)
+        rows[name] = out.count()
+        return out
+
+    monkeypatch.setattr(line_dedup.Scratch, "table", counted)
+    line = "Thor " * 2000
+    docs = spark.createDataFrame([(1, line), (2, line[:4000] + "Odin " + line[4000:]), (3, "Freya " * 1500), (4, "Loki " * 1900 + "Odin " * 100)], "doc_id long, text string")
+    assert {r.doc_id: r.repeated for r in line_dedup.repeated_lines(docs).collect()} == {2: [0]}
+    assert rows["probes"] < 2000  # the four lines have 37,000 substrings
