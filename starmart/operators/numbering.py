@@ -15,7 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.store import set_aside
 from .arith import int_div
+from .dedup import collapse_identical
+from .shares import rows_before
 
 _LOCAL_BITS = 33
 
@@ -49,6 +52,37 @@ def dense_number(df: DataFrame, order_by: Sequence[Column], name: str,
     return out.drop("_tag", "_part", "_offset", "_total")
 
 
+def collapse_in_ranges(df: DataFrame, fields: Sequence[str], latest: str) -> DataFrame:
+    """``collapse_identical``, dealt to partitions by ranges of ``fields``. Copies of a row meet in
+    one task, which keeps a single row for them. Nothing is collapsed before the shuffle: where
+    most rows differ, that holds all rows in memory, or on disk, and hardly saves any."""
+    dealt = df.repartitionByRange(_partition_count(df), *[F.col(c).asc_nulls_first() for c in fields])
+    return collapse_identical(dealt, fields, latest)
+
+
+def number_distinct(df: DataFrame, fields: Sequence[str], latest: str, name: str) -> DataFrame:
+    """One row for each combination of ``fields`` (NULL equals NULL) with its greatest ``latest``,
+    and ``name`` = 1..n in the order of ``latest``, then ``fields``, NULL first.
+
+    Whole rows are shuffled once, to ranges of ``fields``. Rows of one ``latest`` are then in order
+    from range to range, so a row's number is its place among those of its range and ``latest``,
+    after all rows that come before these.
+    """
+    order = [F.col(c).asc_nulls_first() for c in (latest, *fields)]
+    tagged = set_aside(collapse_in_ranges(df, fields, latest).sortWithinPartitions(*order)
+                       .withColumn("_tag", F.monotonically_increasing_id()), "numbered")
+    part = F.shiftright(F.col("_tag"), _LOCAL_BITS)
+    groups = tagged.groupBy(F.struct(F.col(latest).alias("latest"), part.alias("part")).alias("_group")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_tag").alias("_first"))
+    # Stored, so that its size decides whether it is broadcast.
+    starts = set_aside(rows_before(groups, "_group", "_rows").select(
+        F.col("_group.latest").alias("_latest"), F.col("_group.part").alias("_part"),
+        (F.col("before") - F.col("_first") + 1).alias("_shift")), "starts")
+    return (tagged.join(starts, (part == F.col("_part")) & F.col(latest).eqNullSafe(F.col("_latest")))
+            .withColumn(name, (F.col("_tag") + F.col("_shift")).cast("long"))
+            .drop("_tag", "_latest", "_part", "_shift"))
+
+
 def tile_of(rank: Column, total: Column, tiles: int) -> Column:
     """Tile 1..tiles of the rank-th of ``total`` ordered rows; sizes differ by at
     most one and the larger tiles come first (10 rows in 4 tiles: 3, 3, 2, 2)."""

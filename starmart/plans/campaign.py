@@ -17,7 +17,7 @@ from ..functions.parsing import parse_decimal, parse_whole
 from ..functions.text import binary_flag, relabel_token, token_equals
 from ..operators.cleaning import seconds_to_minutes, split_sentinel
 from ..operators.dedup import collapse_identical
-from ..operators.numbering import dense_number, tile_of
+from ..operators.numbering import dense_number, number_distinct, tile_of
 from ..sources.tables import CONTACT_FIELDS, LOADED_AT
 
 PROFILE = ("edad", "trabajo", "estado_civil", "nivel_educativo", "tiene_credito_default", "tiene_hipoteca",
@@ -47,10 +47,9 @@ def clean_contacts(stg: DataFrame) -> DataFrame:
     fields in column order (text as binary, NULL first). Nothing is trimmed
     and no row is dropped.
     """
-    collapsed = collapse_identical(stg, CONTACT_FIELDS, LOADED_AT)
     head = ("age", "job", "marital")
-    order = _asc(LOADED_AT, *head, *[c for c in CONTACT_FIELDS if c not in head])
-    numbered = dense_number(collapsed, order, "contacto_id")
+    fields = (*head, *[c for c in CONTACT_FIELDS if c not in head])
+    numbered = number_distinct(stg, fields, LOADED_AT, "contacto_id")
     return type_contacts(numbered, keep=("contacto_id",))
 
 

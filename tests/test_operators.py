@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from starmart.operators.checks import column_violations, key_violations, not_null, orphan_rows
 from starmart.operators.dedup import collapse_identical, latest_per_key
 from starmart.operators.delimited import drop_trailing_cr, split_fields
-from starmart.operators.numbering import dense_number, tile_of
+from starmart.operators.numbering import collapse_in_ranges, dense_number, number_distinct, tile_of
 from starmart.operators.ranking import dense_rank_all, dense_rank_top, dense_rank_top_per_group
 
 
@@ -31,6 +31,28 @@ def test_dense_number_repeatable(spark):
     assert first == second
 
 
+def test_number_distinct_matches_sorting(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice(["a", "b", None]), rng.choice(["", "x", "y", None]), rng.choice([None, 1, 2, 3]), rng.randint(0, 40)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "p string, q string, t int, v int").repartition(7)
+    latest = {}
+    for p, q, t, v in rows:
+        latest[p, q, v] = max(latest.get((p, q, v), -1), -1 if t is None else t)
+    text = lambda s: (s is not None, s or "")
+    expected = sorted(latest, key=lambda k: (latest[k], text(k[0]), text(k[1]), k[2]))
+    got = sorted((r.n, r.p, r.q, r.v, r.t) for r in number_distinct(df, ["p", "q", "v"], "t", "n").collect())
+    assert [r[0] for r in got] == list(range(1, len(latest) + 1))
+    assert [r[1:4] for r in got] == expected
+    assert [-1 if r[4] is None else r[4] for r in got] == [latest[k] for k in expected]
+
+
+def test_rows_to_number_are_shuffled_once_and_not_collapsed_before(spark):
+    df = spark.createDataFrame([("a", None, 1), ("a", None, 3), ("b", "y", 5)], "p string, q string, t int")
+    plan = collapse_in_ranges(df, ["p", "q"], "t")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_tiles_match_ntile(spark):
     for n in list(range(1, 30)) + [41]:
         df = spark.createDataFrame([(i,) for i in range(1, n + 1)], "r long")
