@@ -5,7 +5,7 @@ Here rows are range-partitioned on the full sort key (so even a heavily
 repeated leading value is split across partitions), sorted within partitions,
 and tagged with ``monotonically_increasing_id`` (partition index in the upper
 bits, position within the partition in the lower 33 bits). The tagged rows are
-checkpointed so both passes see the same layout; per-partition counts (one row
+stored so both passes see the same layout; per-partition counts (one row
 per partition) give each partition's offset through a broadcast of at most
 ``spark.sql.shuffle.partitions`` rows.
 """
@@ -35,7 +35,7 @@ def dense_number(df: DataFrame, order_by: Sequence[Column], name: str,
     ranged = (df.repartitionByRange(_partition_count(df), *order_by)
               .sortWithinPartitions(*order_by)
               .withColumn("_tag", F.monotonically_increasing_id()))
-    tagged = ranged.checkpoint(eager=True)
+    tagged = set_aside(ranged, "numbered")
     part = F.shiftright(F.col("_tag"), _LOCAL_BITS)
     local = F.col("_tag").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
