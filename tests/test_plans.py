@@ -2,10 +2,12 @@
 shuffles, partial top-k per group, and no DISTINCT aggregates in slicer cubes."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from rows import ORDER_SCHEMA, order
 from starmart.plans import reports, sales
 from starmart.plans.warehouse import sales_warehouse
+from starmart.sources.store import export_csv, read_csv_text
 
 
 def executed(df) -> str:
@@ -20,6 +22,15 @@ def test_dedup_reduces_before_the_shuffle(spark):
     assert "Window" not in plan
 
 
+def test_exports_have_files_of_bounded_size(spark, scratch):
+    rows = spark.range(100).coalesce(1).select(F.concat(F.lit("line\nbreak "), "id").alias("text"))
+    export_csv(rows, f"{scratch}/csv", rows_per_file=30)
+    back = read_csv_text(spark, f"{scratch}/csv", ["text"])
+    per_file = back.groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in per_file) == [10, 30, 30, 30]
+    assert back.distinct().count() == 100
+
+
 @pytest.fixture(scope="module")
 def wh(spark, data_root):
     return sales_warehouse(spark, f"{data_root}/sf0.001")
