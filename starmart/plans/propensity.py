@@ -21,6 +21,7 @@ NUMERIC = ("edad", "numero_mes", "tasa_var_empleo", "indice_precios_consumidor",
            "tasa_euribor_3m", "numero_empleados", "campana_actual_contactos", "contactos_previos",
            "es_cliente_nuevo", "dias_ultimo_contacto")
 LABEL = "es_conversion"
+ROWS_PER_TASK = 250_000  # that training keeps, and reads again in every iteration: some 70 MB
 
 
 def features(view: DataFrame) -> DataFrame:
@@ -43,8 +44,14 @@ def propensity_pipeline() -> Pipeline:
     return Pipeline(stages=stages)
 
 
+def dealt(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``rows`` in partitions of about ``rows_per_task``; if one holds them all, they stay as they are."""
+    parts = -(-rows.count() // rows_per_task)
+    return rows.repartition(parts, "contacto_id") if parts > 1 else rows
+
+
 def train(view: DataFrame) -> PipelineModel:
-    return propensity_pipeline().fit(features(view))
+    return propensity_pipeline().fit(dealt(features(view)))
 
 
 def score(model: PipelineModel, view: DataFrame) -> DataFrame:

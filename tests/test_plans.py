@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rows import ORDER_SCHEMA, order
-from starmart.plans import reports, sales
+from starmart.plans import propensity, reports, sales
 from starmart.plans.warehouse import sales_warehouse
 from starmart.sources.store import export_csv, read_csv_text
 
@@ -22,6 +22,12 @@ def test_dedup_reduces_before_the_shuffle(spark):
     assert "Window" not in plan
 
 
+def test_training_rows_are_dealt_by_number(spark):
+    rows = spark.range(1000).withColumnRenamed("id", "contacto_id").coalesce(1)
+    assert propensity.dealt(rows, 100).rdd.getNumPartitions() == 10
+    assert propensity.dealt(rows, 1000).rdd.getNumPartitions() == 1
+
+
 def test_exports_have_files_of_bounded_size(spark, scratch):
     rows = spark.range(100).coalesce(1).select(F.concat(F.lit("line\nbreak "), "id").alias("text"))
     export_csv(rows, f"{scratch}/csv", rows_per_file=30)
