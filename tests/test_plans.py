@@ -4,8 +4,8 @@ shuffles, partial top-k per group, and no DISTINCT aggregates in slicer cubes.""
 import pytest
 from pyspark.sql import functions as F
 
-from rows import ORDER_SCHEMA, order
-from starmart.plans import propensity, reports, sales
+from rows import CONTACT_SCHEMA, ORDER_SCHEMA, contact, order
+from starmart.plans import audit, propensity, reports, sales
 from starmart.plans.warehouse import sales_warehouse
 from starmart.sources.store import export_csv, read_csv_text
 
@@ -22,6 +22,12 @@ def test_dedup_reduces_before_the_shuffle(spark):
     assert "Window" not in plan
 
 
+def test_contact_outcomes_shuffle_contacts_once(spark):
+    raw = spark.createDataFrame([contact(loaded=1 + i % 3) for i in range(9)], CONTACT_SCHEMA)
+    plan = audit.contact_outcomes(raw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_training_rows_are_dealt_by_number(spark):
     rows = spark.range(1000).withColumnRenamed("id", "contacto_id").coalesce(1)
     assert propensity.dealt(rows, 100).rdd.getNumPartitions() == 10
