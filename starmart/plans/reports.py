@@ -110,13 +110,14 @@ def sales_measures_by_slicer(view: DataFrame) -> DataFrame:
     orders (or order x category), then to those combinations, counting
     orders; every measure is additive over combinations, so the grouping sets
     run over combination rows -- few, whatever the number of orders -- and no
-    DISTINCT is needed.
+    DISTINCT is needed. Lines are dealt by order once, for both ways to collapse them.
     """
     order_level = ("segment", "country", "year", "status")
     others = [list(c) for r in range(len(order_level) + 1) for c in combinations(order_level, r)]
+    by_category = _per_order(view.repartition("order_id"), *order_level, "category")
 
     def combos(*keys: str) -> DataFrame:
-        return _per_order(view, *keys).groupBy(*keys).agg(
+        return _per_order(by_category, *keys).groupBy(*keys).agg(
             F.count(F.lit(1)).alias("_orders"), F.sum("net_revenue").alias("_net"),
             F.sum(1 - F.col("is_valid_sale")).alias("_invalid"))
 

@@ -1,6 +1,8 @@
 """Physical plan shapes that keep the jobs scalable: partial aggregation before
 shuffles, partial top-k per group, and no DISTINCT aggregates in slicer cubes."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +24,17 @@ def test_dedup_reduces_before_the_shuffle(spark):
     assert "Window" not in plan
 
 
+def test_sales_slicer_deals_lines_by_order_once(spark):
+    view = spark.createDataFrame(
+        [(str(i // 2), "Premium", "Peru", "Toys" if i % 2 else "Books", 2024, "completed", 1, Decimal("2.50")) for i in range(40)],
+        "order_id string, segment string, country string, category string, year int, status string, is_valid_sale int, net_revenue decimal(12,2)")
+    cube = reports.sales_measures_by_slicer(view)
+    total = next(r for r in cube.collect() if r.grouping_mask == 31)
+    final = cube._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("+- Exchange hashpartitioning(order_id") == 1 and "ReusedExchange" in final
+    assert (total.order_count, total.net_revenue) == (20, Decimal("100.00"))
+
+
 def test_contact_outcomes_shuffle_contacts_once(spark):
     raw = spark.createDataFrame([contact(loaded=1 + i % 3) for i in range(9)], CONTACT_SCHEMA)
     plan = audit.contact_outcomes(raw)._jdf.queryExecution().executedPlan().toString()
