@@ -24,6 +24,13 @@ def test_dedup_reduces_before_the_shuffle(spark):
     assert "Window" not in plan
 
 
+def test_latest_rows_are_sorted_after_they_are_dealt_by_key(spark):
+    raw = spark.createDataFrame([order(str(i % 3), loaded=1 + i % 5) for i in range(60)], ORDER_SCHEMA)
+    plan = sales.clean_orders(raw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.index("partial_max") < plan.index("Sort [") < plan.index("Exchange")  # the plan begins with the last step
+
+
 def test_sales_slicer_deals_lines_by_order_once(spark):
     view = spark.createDataFrame(
         [(str(i // 2), "Premium", "Peru", "Toys" if i % 2 else "Books", 2024, "completed", 1, Decimal("2.50")) for i in range(40)],
