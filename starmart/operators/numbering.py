@@ -21,6 +21,7 @@ from .dedup import collapse_identical
 from .shares import rows_before
 
 _LOCAL_BITS = 33
+ROWS_PER_RANGE = 500_000  # of contacts: some 60 MB shuffled
 
 
 def _partition_count(df: DataFrame) -> int:
@@ -52,11 +53,13 @@ def dense_number(df: DataFrame, order_by: Sequence[Column], name: str,
     return out.drop("_tag", "_part", "_offset", "_total")
 
 
-def collapse_in_ranges(df: DataFrame, fields: Sequence[str], latest: str) -> DataFrame:
+def collapse_in_ranges(df: DataFrame, fields: Sequence[str], latest: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """``collapse_identical``, dealt to partitions by ranges of ``fields``. Copies of a row meet in
     one task, which keeps a single row for them. Nothing is collapsed before the shuffle: where
-    most rows differ, that holds all rows in memory, or on disk, and hardly saves any."""
-    dealt = df.repartitionByRange(_partition_count(df), *[F.col(c).asc_nulls_first() for c in fields])
+    most rows differ, that holds all rows in memory, or on disk, and hardly saves any. The more
+    rows there are, the more ranges, so that a task can hold its own in memory."""
+    ranges = max(_partition_count(df), -(-df.count() // rows_per_range))
+    dealt = df.repartitionByRange(ranges, *[F.col(c).asc_nulls_first() for c in fields])
     return collapse_identical(dealt, fields, latest)
 
 

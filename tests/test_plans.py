@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rows import CONTACT_SCHEMA, ORDER_SCHEMA, contact, order
+from starmart.operators.numbering import collapse_in_ranges
 from starmart.plans import audit, propensity, reports, sales
 from starmart.plans.warehouse import sales_warehouse
 from starmart.sources.store import export_csv, read_csv_text
@@ -48,6 +49,12 @@ def test_contact_outcomes_shuffle_contacts_once(spark):
     assert plan.count("Exchange") == 1
 
 
+def test_contacts_are_dealt_to_more_ranges_the_more_there_are(spark):
+    rows = spark.range(1000).select("id", F.lit(1).alias("loaded"))
+    assert collapse_in_ranges(rows, ["id"], "loaded", rows_per_range=100).rdd.getNumPartitions() == 10
+    assert collapse_in_ranges(rows, ["id"], "loaded", rows_per_range=1000).rdd.getNumPartitions() == 4
+
+
 def test_training_rows_are_dealt_by_number(spark):
     rows = spark.range(1000).withColumnRenamed("id", "contacto_id").coalesce(1)
     assert propensity.dealt(rows, 100).rdd.getNumPartitions() == 10
